@@ -19,20 +19,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestream.functions.time import floor_div
-from quotestream.operators.silver import bronze_clock
+from quotestream.operators.silver import original_ticks
 
 DEFAULT_BUCKET_MS = 60_000
 
 
 def price_in_benchmark_units(bronze: DataFrame, benchmark: str = "orbitcoin",
                              bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    ticks = (bronze_clock(bronze)
+    ticks = (original_ticks(bronze)
              .select("coin_id", "t_ms", "kafka_partition", "kafka_offset", "current_price")
              .withColumn("bucket", floor_div("t_ms", bucket_ms))
              .withColumn("is_bench", F.col("coin_id") == F.lit(benchmark)))
-    # Copies of a record share its time, hence its bucket: one shuffle serves
-    # the de-duplication and the per-bucket window below.
-    ticks = ticks.repartition("bucket").dropDuplicates(["bucket", "kafka_partition", "kafka_offset"])
+    ticks = ticks.repartition("bucket")
 
     bench_val = F.when(F.col("is_bench"), F.struct(F.col("t_ms").alias("bt"),
                                                    F.col("current_price").alias("bp")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotestream.functions.time import day_date, day_index, hour_index, hour_start
 from quotestream.operators.features import by_coin, mover_order, window_movers, with_returns, with_volatility
-from quotestream.operators.silver import bronze_clock
+from quotestream.operators.silver import bronze_clock, original_ticks, tick_order
 
 TICK_ORDER = ["t_ms", "kafka_partition", "kafka_offset"]
 
@@ -22,21 +22,14 @@ def _order() -> Column:
 
 def distinct_ticks(bronze: DataFrame, period: str = "hour") -> DataFrame:
     """Bronze ticks with ``t_ms`` and a period index ``p`` (hour or day), one
-    row per (kafka_partition, kafka_offset).
-
-    Copies of a record share coin and tick time, hence the period, so the
-    rows are clustered by (coin, period) once and both the de-duplication and
-    any later per-(coin, period) aggregation reuse that clustering.
-    """
-    t = bronze_clock(bronze)
-    t = t.withColumn("p", hour_index("t_ms") if period == "hour" else day_index("t_ms"))
-    return (t.repartition("coin_id", "p")
-            .dropDuplicates(["coin_id", "p", "kafka_partition", "kafka_offset"]))
+    row per (kafka_partition, kafka_offset): the copy processed first."""
+    t = original_ticks(bronze)
+    return t.withColumn("p", hour_index("t_ms") if period == "hour" else day_index("t_ms"))
 
 
 def hourly_ohlc(bronze: DataFrame) -> DataFrame:
     """Open, high, low, close and tick count per coin and UTC hour."""
-    ticks = distinct_ticks(bronze.where(~F.isnan("current_price")), "hour")
+    ticks = distinct_ticks(bronze, "hour").where(~F.isnan("current_price"))
     return (ticks.groupBy("coin_id", "p").agg(
         F.min_by("current_price", _order()).alias("open"),
         F.max("current_price").alias("high"),
@@ -48,7 +41,7 @@ def hourly_ohlc(bronze: DataFrame) -> DataFrame:
 
 def daily_coin_summary(bronze: DataFrame) -> DataFrame:
     """Per coin and UTC day: OHLC, tick and hour counts, last cap and volume."""
-    ticks = distinct_ticks(bronze.where(~F.isnan("current_price")), "day")
+    ticks = distinct_ticks(bronze, "day").where(~F.isnan("current_price"))
 
     def last_non_null(c: str) -> Column:
         present = F.col(c).isNotNull()
@@ -60,7 +53,8 @@ def daily_coin_summary(bronze: DataFrame) -> DataFrame:
         F.min("current_price").alias("low"),
         F.max_by("current_price", _order()).alias("close"),
         F.count(F.lit(1)).alias("n_ticks"),
-        F.count_distinct(hour_index("t_ms")).alias("n_hours"),
+        # at most 24 hours per coin-day
+        F.size(F.collect_set(hour_index("t_ms"))).cast("bigint").alias("n_hours"),
         last_non_null("market_cap").alias("last_market_cap"),
         last_non_null("total_volume").alias("last_volume"),
     ).select("coin_id", day_date("p").alias("day"), "open", "high", "low", "close",
@@ -73,7 +67,7 @@ def approx_price_quantiles_daily(bronze: DataFrame, accuracy: int = 10000) -> Da
     ``percentile_approx`` keeps a bounded sketch per group and returns values
     of the data whose rank error is at most n / accuracy.
     """
-    ticks = distinct_ticks(bronze.where(~F.isnan("current_price")), "day")
+    ticks = distinct_ticks(bronze, "day").where(~F.isnan("current_price"))
     q = F.percentile_approx("current_price", [0.05, 0.5, 0.95], accuracy)
     return (ticks.groupBy("coin_id", "p").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("coin_id", day_date("p").alias("day"), "n",
@@ -125,8 +119,10 @@ def rank_moves_24h(bronze: DataFrame) -> DataFrame:
     ranked = ticks.where(F.col("market_cap_rank").isNotNull()
                          & ((F.col("h") == latest) | (F.col("h") == latest - 24)))
 
+    order = tick_order(ranked)
+
     def rank_at(is_hour: Column) -> Column:
-        return F.max_by(F.when(is_hour, F.col("market_cap_rank")), F.when(is_hour, _order()))
+        return F.max_by(F.when(is_hour, F.col("market_cap_rank")), F.when(is_hour, order))
 
     moved = ranked.groupBy("coin_id").agg(
         rank_at(F.col("h") == latest - 24).alias("rank_before"),

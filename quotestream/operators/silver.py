@@ -25,6 +25,27 @@ def message_clock(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("t_ms", F.coalesce("ingest_ts_ms", "kafka_ts_ms"))
 
 
+def tick_order(ticks: DataFrame, t: str = "t_ms"):
+    """Ordering of ticks: (time, partition, offset). When Bronze holds copies
+    of one record under the same key, the earliest processed copy ranks last,
+    so it is the one chosen, as when replayed copies are repaired away."""
+    cols = [F.col(t), F.col("kafka_partition"), F.col("kafka_offset")]
+    if "processing_ts_ms" in ticks.columns:
+        cols.append((-F.col("processing_ts_ms")).alias("copy_rank"))
+    return F.struct(*cols)
+
+
+def original_ticks(bronze: DataFrame) -> DataFrame:
+    """One row per Kafka record (partition, offset): the copy processed first,
+    with its tick time ``t_ms``. Map-side partial aggregation drops local
+    copies before the shuffle."""
+    cols = [c for c in bronze.columns if c not in ("kafka_partition", "kafka_offset", "processing_ts_ms")]
+    first = F.min_by(F.struct(*cols, "processing_ts_ms"), F.col("processing_ts_ms"))
+    return (bronze.groupBy("kafka_partition", "kafka_offset").agg(first.alias("x"))
+            .select("x.*", "kafka_partition", "kafka_offset")
+            .withColumn("t_ms", tick_time()))
+
+
 def last_tick_per_hour(ticks: DataFrame, values: dict, t: str = "t_ms") -> DataFrame:
     """Per coin and UTC hour, the named values of the hour's last tick.
 
@@ -33,7 +54,7 @@ def last_tick_per_hour(ticks: DataFrame, values: dict, t: str = "t_ms") -> DataF
     """
     last = F.max_by(
         F.struct(*[F.col(src).alias(dst) for dst, src in values.items()]),
-        F.struct(F.col(t), F.col("kafka_partition"), F.col("kafka_offset")),
+        tick_order(ticks, t),
     )
     grouped = ticks.groupBy("coin_id", hour_index(t).alias("h")).agg(last.alias("last"))
     return grouped.select("coin_id", "h", hour_start("h").alias("ts"),

@@ -54,7 +54,7 @@ def silver_from_bronze_sql(extra: str = "") -> str:
          arg_max_null(current_price, ord) AS price, arg_max_null(market_cap, ord) AS market_cap,
          arg_max_null(total_volume, ord) AS volume{extra}
   FROM (SELECT *, {BRONZE_CLOCK_SQL} AS t_ms, {BRONZE_CLOCK_SQL} // 3600000 AS h,
-               ({BRONZE_CLOCK_SQL}, kafka_partition, kafka_offset) AS ord
+               ({BRONZE_CLOCK_SQL}, kafka_partition, kafka_offset, -processing_ts_ms) AS ord
         FROM bronze_ticks)
   GROUP BY coin_id, h"""
 
@@ -62,3 +62,9 @@ def silver_from_bronze_sql(extra: str = "") -> str:
 RETURNS_SQL = """CASE WHEN lag(h) OVER (PARTITION BY coin_id ORDER BY h) = h - 1
          AND lag(price) OVER (PARTITION BY coin_id ORDER BY h) <> 0
        THEN price / lag(price) OVER (PARTITION BY coin_id ORDER BY h) - 1 END"""
+
+
+# One row per Kafka record of bronze_ticks: the copy processed first.
+ORIGINAL_TICKS_SQL = f"""SELECT *, {BRONZE_CLOCK_SQL} AS t_ms FROM (
+  SELECT *, row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY processing_ts_ms) AS copy_no
+  FROM bronze_ticks) WHERE copy_no = 1"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotestream.operators import asof, market, risk
 from quotestream.operators.silver import silver_from_bronze
-from quotestream.oracle_sql import BRONZE_CLOCK_SQL, RETURNS_SQL, silver_from_bronze_sql
+from quotestream.oracle_sql import BRONZE_CLOCK_SQL, ORIGINAL_TICKS_SQL, RETURNS_SQL, silver_from_bronze_sql
 from quotestream.sources.tables import read_table
 
 
@@ -115,8 +115,7 @@ def _day(d: str) -> str:
     return f"(DATE '1970-01-01' + CAST({d} AS INTEGER))"
 
 
-_DISTINCT_TICKS = f"""SELECT DISTINCT ON (kafka_partition, kafka_offset) *, {_CLOCK} AS t_ms
-  FROM bronze_ticks WHERE CAST(current_price AS VARCHAR) <> 'nan'"""
+_DISTINCT_TICKS = f"""SELECT * FROM ({ORIGINAL_TICKS_SQL}) WHERE CAST(current_price AS VARCHAR) <> 'nan'"""
 
 HOURLY_OHLC_SQL = f"""WITH t AS ({_DISTINCT_TICKS})
 SELECT coin_id, {_hts('t_ms // 3600000')} AS ts,
@@ -157,8 +156,8 @@ FROM r GROUP BY h"""
 RANK_MOVES_24H_SQL = f"""WITH t AS (SELECT *, {_CLOCK} AS t_ms, {_CLOCK} // 3600000 AS h FROM bronze_ticks),
 lim AS (SELECT max(h) AS hh FROM t),
 r AS (SELECT coin_id,
-        arg_max(market_cap_rank, {_ORD}) FILTER (WHERE h = hh - 24) AS rank_before,
-        arg_max(market_cap_rank, {_ORD}) FILTER (WHERE h = hh) AS rank_now
+        arg_max(market_cap_rank, (t_ms, kafka_partition, kafka_offset, -processing_ts_ms)) FILTER (WHERE h = hh - 24) AS rank_before,
+        arg_max(market_cap_rank, (t_ms, kafka_partition, kafka_offset, -processing_ts_ms)) FILTER (WHERE h = hh) AS rank_now
       FROM t, lim WHERE market_cap_rank IS NOT NULL GROUP BY coin_id)
 SELECT coin_id, rank_before, rank_now, CAST(rank_before - rank_now AS INTEGER) AS move
 FROM r WHERE rank_before IS NOT NULL AND rank_now IS NOT NULL"""
@@ -260,8 +259,8 @@ SELECT coin_id, arg_min(dd, (dd, th, ph)) AS max_drawdown,
        {_hts('arg_min(ph, (dd, th, ph))')} AS peak_ts, {_hts('arg_min(th, (dd, th, ph))')} AS trough_ts
 FROM p GROUP BY coin_id"""
 
-PRICE_IN_BENCHMARK_UNITS_SQL = f"""WITH t AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) coin_id, {_CLOCK} AS t_ms,
-                 kafka_partition, kafka_offset, current_price FROM bronze_ticks),
+PRICE_IN_BENCHMARK_UNITS_SQL = f"""WITH t AS (SELECT coin_id, t_ms, kafka_partition, kafka_offset, current_price
+               FROM ({ORIGINAL_TICKS_SQL})),
 b AS (SELECT t_ms AS bt, current_price AS bp, kafka_partition AS bpn, kafka_offset AS bo FROM t WHERE coin_id = 'orbitcoin'),
 o AS (SELECT * FROM t WHERE coin_id <> 'orbitcoin'),
 m AS (SELECT o.*, (SELECT arg_max(struct_pack(bt := bt, bp := bp), (bt, bpn, bo)) FROM b WHERE b.bt <= o.t_ms) AS lb FROM o)
