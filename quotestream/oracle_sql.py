@@ -26,7 +26,7 @@ _FIELD_SQL = {
 CONSUMER_FIELDS = list(_FIELD_SQL)
 
 
-def parsed_messages_sql(fields=None) -> str:
+def parsed_messages_sql(fields=None, source: str = "market_messages") -> str:
     """SELECT of topic records with parsed consumer fields and lineage."""
     cols = ",\n    ".join(_FIELD_SQL[f] for f in (fields or CONSUMER_FIELDS))
     return f"""SELECT
@@ -35,7 +35,7 @@ def parsed_messages_sql(fields=None) -> str:
   FROM (SELECT try_cast(decode(value) AS JSON) AS j, decode(value) AS payload,
                "partition" AS kafka_partition, "offset" AS kafka_offset,
                epoch_us("timestamp") // 1000 AS kafka_ts_ms
-        FROM market_messages)"""
+        FROM {source})"""
 
 
 VALID_TICK_SQL = ("coin_id IS NOT NULL AND coin_id <> '' AND symbol IS NOT NULL AND symbol <> '' "
@@ -68,3 +68,17 @@ RETURNS_SQL = """CASE WHEN lag(h) OVER (PARTITION BY coin_id ORDER BY h) = h - 1
 ORIGINAL_TICKS_SQL = f"""SELECT *, {BRONZE_CLOCK_SQL} AS t_ms FROM (
   SELECT *, row_number() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY processing_ts_ms) AS copy_no
   FROM bronze_ticks) WHERE copy_no = 1"""
+
+
+def features_sql(silver_sql: str) -> str:
+    """The hourly features over a Silver SELECT (coin_id, h, ts, price, ...)."""
+    return f"""WITH s AS ({silver_sql}),
+r AS (SELECT *, {RETURNS_SQL} AS ret_1h FROM s),
+f AS (SELECT *,
+        stddev_samp(ret_1h) OVER w24 AS vol_24h,
+        CASE WHEN ret_1h IS NOT NULL AND stddev_samp(ret_1h) OVER w24 <> 0
+             THEN (ret_1h - avg(ret_1h) OVER w24) / stddev_samp(ret_1h) OVER w24 END AS zscore_1h,
+        avg(price) OVER w24 AS ma_24,
+        avg(price) OVER (PARTITION BY coin_id ORDER BY h RANGE BETWEEN 71 PRECEDING AND CURRENT ROW) AS ma_72
+      FROM r WINDOW w24 AS (PARTITION BY coin_id ORDER BY h RANGE BETWEEN 23 PRECEDING AND CURRENT ROW))
+SELECT coin_id, ts, price, market_cap, volume, ret_1h, ma_24, ma_72, vol_24h, zscore_1h FROM f"""
