@@ -6,6 +6,7 @@ over the tables registered as views; tests compare the two.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotestream.operators import asof, market, risk
 from quotestream.operators.silver import silver_from_bronze
@@ -270,3 +271,20 @@ SELECT kafka_partition, kafka_offset, coin_id, t_ms, current_price, lb.bp AS ben
 FROM m"""
 
 PRICES_HOURLY_SQL = f"""SELECT coin_id, ts, price, market_cap, volume FROM ({_SILVER})"""
+
+
+def skew_join_listing_job(spark: SparkSession, tables_dir: str, how: str = "inner", salts: int = 8) -> DataFrame:
+    """Bronze ticks joined to the coin listing, salted against the hot coin."""
+    from quotestream.operators.joins import skew_join
+    left = _bronze(spark, tables_dir).select("kafka_partition", "kafka_offset", "processing_ts_ms",
+                                             "coin_id", "current_price")
+    right = read_table(spark, tables_dir, "coin_listing").select(
+        "coin_id", F.col("symbol").alias("listing_symbol"), "category", "platform")
+    return skew_join(left, right, "coin_id", how, salts).select(
+        "kafka_partition", "kafka_offset", "processing_ts_ms", "coin_id", "current_price",
+        "listing_symbol", "category", "platform")
+
+
+SKEW_JOIN_LISTING_SQL = """SELECT b.kafka_partition, b.kafka_offset, b.processing_ts_ms, b.coin_id, b.current_price,
+       l.symbol AS listing_symbol, l.category, l.platform
+FROM bronze_ticks b JOIN coin_listing l ON l.coin_id = b.coin_id"""
