@@ -8,6 +8,9 @@ from quotestream.catalog import JOBS, STATEMENTS
 from tests.helpers import assert_same_rows, duck
 
 DATASETS = ["sf0.01", "odd"]
+# Jobs that write the hour-by-coin Bronze layout (thousands of directories)
+# run on the odd tables only, which carry the replayed copies they handle.
+LAYOUT_JOBS = {"bronze_replay_dedupe", "compact_bronze_files"}
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +26,8 @@ def utc_spark(spark):
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_statement(utc_spark, data_root, dataset, name):
+    if name in LAYOUT_JOBS and dataset != "odd":
+        pytest.skip("layout job: checked on the odd tables")
     tables = f"{data_root}/{dataset}"
     df = JOBS[name](utc_spark, tables)
     cur = duck(tables).execute(STATEMENTS[name])
