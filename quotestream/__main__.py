@@ -10,6 +10,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from quotestream.catalog import JOBS
+from quotestream.session import configure
 
 
 def main(argv=None) -> int:
@@ -27,7 +28,7 @@ def main(argv=None) -> int:
             doc = (JOBS[name].__doc__ or "").strip().splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
-    spark = SparkSession.builder.appName(f"quotestream-{args.name}").getOrCreate()
+    spark = configure(SparkSession.builder.appName(f"quotestream-{args.name}").getOrCreate())
     df = JOBS[args.name](spark, args.tables_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -40,12 +40,10 @@ def price_in_benchmark_units(bronze: DataFrame, benchmark: str = "orbitcoin",
     carried = ticks.withColumn("ib", F.last(bench_val, ignorenulls=True).over(in_bucket))
     others = carried.where(~F.col("is_bench"))
 
-    # Last benchmark tick of each bucket, and of all buckets before each one.
-    bench_last = (ticks.where("is_bench").groupBy("bucket").agg(
-        F.max_by(F.struct(F.col("t_ms").alias("bt"), F.col("current_price").alias("bp")),
-                 F.struct("t_ms", "kafka_partition", "kafka_offset")).alias("last")))
-    buckets = (others.select("bucket").distinct()
-               .join(bench_last, "bucket", "full_outer"))
+    # One row per bucket holding any tick: its last benchmark tick (null when
+    # it has none), then the last benchmark tick of all earlier buckets.
+    last_bench = F.max_by(bench_val, F.when(F.col("is_bench"), F.struct("t_ms", "kafka_partition", "kafka_offset")))
+    buckets = ticks.groupBy("bucket").agg(last_bench.alias("last"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = (buckets.withColumn("prev", F.last("last", ignorenulls=True).over(before))
              .select("bucket", "prev"))

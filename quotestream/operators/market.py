@@ -137,26 +137,36 @@ def coin_hours(bronze: DataFrame) -> DataFrame:
 
 
 def listing_churn_hourly(bronze: DataFrame) -> DataFrame:
-    """Coins entering and leaving the hourly listing, every hour after the first."""
-    present = coin_hours(bronze)
+    """Coins entering and leaving the hourly listing, every hour after the first.
+
+    Each coin-hour counts toward its own hour (present, and entered when the
+    coin was absent the hour before) and, when the coin is absent the hour
+    after, toward the next hour as an exit. One aggregation over those
+    contributions gives every hour's counts; hours without ticks come from
+    the span of hours and get zeros.
+    """
     w = by_coin()
-    marked = present.withColumns({
-        "entered": F.coalesce(F.lag("h").over(w) != F.col("h") - 1, F.lit(True)),
-        "leaves_next": F.coalesce(F.lead("h").over(w) != F.col("h") + 1, F.lit(True)),
+    marked = coin_hours(bronze).withColumns({
+        "e": F.coalesce(F.lag("h").over(w) != F.col("h") - 1, F.lit(True)).cast("int"),
+        "x": F.coalesce(F.lead("h").over(w) != F.col("h") + 1, F.lit(True)).cast("int"),
     })
-    per_hour = marked.groupBy("h").agg(
-        F.count(F.lit(1)).alias("n_coins"),
-        F.count_if("entered").alias("entered"))
-    exits = (marked.where("leaves_next").groupBy((F.col("h") + 1).alias("h"))
-             .agg(F.count(F.lit(1)).alias("exited")))
-    span = present.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
+    contributions = marked.select(F.inline(F.array(
+        F.struct(F.col("h").alias("h"), F.lit(1).alias("present"), F.col("e").alias("entered"),
+                 F.lit(0).alias("exited")),
+        F.struct((F.col("h") + 1).alias("h"), F.lit(0).alias("present"), F.lit(0).alias("entered"),
+                 F.col("x").alias("exited")))))
+    per_hour = contributions.groupBy("h").agg(
+        F.sum("present").cast("bigint").alias("n_coins"), F.sum("entered").cast("bigint").alias("entered"),
+        F.sum("exited").cast("bigint").alias("exited"),
+        F.max(F.col("present")).alias("any_present"))
+    span = per_hour.where(F.col("any_present") == 1).agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
     hours = span.select(F.explode(F.sequence(F.col("lo") + 1, F.col("hi"))).alias("h"))
     hours = hours.where(F.col("h").isNotNull())
-    return (hours.join(per_hour, "h", "left").join(exits, "h", "left")
+    return (hours.join(per_hour, "h", "left")
             .select(hour_start("h").alias("ts"),
-                    F.coalesce("n_coins", F.lit(0)).alias("n_coins"),
-                    F.coalesce("entered", F.lit(0)).alias("entered"),
-                    F.coalesce("exited", F.lit(0)).alias("exited")))
+                    F.coalesce("n_coins", F.lit(0)).cast("bigint").alias("n_coins"),
+                    F.coalesce("entered", F.lit(0)).cast("bigint").alias("entered"),
+                    F.coalesce("exited", F.lit(0)).cast("bigint").alias("exited")))
 
 
 def series_gap_report(bronze: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from quotestream.operators.ticks import parse_ticks, valid_ticks
 from quotestream.schemas import FEATURE_COLUMNS, TOP_MOVER_COLUMNS
 from quotestream.sources.sinks import read_silver, write_silver
 from quotestream.sources.tables import read_table
-from quotestream.sources.workspace import new_work_dir
+from quotestream.sources.workspace import materialize, new_work_dir
 
 
 def silver_over_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,14 +46,14 @@ def top_movers_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K,
                    out_path: str | None = None) -> DataFrame:
     """Build top_movers_24h over Silver and overwrite the Gold table."""
     out = out_path or new_work_dir(spark, "top_movers_24h")
-    top_movers(silver_over_bronze(spark, tables_dir), k).coalesce(1).write.mode("overwrite").parquet(out)
+    top_movers(materialize(silver_over_bronze(spark, tables_dir)), k).coalesce(1).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*TOP_MOVER_COLUMNS)
 
 
 def top_movers_from_messages_job(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     """End to end from topic records to the top 24-hour movers."""
     messages = read_table(spark, tables_dir, "market_messages")
-    return top_movers(silver_over_messages(messages), k)
+    return top_movers(materialize(silver_over_messages(messages)), k)
 
 
 def gold_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def gold_features_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_top_movers_query(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     """top_movers_24h as a query, without writing."""
-    return top_movers(silver_over_bronze(spark, tables_dir), k)
+    return top_movers(materialize(silver_over_bronze(spark, tables_dir)), k)
 
 
 def export_gold_tables_job(spark: SparkSession, tables_dir: str, n_files: int = 1,

@@ -31,6 +31,7 @@ class ConsumerSettings:
     group_id: str
     starting_offsets: str = "latest"
     fail_on_data_loss: bool = False
+    max_offsets_per_trigger: int | None = None
     extra: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -50,6 +51,9 @@ class ConsumerSettings:
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
+        if self.max_offsets_per_trigger:
+            # bounds each micro-batch, so a backlog is worked off in steps
+            opts["maxOffsetsPerTrigger"] = str(int(self.max_offsets_per_trigger))
         opts.update(self.extra)
         return opts
 

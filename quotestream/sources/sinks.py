@@ -14,11 +14,13 @@ def write_bronze(ticks: DataFrame, path: str, mode: str = "append",
                  partition_cols: list[str] | None = None, compression: str = "snappy") -> None:
     """Write typed ticks partitioned by UTC year, month, day, hour and coin.
 
-    Rows are clustered by the partition columns first, so each task writes
-    each directory once and ``maxRecordsPerFile`` caps every file.
+    Rows are clustered by the partition columns with a rebalance, so most
+    directories are written by one task, while adaptive execution splits an
+    oversized cluster (the hot coin's hour) over several tasks instead of
+    one. ``maxRecordsPerFile`` caps every file.
     """
     cols = partition_cols or BRONZE_PARTITIONS
-    (ticks.repartition(*cols).sortWithinPartitions(*cols)
+    (ticks.hint("rebalance", *cols).sortWithinPartitions(*cols)
      .write.mode(mode).partitionBy(*cols)
      .option("maxRecordsPerFile", int(max_records_per_file))
      .option("compression", compression)

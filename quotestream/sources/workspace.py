@@ -35,3 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame
+    reading it, cutting its lineage.
+
+    Used where a job reads one intermediate result (such as Silver, far
+    smaller than the ticks it comes from) more than once, so the expensive
+    plan below it runs once and a lost executor never forces recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
