@@ -34,11 +34,17 @@ def parse_valid_ticks_batch_job(spark: SparkSession, tables_dir: str, settings:
 
 
 def split_rejected_ticks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic record with its reject reason (null when valid), the routing key of the
+    quarantine.
+    """
     return quality.flag_rejects(_messages(spark, tables_dir))
 
 
 def check_null_rates_job(spark: SparkSession, tables_dir: str, limit_pct: float = 10,
                          raise_on_failure: bool = False) -> DataFrame:
+    """Share of nulls of each consumer field against the limit, before validation; optionally
+    raises.
+    """
     return quality.check_null_rates(_messages(spark, tables_dir), limit_pct, raise_on_failure)
 
 
@@ -50,70 +56,91 @@ def replay_topic_range_job(spark: SparkSession, tables_dir: str, ranges: dict |
 
 
 def redelivered_record_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records delivered more than once, with their copy count."""
     return topic.redelivered_records(_messages(spark, tables_dir))
 
 
 def dedupe_topic_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per topic record identity, collapsing redelivered copies."""
     return topic.dedupe_records(_messages(spark, tables_dir))
 
 
 def late_record_report_job(spark: SparkSession, tables_dir: str, limit_ms: int = 3_600_000) -> DataFrame:
+    """Per broker hour: records, records with a known fetch time, late ones and the worst lag."""
     return topic.late_record_report(_messages(spark, tables_dir), limit_ms)
 
 
 def ingest_lag_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and tail delay from fetch to broker per hour."""
     return topic.ingest_lag_quantiles(_messages(spark, tables_dir))
 
 
 def topic_volume_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, null and distinct keys, and bytes per topic partition and broker hour."""
     return topic.topic_volume_hourly(_messages(spark, tables_dir))
 
 
 def message_share_by_coin_job(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k coins with the most topic records and their share of all records."""
     return topic.message_share_by_coin(_messages(spark, tables_dir), k)
 
 
 def approx_distinct_coins_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate count of distinct coins quoted per broker hour."""
     return topic.approx_distinct_coins_hourly(_messages(spark, tables_dir))
 
 
 def credential_leak_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and day: stored rows whose URL still carries an API key."""
     return topic.credential_leaks(_responses(spark, tables_dir), _messages(spark, tables_dir))
 
 
 def latest_response_per_page_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One landed response per poll and page: the latest usable one, else the latest."""
     return responses.latest_response_per_page(_responses(spark, tables_dir))
 
 
 def poll_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every planned page request: whether a usable response landed and whether the page
+    was full.
+    """
     return responses.poll_completeness(read_table(spark, tables_dir, "fetch_requests"), _responses(spark, tables_dir))
 
 
 def fetch_outcome_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of fetch outcomes by status, with retries and empty bodies."""
     return responses.fetch_outcome_summary(_responses(spark, tables_dir))
 
 
 def unanswered_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned page requests with no landed response of any kind, to re-issue."""
     return responses.unanswered_requests(read_table(spark, tables_dir, "fetch_requests"), _responses(spark, tables_dir))
 
 
 def response_field_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per API field over all coin elements of usable responses: missing, null, blank, quoted-
+    number and non-positive counts.
+    """
     return responses.response_field_profile(_responses(spark, tables_dir))
 
 
 def rank_sequence_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each usable response page carries a clean run of market-cap ranks."""
     return responses.rank_sequence_check(_responses(spark, tables_dir))
 
 
 def price_band_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coin elements whose price lies outside their own reported 24-hour band."""
     return responses.price_band_violations(_responses(spark, tables_dir))
 
 
 def latest_supply_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest supply and all-time-high figures per coin from the full API fields."""
     return responses.latest_supply_snapshot(_responses(spark, tables_dir))
 
 
 def symbol_collision_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticker symbols shared by several coin ids, after trimming and lower-casing."""
     return responses.symbol_collisions(read_table(spark, tables_dir, "coin_listing"))
 
 

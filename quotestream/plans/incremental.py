@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotestream.functions.time import hour_index, hour_start
 from quotestream.operators.features import features_hourly
-from quotestream.operators.silver import bronze_clock, message_clock, tick_order
+from quotestream.operators.silver import bronze_clock, message_clock
 from quotestream.operators.ticks import parse_ticks, valid_ticks
 from quotestream.schemas import FEATURE_COLUMNS, SILVER_COLUMNS
 from quotestream.sources.workspace import checkpoint_root

@@ -8,7 +8,6 @@ session's shared checkpoint directory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotestream.operators import bronze as bronze_ops
 from quotestream.plans import incremental as inc
@@ -24,7 +23,7 @@ from quotestream.streaming.landing import start_copy, start_raw_landing
 from quotestream.streaming.publish import start_publish
 from quotestream.streaming.runner import run_to_end
 from quotestream.streaming.serving import (read_latest_prices, read_quality_metrics, start_latest_prices,
-                                           start_quality_metrics, write_latest_batch)
+                                           start_quality_metrics)
 
 INCREMENTAL_COLUMNS = ["coin_id", "symbol", "name", "current_price", "market_cap", "market_cap_rank",
                        "total_volume", "price_change_percentage_24h", "kafka_partition", "kafka_offset",
@@ -33,6 +32,7 @@ INCREMENTAL_COLUMNS = ["coin_id", "symbol", "name", "current_price", "market_cap
 
 def stream_landed_responses_job(spark: SparkSession, tables_dir: str,
                                 max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Landed response files read as a stream (bounded files per trigger) into a table."""
     work = new_work_dir(spark, "landed_responses")
     src = stream_table(spark, tables_dir, "market_responses", max_files_per_trigger)
     run_to_end(start_copy(src, f"{work}/table", f"{work}/checkpoint", available_now=True))
@@ -40,6 +40,7 @@ def stream_landed_responses_job(spark: SparkSession, tables_dir: str,
 
 
 def publish_snapshot_messages_job(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Landed responses turned into keyed JSON messages, one per coin element, as a stream."""
     work = new_work_dir(spark, "publish")
     src = stream_table(spark, tables_dir, "market_responses")
     run_to_end(start_publish(src, f"{work}/checkpoint", topic, files_path=f"{work}/messages",
@@ -48,6 +49,7 @@ def publish_snapshot_messages_job(spark: SparkSession, tables_dir: str, topic: s
 
 
 def stream_bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records parsed, validated, stamped and appended to Bronze as a restartable stream."""
     work = new_work_dir(spark, "bronze_stream")
     src = stream_table(spark, tables_dir, "market_messages")
     run_to_end(start_bronze_ingest(src, f"{work}/bronze", f"{work}/checkpoint", available_now=True))
@@ -55,6 +57,7 @@ def stream_bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_raw_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic record stored unparsed with lineage and load time."""
     work = new_work_dir(spark, "raw_messages")
     src = stream_table(spark, tables_dir, "market_messages")
     run_to_end(start_raw_landing(src, f"{work}/raw", f"{work}/checkpoint"))
@@ -63,6 +66,7 @@ def land_raw_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_metrics_60s_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute data-quality counts of the topic, stored per micro-batch and summed on read."""
     work = new_work_dir(spark, "quality")
     src = stream_table(spark, tables_dir, "market_messages")
     run_to_end(start_quality_metrics(src, f"{work}/metrics", f"{work}/checkpoint", available_now=True))
@@ -70,6 +74,7 @@ def quality_metrics_60s_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_latest_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coin's latest valid tick, kept current by micro-batches."""
     work = new_work_dir(spark, "latest_prices")
     src = stream_table(spark, tables_dir, "market_messages")
     run_to_end(start_latest_prices(src, f"{work}/serving", f"{work}/checkpoint", available_now=True))
@@ -95,6 +100,7 @@ def write_silver_batch(spark: SparkSession, path: str):
 
 
 def stream_prices_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly Silver prices maintained continuously from the topic."""
     from quotestream.streaming.runner import start
     work = new_work_dir(spark, "silver_stream")
     src = stream_table(spark, tables_dir, "market_messages")

@@ -23,80 +23,121 @@ def _silver(spark, tables_dir):
 
 
 def hourly_ohlc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, high, low and close price and tick count per coin and UTC hour, each Kafka record
+    counted once; NaN prices are ignored.
+    """
     return market.hourly_ohlc(_bronze(spark, tables_dir))
 
 
 def daily_coin_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin and UTC day: OHLC, distinct ticks and hours, and the last non-null market cap
+    and 24-hour volume.
+    """
     return market.daily_coin_summary(_bronze(spark, tables_dir))
 
 
 def approx_price_quantiles_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th price percentiles per coin and UTC day, from bounded
+    sketches.
+    """
     return market.approx_price_quantiles_daily(_bronze(spark, tables_dir))
 
 
 def market_summary_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-market view per UTC hour: coins quoted, total cap and 24-hour volume (summed
+    across coins only), largest coin.
+    """
     return market.market_summary_hourly(_silver(spark, tables_dir))
 
 
 def market_cap_dominance_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coin's share of the hour's total market cap and its rank by share (ties share a
+    rank).
+    """
     return market.market_cap_dominance_hourly(_silver(spark, tables_dir))
 
 
 def market_breadth_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour, how many coins rose, fell, stayed flat or had no one-hour return."""
     return market.market_breadth_hourly(_silver(spark, tables_dir))
 
 
 def rank_moves_24h_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market-cap rank of each coin in the latest hour against the same hour a day earlier."""
     return market.rank_moves_24h(_bronze(spark, tables_dir))
 
 
 def listing_churn_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coins entering and leaving the hourly listing against the previous hour, for every hour
+    after the first.
+    """
     return market.listing_churn_hourly(_bronze(spark, tables_dir))
 
 
 def series_gap_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin: span of its hourly series, hours present and missing, and the longest gap."""
     return market.series_gap_report(_bronze(spark, tables_dir))
 
 
 def price_spike_alerts_job(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Coin-hours whose one-hour return has an absolute z-score of at least the threshold
+    against the coin's last 24 hours.
+    """
     return market.price_spike_alerts(_silver(spark, tables_dir), threshold)
 
 
 def sector_index_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing category and hour: coins, total market cap and mean one-hour return."""
     return market.sector_index_hourly(_silver(spark, tables_dir), read_table(spark, tables_dir, "coin_listing"))
 
 
 def daily_top_movers_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each UTC day, the k coins with the largest absolute 24-hour return ending at that
+    day's last hour.
+    """
     return market.daily_top_movers(_silver(spark, tables_dir), k)
 
 
 def unlisted_coin_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze coins missing from the coin listing, which enrichment joins would drop or blank."""
     return market.unlisted_coin_report(_bronze(spark, tables_dir), read_table(spark, tables_dir, "coin_listing"))
 
 
 def bronze_processing_delay_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Bronze partition hour: rows, rows processed after their tick's hour, and the worst
+    processing delay.
+    """
     return market.processing_delay_hourly(_bronze(spark, tables_dir))
 
 
 def benchmark_correlation_24h_job(spark: SparkSession, tables_dir: str,
                                   benchmark: str = risk.DEFAULT_BENCHMARK) -> DataFrame:
+    """Rolling 24-hour correlation of each coin's hourly returns with the benchmark coin's."""
     return risk.benchmark_correlation_24h(_silver(spark, tables_dir), benchmark)
 
 
 def return_correlation_matrix_job(spark: SparkSession, tables_dir: str, min_hours: int = 24) -> DataFrame:
+    """Correlation of hourly returns for every pair of coins with enough common hours."""
     return risk.return_correlation_matrix(_silver(spark, tables_dir), min_hours)
 
 
 def ewma_volatility_job(spark: SparkSession, tables_dir: str, lam: float = 0.94) -> DataFrame:
+    """Exponentially weighted volatility of each coin's hourly returns, updated hour by hour."""
     return risk.ewma_volatility(_silver(spark, tables_dir), lam)
 
 
 def max_drawdown_per_coin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall of each coin's hourly price, with when it peaked and
+    bottomed.
+    """
     return risk.max_drawdown_per_coin(_silver(spark, tables_dir))
 
 
 def price_in_benchmark_units_job(spark: SparkSession, tables_dir: str,
                                  benchmark: str = risk.DEFAULT_BENCHMARK) -> DataFrame:
+    """Every tick's price in units of the benchmark coin's latest price at or before it (as-of
+    join).
+    """
     return asof.price_in_benchmark_units(_bronze(spark, tables_dir), benchmark)
 
 

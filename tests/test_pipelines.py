@@ -5,7 +5,6 @@ import datetime as dt
 import math
 import os
 
-from pyspark.sql import functions as F
 
 from quotestream.operators import bronze as bronze_ops
 from quotestream.operators.features import features_hourly, public_features
