@@ -112,3 +112,22 @@ def test_offset_ranges(spark):
     opts = offset_range_options("markets.snapshots", {0: ("earliest", 7)})
     assert json.loads(opts["startingOffsets"]) == {"markets.snapshots": {"0": -2}}
     assert json.loads(opts["endingOffsets"]) == {"markets.snapshots": {"0": 7}}
+
+
+def test_reject_mode_routes_every_record_once(spark, data_root, tmp_path):
+    from quotestream.operators.quality import route_records, write_routed
+    from quotestream.sources.sinks import read_bronze
+    from quotestream.sources.tables import read_table
+    m = read_table(spark, f"{data_root}/odd", "market_messages")
+    routed = route_records(m, "reject")
+    assert routed["bronze"].count() + routed["quarantine"].count() == m.count()
+    assert routed["bronze"].count() == parse_valid_ticks(m).count()
+    assert route_records(m, "off")["bronze"].count() == m.count()
+    flagged = route_records(m, "flag")["bronze"]
+    assert flagged.count() == m.count() and "reject_reason" in flagged.columns
+    write_routed(m, str(tmp_path / "bronze"), str(tmp_path / "quarantine"), "reject", 1_749_000_000_000)
+    q = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert read_bronze(spark, str(tmp_path / "bronze")).count() + q.count() == m.count()
+    assert q.where("reject_reason IS NULL").count() == 0
+    with pytest.raises(ValueError):
+        route_records(m, "strict")
