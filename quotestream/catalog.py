@@ -12,6 +12,7 @@ JOBS = {
     "approx_distinct_coins_hourly": audits.approx_distinct_coins_hourly_job,
     "approx_price_quantiles_daily": reports.approx_price_quantiles_daily_job,
     "benchmark_correlation_24h": reports.benchmark_correlation_24h_job,
+    "bronze_batch_counts": pipelines.bronze_batch_counts_job,
     "bronze_incremental_load": pipelines.bronze_incremental_load_job,
     "bronze_processing_delay_hourly": reports.bronze_processing_delay_hourly_job,
     "bronze_replay_dedupe": pipelines.bronze_replay_dedupe_job,
@@ -71,6 +72,7 @@ JOBS = {
 }
 
 STATEMENTS = {
+    "bronze_batch_counts": pipelines.PIPELINE_SQL["bronze_batch_counts"],
     "benchmark_correlation_24h": reports.BENCHMARK_CORRELATION_24H_SQL,
     "bronze_incremental_load": pipelines.PIPELINE_SQL["bronze_incremental_load"],
     "bronze_processing_delay_hourly": reports.BRONZE_PROCESSING_DELAY_HOURLY_SQL,

@@ -18,7 +18,7 @@ from quotestream.sources.kafka import DEFAULT_TOPIC
 from quotestream.sources.sinks import read_bronze, write_bronze
 from quotestream.sources.tables import read_table, stream_table
 from quotestream.sources.workspace import new_work_dir
-from quotestream.streaming.bronze import start_bronze_ingest
+from quotestream.streaming.bronze import batch_counts, start_bronze_ingest
 from quotestream.streaming.landing import start_copy, start_raw_landing
 from quotestream.streaming.publish import start_publish
 from quotestream.streaming.runner import run_to_end
@@ -56,6 +56,15 @@ def stream_bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze(spark, f"{work}/bronze")
 
 
+def bronze_batch_counts_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the topic into Bronze (one landed file per trigger by default)
+    and report how many valid rows each micro-batch wrote."""
+    work = new_work_dir(spark, "bronze_batches")
+    src = stream_table(spark, tables_dir, "market_messages", max_files_per_trigger)
+    run_to_end(start_bronze_ingest(src, f"{work}/bronze", f"{work}/checkpoint", available_now=True))
+    return batch_counts(spark, f"{work}/bronze")
+
+
 def land_raw_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic record stored unparsed with lineage and load time."""
     work = new_work_dir(spark, "raw_messages")
@@ -204,6 +213,7 @@ def _sql():
     incremental = parsed_messages_sql(source=new_records)
     return {
         "stream_landed_responses": "SELECT * FROM market_responses",
+        "bronze_batch_counts": f"SELECT CAST(0 AS BIGINT) AS batch_id, count(*) AS valid_rows FROM ({parsed}) WHERE {VALID_TICK_SQL}",
         "compact_bronze_files": "SELECT * FROM bronze_ticks",
         "bronze_replay_dedupe": f"SELECT * EXCLUDE (t_ms, copy_no) FROM ({ORIGINAL_TICKS_SQL})",
         "merge_prices_hourly": f"SELECT coin_id, ts, price, market_cap, volume FROM ({merged})",
