@@ -30,12 +30,10 @@ def with_usability(responses: DataFrame) -> DataFrame:
     """Responses with ``elements`` (array<variant>, null unless the body is a
     JSON array), ``usable`` (status 200 with an array body) and ``n_elements``."""
     arr = json_array("body")
-    usable = (F.col("status") == 200) & arr.isNotNull()
-    return responses.withColumns({
-        "elements": F.when(usable, arr),
-        "usable": F.coalesce(usable, F.lit(False)),
-    }).withColumn("n_elements", F.size("elements").cast("int")).withColumn(
-        "n_elements", F.when(F.col("usable"), F.col("n_elements")))
+    usable = F.coalesce((F.col("status") == 200) & arr.isNotNull(), F.lit(False))
+    with_elements = responses.withColumns({"elements": F.when(usable, arr), "usable": usable})
+    return with_elements.withColumn(
+        "n_elements", F.when(F.col("usable"), F.size("elements")).cast("int"))
 
 
 def latest_response_per_page(responses: DataFrame) -> DataFrame:

@@ -76,18 +76,15 @@ def test_snapshot_messages_types_keys_and_nulls(spark):
         (1, 5, url, 1749000000000, None, 3, None, "timeout"),
     ])
     out = snapshot_messages(rows, "markets.snapshots").collect()
-    assert len(out) == 4  # object elements of the one usable body
-    first = json.loads(out[0].value) if out[0].key == "ethereum" else None
-    msgs = {(r.key or "<null>") + str(i): json.loads(r.value) for i, r in enumerate(out)}
-    assert [r.key for r in out].count(None) == 3
+    assert len(out) == 4  # the object elements of the one usable body
+    assert sorted(r.key or "" for r in out) == ["", "", "", "ethereum"]  # no id, null id, numeric id
+    assert all(r.topic == "markets.snapshots" and (r.poll_id, r.page) == (1, 1) for r in out)
     eth = next(json.loads(r.value) for r in out if r.key == "ethereum")
-    assert first is None or first == eth
     assert eth["market_cap"] == 360000000000 and eth["total_volume"] == 12
     assert eth["fully_diluted_valuation"] == 9007199254740993
     assert eth["high_24h"] is None and "high_24h" in eth and "roi" not in eth
     assert eth["ingestTimestamp"] == 1749000000000
     assert eth["sourceUrl"] == "https://api.example/markets?vs_currency=usd&page=1"
-    assert len(msgs) == 4
 
 
 def test_snapshot_message_round_trip(spark):
