@@ -82,7 +82,8 @@ def coin_elements(responses: DataFrame, distinct_rows: bool = False) -> DataFram
     r = with_usability(src).where("usable")
     elems = r.select("poll_id", "page", "fetched_ts_ms", "url",
                      F.posexplode("elements").alias("element_index", "e"))
-    return (elems.where(F.schema_of_variant("e").startswith("OBJECT"))
+    # an element is an object when it reads as a map (no walk of its values)
+    return (elems.where(F.try_variant_get("e", "$", "map<string,variant>").isNotNull())
             .withColumn("element_index", F.col("element_index").cast("int")))
 
 

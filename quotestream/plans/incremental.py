@@ -64,17 +64,22 @@ def read_mergeable(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*MERGEABLE_COLUMNS)
 
 
-def upsert_silver(spark: SparkSession, path: str, fresh: DataFrame, exists: bool = True) -> DataFrame:
+def upsert_silver(spark: SparkSession, path: str, fresh: DataFrame, exists: bool = True,
+                  report_changes: bool = True) -> DataFrame | None:
     """Merge candidate rows into the mergeable Silver table at ``path``.
 
-    Only coins with new rows are rewritten. Returns the coin-hours whose
-    values changed or were added (coin_id, h), checkpointed.
+    Only coins with new rows are rewritten. With ``report_changes``, returns
+    the coin-hours whose values changed or were added (coin_id, h),
+    checkpointed before the table is rewritten.
     """
     checkpoint_root(spark)
     fresh = fresh.checkpoint()
     coins = fresh.select("coin_id").distinct()
     old = read_mergeable(spark, path).join(coins, "coin_id", "left_semi") if exists else None
     merged = reduce_last(fresh if old is None else old.unionByName(fresh)).checkpoint()
+    if not report_changes:
+        write_coin_partitions(merged, path)
+        return None
     if old is None:
         changed = merged.select("coin_id", "h")
     else:

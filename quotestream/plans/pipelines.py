@@ -102,7 +102,7 @@ def write_silver_batch(spark: SparkSession, path: str):
                 state["exists"] = True
             except Exception:
                 state["exists"] = False
-        inc.upsert_silver(spark, path, fresh, exists=state["exists"])
+        inc.upsert_silver(spark, path, fresh, exists=state["exists"], report_changes=False)
         state["exists"] = True
 
     return write
@@ -162,7 +162,8 @@ def merge_prices_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "silver_merge")
     silver = f"{work}/silver"
     inc.build_mergeable_silver(read_table(spark, tables_dir, "bronze_ticks"), silver)
-    inc.upsert_silver(spark, silver, inc.message_candidates(read_table(spark, tables_dir, "market_messages")))
+    inc.upsert_silver(spark, silver, inc.message_candidates(read_table(spark, tables_dir, "market_messages")),
+                      report_changes=False)
     return inc.public_silver_table(spark, silver)
 
 
