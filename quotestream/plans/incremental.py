@@ -4,9 +4,11 @@ ticks and refresh only the features whose frames saw a change.
 The mergeable Silver table keeps, next to each coin-hour's values, the
 identity of the tick they came from (tick time, partition, offset and copy
 rank), so a merge can decide which tick is last without rereading Bronze.
-Both tables are partitioned by coin and rewritten one coin partition at a
-time with dynamic partition overwrite; rows about to be written are first
-checkpointed, so a table is never read while it is being overwritten.
+Both tables are partitioned by UTC day and only the days holding touched
+coin-hours are rewritten, with dynamic partition overwrite: new ticks
+cluster in recent days, so an update costs the size of those days, not of
+the table's history. Rows about to be written are first checkpointed, so a
+table is never read while it is being overwritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,12 @@ from quotestream.sources.workspace import checkpoint_root
 VALUES = {"price": "current_price", "market_cap": "market_cap", "volume": "total_volume"}
 ORDER = ["t_ms", "kafka_partition", "kafka_offset", "copy_rank"]
 MERGEABLE_COLUMNS = ["coin_id", "h", "ts", "price", "market_cap", "volume"] + ORDER
+DAY = "day"
+
+
+def with_day(df: DataFrame) -> DataFrame:
+    """Add the UTC day partition of the hour index ``h``."""
+    return df.withColumn(DAY, F.floor(F.col("h") / 24).cast("bigint"))
 
 
 def candidates(ticks: DataFrame) -> DataFrame:
@@ -54,16 +62,27 @@ def reduce_last(rows: DataFrame) -> DataFrame:
         *MERGEABLE_COLUMNS)
 
 
-def write_coin_partitions(df: DataFrame, path: str) -> None:
-    (df.repartition("coin_id").sortWithinPartitions("coin_id", "h")
+def write_day_partitions(df: DataFrame, path: str) -> None:
+    """Overwrite the day partitions present in ``df``; other days stay."""
+    (with_day(df).repartition(DAY).sortWithinPartitions(DAY, "coin_id", "h")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("coin_id").parquet(path))
+     .partitionBy(DAY).parquet(path))
+
+
+def days_of(df: DataFrame) -> DataFrame:
+    return with_day(df).select(DAY).distinct()
 
 
 def read_mergeable(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*MERGEABLE_COLUMNS)
 
 
+def read_days(spark: SparkSession, path: str, days: DataFrame, columns) -> DataFrame:
+    """Rows of the given day partitions only (the semi-join on the partition
+    column prunes the other days' files)."""
+    return spark.read.parquet(path).join(days, DAY, "left_semi").select(*columns)
+
+
 def upsert_silver(spark: SparkSession, path: str, fresh: DataFrame, exists: bool = True,
                   report_changes: bool = True) -> DataFrame | None:
     """Merge candidate rows into the mergeable Silver table at ``path``.
@@ -74,11 +93,11 @@ def upsert_silver(spark: SparkSession, path: str, fresh: DataFrame, exists: bool
     """
     checkpoint_root(spark)
     fresh = fresh.checkpoint()
-    coins = fresh.select("coin_id").distinct()
-    old = read_mergeable(spark, path).join(coins, "coin_id", "left_semi") if exists else None
+    days = days_of(fresh)
+    old = read_days(spark, path, days, MERGEABLE_COLUMNS) if exists else None
     merged = reduce_last(fresh if old is None else old.unionByName(fresh)).checkpoint()
     if not report_changes:
-        write_coin_partitions(merged, path)
+        write_day_partitions(merged, path)
         return None
     if old is None:
         changed = merged.select("coin_id", "h")
@@ -91,14 +110,14 @@ def upsert_silver(spark: SparkSession, path: str, fresh: DataFrame, exists: bool
         changed = j.where(F.col("old_price").isNull() & F.col("old_market_cap").isNull()
                           & F.col("old_volume").isNull() | ~same).select("coin_id", "h")
     changed = changed.checkpoint()
-    write_coin_partitions(merged, path)
+    write_day_partitions(merged, path)
     return changed
 
 
 def build_mergeable_silver(bronze: DataFrame, path: str) -> None:
     """Write the full mergeable Silver table from Bronze."""
-    reduce_last(bronze_candidates(bronze)).repartition("coin_id").write.mode("overwrite").partitionBy(
-        "coin_id").parquet(path)
+    with_day(reduce_last(bronze_candidates(bronze))).repartition(DAY).write.mode("overwrite").partitionBy(
+        DAY).parquet(path)
 
 
 def public_silver_table(spark: SparkSession, path: str) -> DataFrame:
@@ -110,29 +129,29 @@ FEATURE_TABLE_COLUMNS = FEATURE_COLUMNS + ["h"]
 
 def build_features_table(spark: SparkSession, silver_path: str, path: str) -> None:
     silver = read_mergeable(spark, silver_path)
-    features_hourly(silver).select(*FEATURE_TABLE_COLUMNS).repartition("coin_id").write.mode(
-        "overwrite").partitionBy("coin_id").parquet(path)
+    with_day(features_hourly(silver).select(*FEATURE_TABLE_COLUMNS)).repartition(DAY).write.mode(
+        "overwrite").partitionBy(DAY).parquet(path)
 
 
 def refresh_features(spark: SparkSession, silver_path: str, features_path: str, changed: DataFrame,
                      horizon: int = 72) -> None:
     """Recompute features only for coin-hours within ``horizon`` hours after
     a changed hour, reading only the Silver rows their frames need, and
-    rewrite the coins concerned."""
+    rewrite the days holding them."""
     checkpoint_root(spark)
     span = horizon - 1
     affected = changed.select("coin_id", F.explode(F.sequence("h", F.col("h") + span)).alias("h")).distinct()
     needed = changed.select("coin_id", F.explode(F.sequence(F.col("h") - span, F.col("h") + span)).alias("h")
                             ).distinct()
-    silver = read_mergeable(spark, silver_path)
-    window_rows = silver.join(needed, ["coin_id", "h"], "left_semi")
+    window_rows = read_days(spark, silver_path, days_of(needed), MERGEABLE_COLUMNS).join(
+        needed, ["coin_id", "h"], "left_semi")
     recomputed = (features_hourly(window_rows).join(affected, ["coin_id", "h"], "left_semi")
                   .select(*FEATURE_TABLE_COLUMNS))
-    coins = affected.select("coin_id").distinct()
-    kept = (spark.read.parquet(features_path).select(*FEATURE_TABLE_COLUMNS)
-            .join(coins, "coin_id", "left_semi").join(affected, ["coin_id", "h"], "left_anti"))
+    days = days_of(affected)
+    kept = (read_days(spark, features_path, days, FEATURE_TABLE_COLUMNS)
+            .join(affected, ["coin_id", "h"], "left_anti"))
     rows = kept.unionByName(recomputed).checkpoint()
-    write_coin_partitions(rows, features_path)
+    write_day_partitions(rows, features_path)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
