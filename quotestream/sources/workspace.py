@@ -27,8 +27,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="quotestream-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+            root = spark.sparkContext.getCheckpointDir() or root
+        except Exception:
+            # sessions without a SparkContext handle (Spark Connect)
+            spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -169,3 +169,42 @@ def test_incremental_features_equal_full_rebuild(spark, data_root, tmp_path):
     inc.refresh_features(spark, silver, features, changed)
     full = public_features(features_hourly(inc.read_mergeable(spark, silver)))
     assert_same_rows(inc.read_features(spark, features).collect(), full.collect())
+
+
+def test_replayed_quality_batch_counts_once(spark, data_root, tmp_path):
+    from quotestream.streaming.serving import classified_by_minute, read_quality_metrics, write_quality_batch
+    messages = read_table(spark, f"{data_root}/odd", "market_messages")
+    path = str(tmp_path / "metrics")
+    write = write_quality_batch(path)
+    first, second = messages.where("partition < 6"), messages.where("partition >= 6")
+    write(classified_by_minute(first), 0)
+    write(classified_by_minute(second), 1)
+    write(classified_by_minute(second), 1)  # replayed after a crash
+    got = read_quality_metrics(spark, path)
+    assert got.agg({"total_rows": "sum"}).first()[0] == messages.count()
+    rows = got.collect()
+    assert all(r.total_rows == r.valid_rows + r.malformed + r.missing_id + r.missing_symbol + r.missing_name
+               + r.missing_price for r in rows)
+
+
+def test_silver_stream_equals_batch_whatever_the_arrival_order(spark, data_root, tmp_path):
+    from quotestream.plans.pipelines import write_silver_batch
+    from quotestream.plans.gold import silver_over_messages
+    from quotestream.operators.silver import public_silver
+    messages = read_table(spark, f"{data_root}/sf0.001", "market_messages")
+    landing = str(tmp_path / "landing")
+    rows = sorted(messages.collect(), key=lambda r: r.timestamp, reverse=True)  # newest first
+    half = len(rows) // 2
+    _land((rows[:half], messages.schema), landing, "newer")
+    out, ckpt = str(tmp_path / "silver"), str(tmp_path / "ckpt")
+    from quotestream.streaming.runner import start
+
+    def run():
+        src = stream_files(spark, landing, MESSAGE_SCHEMA)
+        run_to_end(start(src.writeStream.foreachBatch(write_silver_batch(spark, out)), ckpt, available_now=True))
+
+    run()
+    _land((rows[half:], messages.schema), landing, "older")  # late records arrive second
+    run()
+    assert_same_rows(inc.public_silver_table(spark, out).collect(),
+                     public_silver(silver_over_messages(messages)).collect())
