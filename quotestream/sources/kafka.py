@@ -105,7 +105,7 @@ def read_topic_range(spark: SparkSession, bootstrap_servers: str, topic: str, ra
 def select_offset_range(records: DataFrame, ranges: dict) -> DataFrame:
     """The records of a stored topic copy that lie in per-partition ranges.
 
-    Same contract as ``read_topic_range``: partitions not named are not read
+    Behaves like ``read_topic_range``: partitions not named are not read
     and offsets missing inside a range are simply absent. The predicates are
     plain comparisons, so they reach the Parquet scan.
     """

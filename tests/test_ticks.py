@@ -42,7 +42,7 @@ def test_missing_null_and_mistyped_fields_are_null(spark):
         json.dumps({"id": "dogecoin", "symbol": "doge", "current_price": None, "market_cap_rank": 10}),
         json.dumps({"id": "x", "symbol": "x", "name": "X", "current_price": "1.5", "market_cap": 12.7,
                     "unknown": {"deep": [1, 2]}}),
-        "{ invalid json structure",
+        "{ invalid json structure",  # deliberately broken JSON, made up for the test
     ]
     rows = parse_ticks(messages(spark, values)).orderBy("kafka_offset").collect()
     assert rows[0].name is None and rows[0].current_price is None and rows[0].market_cap_rank == 10
@@ -62,6 +62,7 @@ def test_validity_rule_keeps_blank_names_and_odd_prices(spark):
 
 def test_reject_reasons_and_the_split_law(spark):
     base = {"id": "c", "symbol": "s", "name": "N", "current_price": 1.0}
+    # the second value is JSON cut off mid-text, made up for the test
     values = [json.dumps(base), '{"id": "c", "sym', json.dumps({**base, "id": None}),
               json.dumps({**base, "symbol": ""}), json.dumps({**base, "name": None}),
               json.dumps({**base, "current_price": "2.0"}), "[1, 2]"]
