@@ -31,6 +31,8 @@ JOBS = {
     "fetch_market_pages": pipelines.fetch_market_pages_job,
     "fetch_outcome_summary": audits.fetch_outcome_summary_job,
     "hourly_ohlc": reports.hourly_ohlc_job,
+    "quality_alerts_60s": audits.quality_alerts_60s_job,
+    "silver_gap_fill_hourly": reports.silver_gap_fill_hourly_job,
     "ingest_lag_quantiles": audits.ingest_lag_quantiles_job,
     "land_raw_messages": pipelines.land_raw_messages_job,
     "late_record_report": audits.late_record_report_job,
@@ -89,6 +91,8 @@ STATEMENTS = {
     "features_incremental_update": pipelines.PIPELINE_SQL["features_incremental_update"],
     "fetch_outcome_summary": audits.FETCH_OUTCOME_SUMMARY_SQL,
     "hourly_ohlc": reports.HOURLY_OHLC_SQL,
+    "quality_alerts_60s": audits.QUALITY_ALERTS_60S_SQL,
+    "silver_gap_fill_hourly": reports.SILVER_GAP_FILL_HOURLY_SQL,
     "late_record_report": audits.LATE_RECORD_REPORT_SQL,
     "latest_response_per_page": audits.LATEST_RESPONSE_PER_PAGE_SQL,
     "latest_supply_snapshot": audits.LATEST_SUPPLY_SNAPSHOT_SQL,

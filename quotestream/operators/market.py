@@ -253,3 +253,21 @@ def processing_delay_hourly(bronze: DataFrame) -> DataFrame:
         F.count_if(hour_index("t_ms") < F.col("ph")).alias("earlier_tick_hour"),
         F.max(F.col("processing_ts_ms") - F.col("kafka_ts_ms")).alias("max_delay_ms"),
     ).select(hour_start("ph").alias("ts"), "rows", "earlier_tick_hour", "max_delay_ms"))
+
+
+def silver_gap_fill_hourly(silver: DataFrame) -> DataFrame:
+    """Every hour of each coin's span, with missing hours carrying the last
+    known price forward and marked ``filled``.
+
+    The hour grid is generated per coin from its first to its last Silver
+    hour (one row per output row), joined to Silver, and a running
+    ``last(..., ignorenulls)`` per coin carries prices into the gaps.
+    """
+    spans = silver.groupBy("coin_id").agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
+    grid = spans.select("coin_id", F.explode(F.sequence("lo", "hi")).alias("h"))
+    joined = grid.join(silver.select("coin_id", "h", "price", F.lit(True).alias("present")),
+                       ["coin_id", "h"], "left")
+    carried = F.last("price", ignorenulls=True).over(
+        by_coin().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.select("coin_id", hour_start("h").alias("ts"), carried.alias("price"),
+                         F.col("present").isNull().alias("filled"))

@@ -40,6 +40,12 @@ def split_rejected_ticks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.flag_rejects(_messages(spark, tables_dir))
 
 
+def quality_alerts_60s_job(spark: SparkSession, tables_dir: str, max_reject_share: float = 0.05) -> DataFrame:
+    """Minutes of broker time whose share of rejected topic records exceeds the limit, for paging."""
+    from quotestream.streaming.serving import classified_by_minute
+    return quality.quality_alerts(classified_by_minute(_messages(spark, tables_dir)), max_reject_share)
+
+
 def check_null_rates_job(spark: SparkSession, tables_dir: str, limit_pct: float = 10,
                          raise_on_failure: bool = False) -> DataFrame:
     """Share of nulls of each consumer field against the limit, before validation; optionally
@@ -311,3 +317,12 @@ SELECT coin_id, x.fetched_ts_ms AS as_of_ms, x.circulating_supply, x.total_suppl
 SYMBOL_COLLISION_REPORT_SQL = r"""SELECT lower(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol_norm,
        count(DISTINCT coin_id) AS n_coins, list_sort(list(DISTINCT coin_id)) AS coin_ids
 FROM coin_listing GROUP BY lower(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) HAVING count(DISTINCT coin_id) >= 2"""
+
+QUALITY_ALERTS_60S_SQL = f"""WITH c AS (
+  SELECT kafka_ts_ms // 60000 AS m,
+         CASE WHEN j IS NULL OR coin_id IS NULL OR coin_id = '' OR symbol IS NULL OR symbol = ''
+                   OR name IS NULL OR name = '' OR current_price IS NULL THEN 1 ELSE 0 END AS bad
+  FROM ({_PARSED})),
+w AS (SELECT to_timestamp(m * 60) AS window_start, count(*) AS total_rows, sum(bad) AS rejected FROM c GROUP BY m)
+SELECT window_start, total_rows, rejected, rejected / total_rows AS reject_share FROM w
+WHERE rejected / total_rows > 0.05"""

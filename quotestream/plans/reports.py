@@ -22,6 +22,11 @@ def _silver(spark, tables_dir):
     return silver_from_bronze(_bronze(spark, tables_dir))
 
 
+def silver_gap_fill_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly prices over each coin's whole span, gaps filled with the last known price and flagged."""
+    return market.silver_gap_fill_hourly(_silver(spark, tables_dir))
+
+
 def hourly_ohlc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open, high, low and close price and tick count per coin and UTC hour, each Kafka record
     counted once; NaN prices are ignored.
@@ -329,3 +334,11 @@ def skew_join_listing_job(spark: SparkSession, tables_dir: str, how: str = "inne
 SKEW_JOIN_LISTING_SQL = """SELECT b.kafka_partition, b.kafka_offset, b.processing_ts_ms, b.coin_id, b.current_price,
        l.symbol AS listing_symbol, l.category, l.platform
 FROM bronze_ticks b JOIN coin_listing l ON l.coin_id = b.coin_id"""
+
+SILVER_GAP_FILL_HOURLY_SQL = f"""WITH s AS ({_SILVER}),
+g AS (SELECT coin_id, unnest(range(min(h), max(h) + 1)) AS h FROM s GROUP BY coin_id),
+j AS (SELECT g.coin_id, g.h, s.price, s.coin_id IS NULL AS filled FROM g LEFT JOIN s ON s.coin_id = g.coin_id AND s.h = g.h)
+SELECT coin_id, {_hts('h')} AS ts,
+       last_value(price IGNORE NULLS) OVER (PARTITION BY coin_id ORDER BY h ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price,
+       filled
+FROM j"""
