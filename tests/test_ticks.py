@@ -132,3 +132,19 @@ def test_reject_mode_routes_every_record_once(spark, data_root, tmp_path):
     assert q.where("reject_reason IS NULL").count() == 0
     with pytest.raises(ValueError):
         route_records(m, "strict")
+
+
+def test_kafka_source_and_sink_options():
+    from quotestream.sources.kafka import producer_options
+    s = ConsumerSettings("broker:9092", "markets.snapshots", "bronze", starting_offsets="earliest",
+                         max_offsets_per_trigger=50_000)
+    opts = s.source_options()
+    assert opts["subscribe"] == "markets.snapshots" and opts["kafka.group.id"] == "bronze"
+    assert opts["startingOffsets"] == "earliest" and opts["failOnDataLoss"] == "false"
+    assert opts["maxOffsetsPerTrigger"] == "50000"
+    assert not any(k.startswith("kafka.auto.offset") or k == "kafka.enable.auto.commit" for k in opts)
+    p = producer_options("broker:9092")
+    assert (p["kafka.compression.type"], p["kafka.batch.size"], p["kafka.linger.ms"]) == ("snappy", "16384", "5")
+    assert p["topic"] == "markets.snapshots"
+    with pytest.raises(ValueError):
+        ConsumerSettings("b", "t", "g", starting_offsets="yesterday")
