@@ -75,6 +75,7 @@ def variant_int(v, path: str, sql_type: str = "bigint") -> Column:
     """An integer field, truncating fractions toward zero.
 
     Goes through ``decimal(38,10)`` so that large integers stay exact and
-    quoted numbers are read as numbers.
+    quoted numbers are read as numbers; a value out of the target type's
+    range is unreadable, hence null.
     """
-    return F.try_variant_get(_col(v), path, "decimal(38,10)").cast(sql_type)
+    return F.try_variant_get(_col(v), path, "decimal(38,10)").try_cast(sql_type)
