@@ -12,7 +12,12 @@ ticks), so it cannot be broadcast. Instead ticks are clustered by time bucket:
    of one row per bucket, whose size depends on the time span and bucket
    width, never on the number of ticks.
 
-Work per task is bounded by the ticks of one bucket, whatever the coin mix.
+A bucket can still be hot (a burst of ticks within one minute). Each
+bucket's ticks of other coins are therefore split into as many salt groups
+as needed to stay under ``rows_per_group``, and the bucket's benchmark ticks
+are copied into every group, so each window partition holds at most about
+``rows_per_group`` other ticks plus its bucket's benchmark ticks. Ordinary
+buckets get one group and no copies.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -22,22 +27,33 @@ from quotestream.functions.time import floor_div
 from quotestream.operators.silver import original_ticks
 
 DEFAULT_BUCKET_MS = 60_000
+DEFAULT_ROWS_PER_GROUP = 2_000_000
 
 
 def price_in_benchmark_units(bronze: DataFrame, benchmark: str = "orbitcoin",
-                             bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                             bucket_ms: int = DEFAULT_BUCKET_MS,
+                             rows_per_group: int = DEFAULT_ROWS_PER_GROUP) -> DataFrame:
     ticks = (original_ticks(bronze)
              .select("coin_id", "t_ms", "kafka_partition", "kafka_offset", "current_price")
              .withColumn("bucket", floor_div("t_ms", bucket_ms))
              .withColumn("is_bench", F.col("coin_id") == F.lit(benchmark)))
-    ticks = ticks.repartition("bucket")
+
+    # salt groups per bucket, from a table of one row per bucket
+    sizes = ticks.groupBy("bucket").agg(F.count_if(~F.col("is_bench")).alias("n_other"))
+    groups = sizes.select("bucket", F.greatest(F.lit(1), F.ceil(F.col("n_other") / F.lit(rows_per_group)))
+                          .cast("int").alias("n_groups"))
+    sized = ticks.join(groups, "bucket")
+    salt = F.when(~F.col("is_bench"), F.array(F.pmod(F.xxhash64("kafka_partition", "kafka_offset"),
+                                                      F.col("n_groups")).cast("int"))
+                  ).otherwise(F.sequence(F.lit(0), F.col("n_groups") - 1))
+    salted = sized.withColumn("salt", F.explode(salt))
 
     bench_val = F.when(F.col("is_bench"), F.struct(F.col("t_ms").alias("bt"),
                                                    F.col("current_price").alias("bp")))
-    in_bucket = Window.partitionBy("bucket").orderBy(
+    in_group = Window.partitionBy("bucket", "salt").orderBy(
         "t_ms", F.col("is_bench").desc(), "kafka_partition", "kafka_offset"
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = ticks.withColumn("ib", F.last(bench_val, ignorenulls=True).over(in_bucket))
+    carried = salted.withColumn("ib", F.last(bench_val, ignorenulls=True).over(in_group))
     others = carried.where(~F.col("is_bench"))
 
     # One row per bucket holding any tick: its last benchmark tick (null when

@@ -144,3 +144,29 @@ def test_salted_join_equals_plain_join(spark, how):
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", old)
     with pytest.raises(ValueError):
         skew_join(left, right, "coin_id", "full", 3)
+
+
+def test_as_of_join_with_a_hot_bucket_matches_unsalted(spark):
+    from quotestream.operators.asof import price_in_benchmark_units
+    # a burst of ticks inside one minute, benchmark ticks interleaved (made up for the test)
+    rnd = random.Random(5)
+    ticks = []
+    for i in range(400):
+        coin = "orbitcoin" if i % 5 == 0 else f"c{i % 7}"
+        ticks.append((coin, 0, 100 + rnd.random()))
+    df = bronze(spark, ticks)
+    df = df.withColumn("ingest_ts_ms", F.col("ingest_ts_ms") + F.col("kafka_offset") * 37 % 50_000)
+    one = sorted(price_in_benchmark_units(df, rows_per_group=10_000).collect())
+    many = sorted(price_in_benchmark_units(df, rows_per_group=7).collect())
+    assert len(one) == 320 and one == many
+    # brute force: latest benchmark tick at or before each tick
+    rows = df.collect()
+    bench = sorted((r.ingest_ts_ms, r.kafka_partition, r.kafka_offset, r.current_price)
+                   for r in rows if r.coin_id == "orbitcoin")
+    got = {r.kafka_offset: r for r in one}
+    for r in rows:
+        if r.coin_id == "orbitcoin":
+            continue
+        before = [b for b in bench if b[0] <= r.ingest_ts_ms]
+        want = before[-1][3] if before else None
+        assert got[r.kafka_offset].bench_price == want
