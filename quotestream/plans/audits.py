@@ -205,7 +205,7 @@ FROM ({_LAGGED}) GROUP BY k // 3600000"""
 
 TOPIC_VOLUME_HOURLY_SQL = f"""SELECT "partition", {_hts(f'{_KTS} // 3600000')} AS ts, count(*) AS records,
        count(*) FILTER (WHERE key IS NULL) AS null_keys, count(DISTINCT key) AS distinct_keys,
-       coalesce(sum(octet_length(value)), 0) AS value_bytes
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes
 FROM market_messages GROUP BY "partition", {_KTS} // 3600000"""
 
 MESSAGE_SHARE_BY_COIN_SQL = """WITH c AS (SELECT decode(key) AS coin_key, count(*) AS records FROM market_messages
@@ -323,6 +323,6 @@ QUALITY_ALERTS_60S_SQL = f"""WITH c AS (
          CASE WHEN j IS NULL OR coin_id IS NULL OR coin_id = '' OR symbol IS NULL OR symbol = ''
                    OR name IS NULL OR name = '' OR current_price IS NULL THEN 1 ELSE 0 END AS bad
   FROM ({_PARSED})),
-w AS (SELECT to_timestamp(m * 60) AS window_start, count(*) AS total_rows, sum(bad) AS rejected FROM c GROUP BY m)
+w AS (SELECT to_timestamp(m * 60) AS window_start, count(*) AS total_rows, CAST(sum(bad) AS BIGINT) AS rejected FROM c GROUP BY m)
 SELECT window_start, total_rows, rejected, rejected / total_rows AS reject_share FROM w
 WHERE rejected / total_rows > 0.05"""

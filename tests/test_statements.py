@@ -13,6 +13,12 @@ DATASETS = ["sf0.01", "odd"]
 LAYOUT_JOBS = {"bronze_replay_dedupe", "compact_bronze_files"}
 
 
+# DuckDB result type -> Spark type of the same values
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+              "BOOLEAN": "boolean", "DATE": "date", "TIMESTAMP": "timestamp_ntz",
+              "TIMESTAMP WITH TIME ZONE": "timestamp", "BLOB": "binary", "VARCHAR[]": "array<string>"}
+
+
 @pytest.fixture(scope="module")
 def utc_spark(spark):
     # instants are compared in UTC; computed hour and day values never
@@ -30,6 +36,8 @@ def test_job_matches_statement(utc_spark, data_root, dataset, name):
         pytest.skip("layout job: checked on the odd tables")
     tables = f"{data_root}/{dataset}"
     df = JOBS[name](utc_spark, tables)
-    cur = duck(tables).execute(STATEMENTS[name])
-    assert df.columns == [d[0] for d in cur.description]
-    assert_same_rows([tuple(r) for r in df.collect()], cur.fetchall())
+    rel = duck(tables).sql(STATEMENTS[name])
+    assert df.columns == rel.columns
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [
+        DUCK_TYPES.get(str(t), str(t)) for t in rel.types]
+    assert_same_rows([tuple(r) for r in df.collect()], rel.fetchall())
