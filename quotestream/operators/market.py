@@ -1,9 +1,11 @@
 """Market reports over Bronze ticks and Silver hours.
 
-Tick-level reports (OHLC, daily summaries, quantiles) first cluster ticks by
-coin and period, so removing redelivered copies and aggregating share one
-shuffle. Hour-level reports work on Silver, which is already one row per coin
-and hour and far smaller than the ticks.
+Tick-level reports (OHLC, daily summaries, quantiles) first keep one row per
+Kafka record (the copy processed first; copies collapse map-side before the
+shuffle), then aggregate per coin and period with partial aggregation, so
+the second shuffle carries one row per coin-period per task. Hour-level
+reports work on Silver, which is already one row per coin and hour and far
+smaller than the ticks.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -6,11 +6,14 @@ make one partial row per task larger, never one task's input.
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotestream.functions.json import consumer_schema, parse_fields, utf8
 from quotestream.functions.time import day_date, day_index, epoch_ms, hour_index, hour_start
+from quotestream.functions.urls import has_api_key
 
 RECORD_ID = ["topic", "partition", "offset"]
+SOURCE_URL_SCHEMA = T.StructType([T.StructField("sourceUrl", T.StringType())])
 
 
 def redelivered_records(messages: DataFrame) -> DataFrame:
@@ -95,8 +98,7 @@ def approx_distinct_coins_hourly(messages: DataFrame, rsd: float = 0.01) -> Data
 
 def credential_leaks(responses: DataFrame, messages: DataFrame) -> DataFrame:
     """Per source and UTC day: rows, and rows whose URL carries an API key."""
-    from quotestream.functions.urls import has_api_key
-    url = parse_fields(utf8("value"), _url_schema())["sourceUrl"]
+    url = parse_fields(utf8("value"), SOURCE_URL_SCHEMA)["sourceUrl"]
     r = responses.select(F.lit("market_responses").alias("source"),
                          day_index("fetched_ts_ms").alias("d"), F.col("url").alias("u"))
     m = messages.select(F.lit("market_messages").alias("source"),
@@ -107,7 +109,3 @@ def credential_leaks(responses: DataFrame, messages: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(has_api_key("u"), F.lit(False))).alias("leaking"),
     ).select("source", day_date("d").alias("day"), "rows", "leaking"))
 
-
-def _url_schema():
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField("sourceUrl", T.StringType())])

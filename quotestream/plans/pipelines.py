@@ -10,6 +10,8 @@ session's shared checkpoint directory.
 from pyspark.sql import DataFrame, SparkSession
 
 from quotestream.operators import bronze as bronze_ops
+from quotestream.oracle_sql import (BRONZE_CLOCK_SQL, ORIGINAL_TICKS_SQL, VALID_TICK_SQL, features_sql,
+                                    parsed_messages_sql)
 from quotestream.plans import incremental as inc
 from quotestream.schemas import BRONZE_COLUMNS, RESPONSE_SCHEMA
 from quotestream.sources.files import DEFAULT_MAX_FILES_PER_TRIGGER
@@ -21,7 +23,7 @@ from quotestream.sources.workspace import new_work_dir
 from quotestream.streaming.bronze import batch_counts, start_bronze_ingest
 from quotestream.streaming.landing import start_copy, start_raw_landing
 from quotestream.streaming.publish import start_publish
-from quotestream.streaming.runner import run_to_end
+from quotestream.streaming.runner import run_to_end, start
 from quotestream.streaming.serving import (read_latest_prices, read_quality_metrics, start_latest_prices,
                                            start_quality_metrics)
 
@@ -110,7 +112,6 @@ def write_silver_batch(spark: SparkSession, path: str):
 
 def stream_prices_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly Silver prices maintained continuously from the topic."""
-    from quotestream.streaming.runner import start
     work = new_work_dir(spark, "silver_stream")
     src = stream_table(spark, tables_dir, "market_messages")
     writer = src.writeStream.foreachBatch(write_silver_batch(spark, f"{work}/silver"))
@@ -187,8 +188,6 @@ def fetch_market_pages_job(spark: SparkSession, tables_dir: str, max_concurrent:
 # DuckDB statements of what the pipelines leave in their sinks.
 
 def _sql():
-    from quotestream.oracle_sql import (BRONZE_CLOCK_SQL, ORIGINAL_TICKS_SQL, VALID_TICK_SQL, features_sql,
-                                        parsed_messages_sql)
     parsed = parsed_messages_sql()
     hts = "(TIMESTAMP '1970-01-01' + to_hours(CAST(h AS BIGINT)))"
     msg_ticks = f"""SELECT coin_id, current_price, market_cap, total_volume, kafka_partition, kafka_offset,
