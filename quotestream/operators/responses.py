@@ -89,23 +89,34 @@ def coin_elements(responses: DataFrame, distinct_rows: bool = False) -> DataFram
 
 def response_field_profile(responses: DataFrame) -> DataFrame:
     """Per API field over all elements: missing, null, blank, quoted-number
-    and non-positive counts."""
+    and non-positive counts.
+
+    Each field's JSON type and text are read once per element in a
+    projection; the per-field flags are then unpivoted with ``inline`` and
+    counted with partial aggregation (14 groups).
+    """
     elems = coin_elements(responses)
+    cols = []
+    for i, name in enumerate(PROFILE_FIELDS):
+        cols.append(variant_type("e", f"$.{name}").alias(f"t{i}"))
+        cols.append(F.try_variant_get("e", f"$.{name}", "string").alias(f"s{i}"))
+        if name in NUMERIC_PROFILE_FIELDS:
+            cols.append(variant_number("e", f"$.{name}").alias(f"n{i}"))
+    typed = elems.select(*cols)
     per_field = []
-    for name in PROFILE_FIELDS:
+    for i, name in enumerate(PROFILE_FIELDS):
         numeric = name in NUMERIC_PROFILE_FIELDS
-        t = variant_type("e", f"$.{name}")
-        s = F.when(t == "STRING", F.try_variant_get("e", f"$.{name}", "string"))
+        t = F.col(f"t{i}")
+        s = F.when(t == "STRING", F.col(f"s{i}"))
         per_field.append(F.struct(
             F.lit(name).alias("field_name"),
             t.isNull().alias("missing"),
             (t == "VOID").alias("is_null"),
             (s.isNotNull() & s.rlike(r"^\s*$")).alias("blank"),
             ((s.isNotNull() & _reads_as_number(s)) if numeric else F.lit(False)).alias("quoted"),
-            ((is_number_type(t) & (variant_number("e", f"$.{name}") <= 0)) if numeric else F.lit(False))
-            .alias("non_positive"),
+            ((is_number_type(t) & (F.col(f"n{i}") <= 0)) if numeric else F.lit(False)).alias("non_positive"),
         ))
-    flat = elems.select(F.inline(F.array(*per_field)))
+    flat = typed.select(F.inline(F.array(*per_field)))
 
     def n(c: str) -> Column:
         return F.count_if(F.coalesce(F.col(c), F.lit(False)))
