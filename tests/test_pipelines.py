@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import os
 
+from pyspark.sql import functions as F
 
 from quotestream.operators import bronze as bronze_ops
 from quotestream.operators.features import features_hourly, public_features
@@ -208,3 +209,26 @@ def test_silver_stream_equals_batch_whatever_the_arrival_order(spark, data_root,
     run()
     assert_same_rows(inc.public_silver_table(spark, out).collect(),
                      public_silver(silver_over_messages(messages)).collect())
+
+
+def test_latest_prices_storage_is_bounded_and_readers_skip_incomplete_slots(spark, data_root, tmp_path):
+    from quotestream.streaming.serving import reduce_latest
+    messages = read_table(spark, f"{data_root}/sf0.001", "market_messages")
+    path = str(tmp_path / "serving")
+    write = write_latest_batch(spark, path)
+    parts = [messages.where(f"partition % 4 = {i}") for i in range(4)]
+    for i, part in enumerate(parts):
+        write(latest_ticks(part), i)
+    slots = sorted(r.slot for r in spark.read.parquet(path).select("slot").distinct().collect())
+    assert slots == [0, 1]
+    assert_same_rows(read_latest_prices(spark, path).collect(), reduce_latest(latest_ticks(messages)).collect())
+    # a slot caught mid-rewrite (rows missing) is skipped in favour of the other
+    table = spark.read.parquet(path)
+    newest = table.agg(F.max("version")).first()[0]
+    torn = table.where(F.col("version") == newest).limit(1)
+    torn.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(
+        str(tmp_path / "torn"))
+    other = table.where(F.col("version") != newest)
+    other.write.mode("append").partitionBy("slot").parquet(str(tmp_path / "torn"))
+    got = read_latest_prices(spark, str(tmp_path / "torn")).collect()
+    assert len(got) == other.count()
