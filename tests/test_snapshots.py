@@ -112,3 +112,38 @@ def test_api_key_detection_and_removal(spark):
     got = df.select(has_api_key("u").alias("k"), strip_api_key("u").alias("s")).collect()
     assert [r.k for r in got] == [True, True, True, False, False, None]
     assert [r.s for r in got][:3] == ["https://a.example/m", "https://a.example/m?x=1&y=2", "https://a.example/m?x=1"]
+
+
+def test_published_messages_match_the_stored_elements(spark, data_root):
+    """Every object element of every usable stored response is published once,
+    with its fields typed by the wire schema (checked against DuckDB)."""
+    from quotestream.catalog import JOBS
+    from tests.helpers import assert_same_rows, duck
+    tables = f"{data_root}/odd"
+    out = JOBS["publish_snapshot_messages"](spark, tables).collect()
+    got = []
+    for r in out:
+        v = json.loads(r.value)
+        got.append((r.poll_id, r.page, r.key, v["id"] if isinstance(v["id"], str) else None, v["symbol"],
+                    v["current_price"], v["market_cap"], v["total_volume"], v["market_cap_rank"],
+                    v["ingestTimestamp"], v["sourceUrl"]))
+    expected = duck(tables).execute(r"""
+      WITH e AS (
+        SELECT poll_id, page, fetched_ts_ms, url, json_extract(j, '$[' || i || ']') AS e
+        FROM (SELECT *, unnest(range(CAST(json_array_length(j) AS BIGINT))) AS i
+              FROM (SELECT *, try_cast(body AS JSON) AS j FROM market_responses)
+              WHERE status = 200 AND json_type(j) = 'ARRAY')
+        WHERE json_type(json_extract(j, '$[' || i || ']')) = 'OBJECT')
+      SELECT poll_id, page,
+             CASE WHEN json_type(e, '$.id') = 'VARCHAR' THEN json_extract_string(e, '$.id') END,
+             CASE WHEN json_type(e, '$.id') = 'VARCHAR' THEN json_extract_string(e, '$.id') END,
+             json_extract_string(e, '$.symbol'),
+             TRY_CAST(json_extract_string(e, '$.current_price') AS DOUBLE),
+             CAST(trunc(TRY_CAST(json_extract_string(e, '$.market_cap') AS DECIMAL(38, 10))) AS BIGINT),
+             CAST(trunc(TRY_CAST(json_extract_string(e, '$.total_volume') AS DECIMAL(38, 10))) AS BIGINT),
+             CAST(trunc(TRY_CAST(json_extract_string(e, '$.market_cap_rank') AS DECIMAL(38, 10))) AS INTEGER),
+             fetched_ts_ms,
+             regexp_replace(regexp_replace(regexp_replace(url, '(?i)&api_key(=[^&#]*)?', '', 'g'),
+                            '(?i)\?api_key(=[^&#]*)?&', '?'), '(?i)\?api_key(=[^&#]*)?$', '')
+      FROM e""").fetchall()
+    assert_same_rows(got, expected)
