@@ -95,12 +95,14 @@ def classify_records(messages: DataFrame) -> DataFrame:
 
 
 def with_processing_time(ticks: DataFrame, processing_ts_ms: Column | int | None = None) -> DataFrame:
-    """Stamp ticks with processing time (given, else the batch's current time)
-    and the UTC year, month, day and hour partitions derived from it."""
+    """Stamp ticks with processing time (given, else the batch's current time;
+    a given clock that is null also falls back to the current time) and the
+    UTC year, month, day and hour partitions derived from it."""
+    now = F.unix_millis(F.current_timestamp())
     if processing_ts_ms is None:
-        clock = F.unix_millis(F.current_timestamp())
+        clock = now
     elif isinstance(processing_ts_ms, Column):
-        clock = processing_ts_ms
+        clock = F.coalesce(processing_ts_ms, now)
     else:
         clock = F.lit(int(processing_ts_ms)).cast("bigint")
     stamped = ticks.withColumn("processing_ts_ms", clock)

@@ -75,9 +75,11 @@ def test_reject_reasons_and_the_split_law(spark):
 
 
 def test_processing_partitions_are_utc_in_any_session_zone(spark):
-    df = spark.createDataFrame([(1704067199999,), (1704067200000,)], "t long")
+    df = spark.createDataFrame([(1704067199999,), (1704067200000,), (None,)], "t long")
     rows = with_processing_time(df, F.col("t")).orderBy("t").collect()
-    assert [(r.year, r.month, r.day, r.hour) for r in rows] == [(2023, 12, 31, 23), (2024, 1, 1, 0)]
+    assert [(r.year, r.month, r.day, r.hour) for r in rows if r.t] == [(2023, 12, 31, 23), (2024, 1, 1, 0)]
+    missing = [r for r in rows if r.t is None][0]  # falls back to the current time
+    assert missing.processing_ts_ms is not None and missing.year >= 2024
 
 
 def test_consumer_settings_refuse_missing_values():
