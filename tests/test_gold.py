@@ -170,3 +170,18 @@ def test_as_of_join_with_a_hot_bucket_matches_unsalted(spark):
         before = [b for b in bench if b[0] <= r.ingest_ts_ms]
         want = before[-1][3] if before else None
         assert got[r.kafka_offset].bench_price == want
+
+
+def test_silver_and_reports_do_not_depend_on_the_session_zone(spark, data_root):
+    from quotestream.catalog import JOBS
+    tables = f"{data_root}/odd"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = {name: sorted(map(repr, JOBS[name](spark, tables).collect()))
+                             for name in ("build_prices_hourly", "daily_coin_summary", "listing_churn_hourly")}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results["UTC"] == results["Asia/Kolkata"] == results["America/Los_Angeles"]
