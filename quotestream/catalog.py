@@ -70,6 +70,7 @@ JOBS = {
     "top_movers_from_messages": gold.top_movers_from_messages_job,
     "topic_volume_hourly": audits.topic_volume_hourly_job,
     "unanswered_requests": audits.unanswered_requests_job,
+    "volume_profile_daily": reports.volume_profile_daily_job,
     "unlisted_coin_report": reports.unlisted_coin_report_job,
 }
 
@@ -126,5 +127,6 @@ STATEMENTS = {
     "top_movers_from_messages": gold.TOP_MOVERS_FROM_MESSAGES_SQL,
     "topic_volume_hourly": audits.TOPIC_VOLUME_HOURLY_SQL,
     "unanswered_requests": audits.UNANSWERED_REQUESTS_SQL,
+    "volume_profile_daily": reports.VOLUME_PROFILE_DAILY_SQL,
     "unlisted_coin_report": reports.UNLISTED_COIN_REPORT_SQL,
 }

@@ -273,3 +273,18 @@ def silver_gap_fill_hourly(silver: DataFrame) -> DataFrame:
         by_coin().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return joined.select("coin_id", hour_start("h").alias("ts"), carried.alias("price"),
                          F.col("present").isNull().alias("filled"))
+
+
+def volume_profile_daily(bronze: DataFrame) -> DataFrame:
+    """Per coin and UTC day: smallest, largest and last reported trailing
+    24-hour volume and the spread between the extremes, over distinct ticks
+    with a volume. Volumes are trailing totals, so they are compared, never
+    summed."""
+    ticks = distinct_ticks(bronze, "day").where(F.col("total_volume").isNotNull())
+    return (ticks.groupBy("coin_id", "p").agg(
+        F.count(F.lit(1)).alias("n_ticks"),
+        F.min("total_volume").alias("min_volume"),
+        F.max("total_volume").alias("max_volume"),
+        F.max_by("total_volume", _order()).alias("last_volume"),
+    ).select("coin_id", day_date("p").alias("day"), "n_ticks", "min_volume", "max_volume", "last_volume",
+             (F.col("max_volume") - F.col("min_volume")).alias("spread")))

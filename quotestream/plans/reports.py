@@ -28,6 +28,11 @@ def silver_gap_fill_hourly_job(spark: SparkSession, tables_dir: str) -> DataFram
     return market.silver_gap_fill_hourly(_silver(spark, tables_dir))
 
 
+def volume_profile_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin and UTC day: smallest, largest and last trailing 24-hour volume and their spread."""
+    return market.volume_profile_daily(_bronze(spark, tables_dir))
+
+
 def hourly_ohlc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open, high, low and close price and tick count per coin and UTC hour, each Kafka record
     counted once; NaN prices are ignored.
@@ -342,3 +347,9 @@ SELECT coin_id, {_hts('h')} AS ts,
        last_value(price IGNORE NULLS) OVER (PARTITION BY coin_id ORDER BY h ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price,
        filled
 FROM j"""
+
+VOLUME_PROFILE_DAILY_SQL = f"""SELECT coin_id, {_day('t_ms // 86400000')} AS day, count(*) AS n_ticks,
+       min(total_volume) AS min_volume, max(total_volume) AS max_volume,
+       arg_max(total_volume, {_ORD}) AS last_volume, max(total_volume) - min(total_volume) AS spread
+FROM ({ORIGINAL_TICKS_SQL}) WHERE total_volume IS NOT NULL
+GROUP BY coin_id, t_ms // 86400000"""
