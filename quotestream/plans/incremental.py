@@ -18,7 +18,8 @@ from quotestream.functions.time import hour_index, hour_start
 from quotestream.operators.features import features_hourly
 from quotestream.operators.silver import bronze_clock, message_clock
 from quotestream.operators.ticks import parse_ticks, valid_ticks
-from quotestream.schemas import FEATURE_COLUMNS, SILVER_COLUMNS
+from quotestream.schemas import FEATURE_COLUMNS, FEATURE_TABLE_SCHEMA, MERGEABLE_SILVER_SCHEMA, SILVER_COLUMNS
+from quotestream.sources.sinks import read_or_empty
 from quotestream.sources.workspace import checkpoint_root
 
 VALUES = {"price": "current_price", "market_cap": "market_cap", "volume": "total_volume"}
@@ -74,13 +75,14 @@ def days_of(df: DataFrame) -> DataFrame:
 
 
 def read_mergeable(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MERGEABLE_COLUMNS)
+    return read_or_empty(spark, path, MERGEABLE_SILVER_SCHEMA).select(*MERGEABLE_COLUMNS)
 
 
-def read_days(spark: SparkSession, path: str, days: DataFrame, columns) -> DataFrame:
+def read_days(spark: SparkSession, path: str, days: DataFrame, columns, schema=None) -> DataFrame:
     """Rows of the given day partitions only (the semi-join on the partition
     column prunes the other days' files)."""
-    return spark.read.parquet(path).join(days, DAY, "left_semi").select(*columns)
+    table = read_or_empty(spark, path, schema or MERGEABLE_SILVER_SCHEMA)
+    return table.join(days, DAY, "left_semi").select(*columns)
 
 
 def upsert_silver(spark: SparkSession, path: str, fresh: DataFrame, exists: bool = True,
@@ -148,11 +150,11 @@ def refresh_features(spark: SparkSession, silver_path: str, features_path: str,
     recomputed = (features_hourly(window_rows).join(affected, ["coin_id", "h"], "left_semi")
                   .select(*FEATURE_TABLE_COLUMNS))
     days = days_of(affected)
-    kept = (read_days(spark, features_path, days, FEATURE_TABLE_COLUMNS)
+    kept = (read_days(spark, features_path, days, FEATURE_TABLE_COLUMNS, FEATURE_TABLE_SCHEMA)
             .join(affected, ["coin_id", "h"], "left_anti"))
     rows = kept.unionByName(recomputed).checkpoint()
     write_day_partitions(rows, features_path)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
+    return read_or_empty(spark, path, FEATURE_TABLE_SCHEMA).select(*FEATURE_COLUMNS)

@@ -94,18 +94,11 @@ def stream_latest_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_silver_batch(spark: SparkSession, path: str):
     """``foreachBatch``: upsert the batch's hourly candidates into Silver."""
-    state = {"exists": False}
-
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = inc.message_candidates(batch)
-        if not state["exists"]:
-            try:
-                spark.read.parquet(path).limit(1).count()
-                state["exists"] = True
-            except Exception:
-                state["exists"] = False
-        inc.upsert_silver(spark, path, fresh, exists=state["exists"], report_changes=False)
-        state["exists"] = True
+        if batch.isEmpty():
+            return
+        inc.upsert_silver(spark, path, fresh, report_changes=False)
 
     return write
 

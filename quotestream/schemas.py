@@ -160,3 +160,51 @@ TABLE_SCHEMAS = {
     "coin_listing": LISTING_SCHEMA,
     "bronze_ticks": BRONZE_SCHEMA,
 }
+
+# Mergeable Silver: Silver values with the identity of the tick they came
+# from, partitioned by UTC day index.
+MERGEABLE_SILVER_SCHEMA = T.StructType([
+    T.StructField("coin_id", T.StringType()),
+    T.StructField("h", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("market_cap", T.DoubleType()),
+    T.StructField("volume", T.DoubleType()),
+    T.StructField("t_ms", T.LongType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("copy_rank", T.LongType()),
+    T.StructField("day", T.LongType()),
+])
+
+# Stored features: the Gold columns plus hour index and day partition.
+FEATURE_TABLE_SCHEMA = T.StructType(
+    [f for f in MERGEABLE_SILVER_SCHEMA.fields if f.name in SILVER_COLUMNS]
+    + [T.StructField(c, T.DoubleType()) for c in ("ret_1h", "ma_24", "ma_72", "vol_24h", "zscore_1h")]
+    + [T.StructField("h", T.LongType()), T.StructField("day", T.LongType())]
+)
+
+# Per-batch partial quality counts, partitioned by batch id.
+QUALITY_COUNTS_SCHEMA = T.StructType(
+    [T.StructField("window_start", T.TimestampType())]
+    + [T.StructField(c, T.LongType()) for c in ("total_rows", "valid_rows", "malformed", "missing_id",
+                                                "missing_symbol", "missing_name", "missing_price")]
+    + [T.StructField("batch_id", T.LongType())]
+)
+
+# Latest tick per coin, in two alternating slots.
+LATEST_TICK_SCHEMA = T.StructType([
+    T.StructField("coin_id", T.StringType()),
+    T.StructField("t_ms", T.LongType()),
+    T.StructField("current_price", T.DoubleType()),
+    T.StructField("market_cap", T.DoubleType()),
+    T.StructField("market_cap_rank", T.IntegerType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("slot", T.IntegerType()),
+])
+
+# Bronze written by the stream: one directory level per micro-batch.
+STREAM_BRONZE_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])

@@ -1,5 +1,6 @@
 """Parquet sinks: Bronze, Silver and Gold tables and their compact exports."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,21 @@ def write_bronze(ticks: DataFrame, path: str, mode: str = "append",
      .parquet(path))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table this package writes, under its declared schema; a table
+    that nothing has been written to yet reads as empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Read a Bronze table back with its schema, so partition values such as
     coin id '007' stay text."""
-    return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
+    return read_or_empty(spark, path, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
 
 
 def write_silver(silver: DataFrame, path: str,
