@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotestream.operators import quality, responses, topic
 from quotestream.operators.ticks import parse_valid_ticks
-from quotestream.oracle_sql import CONSUMER_FIELDS, VALID_TICK_SQL, parsed_messages_sql
+from quotestream.duckdb_sql import CONSUMER_FIELDS, VALID_TICK_SQL, parsed_messages_sql
 from quotestream.sources.kafka import DEFAULT_TOPIC, ConsumerSettings, select_offset_range
 from quotestream.sources.tables import read_table
 from quotestream.streaming.serving import classified_by_minute

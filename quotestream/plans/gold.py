@@ -7,7 +7,7 @@ from quotestream.operators.features import (DEFAULT_TOP_K, features_hourly, publ
                                             top_movers)
 from quotestream.operators.silver import message_clock, prices_hourly, public_silver, silver_from_bronze
 from quotestream.operators.ticks import parse_ticks, valid_ticks
-from quotestream.oracle_sql import RETURNS_SQL, VALID_TICK_SQL, parsed_messages_sql
+from quotestream.duckdb_sql import RETURNS_SQL, VALID_TICK_SQL, parsed_messages_sql
 from quotestream.schemas import FEATURE_COLUMNS, TOP_MOVER_COLUMNS
 from quotestream.sources.sinks import read_silver, write_silver
 from quotestream.sources.tables import read_table

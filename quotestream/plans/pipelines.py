@@ -10,7 +10,7 @@ session's shared checkpoint directory.
 from pyspark.sql import DataFrame, SparkSession
 
 from quotestream.operators import bronze as bronze_ops
-from quotestream.oracle_sql import (BRONZE_CLOCK_SQL, ORIGINAL_TICKS_SQL, VALID_TICK_SQL, features_sql,
+from quotestream.duckdb_sql import (BRONZE_CLOCK_SQL, ORIGINAL_TICKS_SQL, VALID_TICK_SQL, features_sql,
                                     parsed_messages_sql)
 from quotestream.plans import incremental as inc
 from quotestream.schemas import BRONZE_COLUMNS, RESPONSE_SCHEMA

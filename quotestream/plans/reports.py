@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotestream.operators import asof, market, risk
 from quotestream.operators.joins import skew_join
 from quotestream.operators.silver import silver_from_bronze
-from quotestream.oracle_sql import BRONZE_CLOCK_SQL, ORIGINAL_TICKS_SQL, RETURNS_SQL, silver_from_bronze_sql
+from quotestream.duckdb_sql import BRONZE_CLOCK_SQL, ORIGINAL_TICKS_SQL, RETURNS_SQL, silver_from_bronze_sql
 from quotestream.sources.tables import read_table
 
 
