@@ -75,21 +75,21 @@ JOBS = {
 }
 
 STATEMENTS = {
-    "bronze_batch_counts": pipelines.PIPELINE_SQL["bronze_batch_counts"],
+    "bronze_batch_counts": pipelines.BRONZE_BATCH_COUNTS_SQL,
     "benchmark_correlation_24h": reports.BENCHMARK_CORRELATION_24H_SQL,
-    "bronze_incremental_load": pipelines.PIPELINE_SQL["bronze_incremental_load"],
+    "bronze_incremental_load": pipelines.BRONZE_INCREMENTAL_LOAD_SQL,
     "bronze_processing_delay_hourly": reports.BRONZE_PROCESSING_DELAY_HOURLY_SQL,
-    "bronze_replay_dedupe": pipelines.PIPELINE_SQL["bronze_replay_dedupe"],
+    "bronze_replay_dedupe": pipelines.BRONZE_REPLAY_DEDUPE_SQL,
     "build_features_hourly": reports.FEATURES_HOURLY_SQL,
     "build_prices_hourly": reports.PRICES_HOURLY_SQL,
     "build_top_movers_24h": reports.TOP_MOVERS_24H_SQL,
     "check_null_rates": audits.CHECK_NULL_RATES_SQL,
-    "compact_bronze_files": pipelines.PIPELINE_SQL["compact_bronze_files"],
+    "compact_bronze_files": pipelines.COMPACT_BRONZE_FILES_SQL,
     "credential_leak_report": audits.CREDENTIAL_LEAK_REPORT_SQL,
     "daily_coin_summary": reports.DAILY_COIN_SUMMARY_SQL,
     "daily_top_movers": reports.DAILY_TOP_MOVERS_SQL,
     "dedupe_topic_records": audits.DEDUPE_TOPIC_RECORDS_SQL,
-    "features_incremental_update": pipelines.PIPELINE_SQL["features_incremental_update"],
+    "features_incremental_update": pipelines.FEATURES_INCREMENTAL_UPDATE_SQL,
     "fetch_outcome_summary": audits.FETCH_OUTCOME_SUMMARY_SQL,
     "hourly_ohlc": reports.HOURLY_OHLC_SQL,
     "quality_alerts_60s": audits.QUALITY_ALERTS_60S_SQL,
@@ -102,14 +102,14 @@ STATEMENTS = {
     "market_cap_dominance_hourly": reports.MARKET_CAP_DOMINANCE_HOURLY_SQL,
     "market_summary_hourly": reports.MARKET_SUMMARY_HOURLY_SQL,
     "max_drawdown_per_coin": reports.MAX_DRAWDOWN_PER_COIN_SQL,
-    "merge_prices_hourly": pipelines.PIPELINE_SQL["merge_prices_hourly"],
+    "merge_prices_hourly": pipelines.MERGE_PRICES_HOURLY_SQL,
     "message_share_by_coin": audits.MESSAGE_SHARE_BY_COIN_SQL,
     "parse_valid_ticks_batch": audits.PARSE_VALID_TICKS_BATCH_SQL,
     "poll_completeness": audits.POLL_COMPLETENESS_SQL,
     "price_band_violations": audits.PRICE_BAND_VIOLATIONS_SQL,
     "price_in_benchmark_units": reports.PRICE_IN_BENCHMARK_UNITS_SQL,
     "price_spike_alerts": reports.PRICE_SPIKE_ALERTS_SQL,
-    "quality_metrics_60s": pipelines.PIPELINE_SQL["quality_metrics_60s"],
+    "quality_metrics_60s": pipelines.QUALITY_METRICS_60S_SQL,
     "rank_moves_24h": reports.RANK_MOVES_24H_SQL,
     "rank_sequence_check": audits.RANK_SEQUENCE_CHECK_SQL,
     "redelivered_record_report": audits.REDELIVERED_RECORD_REPORT_SQL,
@@ -120,9 +120,9 @@ STATEMENTS = {
     "series_gap_report": reports.SERIES_GAP_REPORT_SQL,
     "skew_join_listing": reports.SKEW_JOIN_LISTING_SQL,
     "split_rejected_ticks": audits.SPLIT_REJECTED_TICKS_SQL,
-    "stream_landed_responses": pipelines.PIPELINE_SQL["stream_landed_responses"],
-    "stream_latest_prices": pipelines.PIPELINE_SQL["stream_latest_prices"],
-    "stream_prices_hourly": pipelines.PIPELINE_SQL["stream_prices_hourly"],
+    "stream_landed_responses": pipelines.STREAM_LANDED_RESPONSES_SQL,
+    "stream_latest_prices": pipelines.STREAM_LATEST_PRICES_SQL,
+    "stream_prices_hourly": pipelines.STREAM_PRICES_HOURLY_SQL,
     "symbol_collision_report": audits.SYMBOL_COLLISION_REPORT_SQL,
     "top_movers_from_messages": gold.TOP_MOVERS_FROM_MESSAGES_SQL,
     "topic_volume_hourly": audits.TOPIC_VOLUME_HOURLY_SQL,

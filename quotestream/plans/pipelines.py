@@ -180,56 +180,65 @@ def fetch_market_pages_job(spark: SparkSession, tables_dir: str, max_concurrent:
 # ---------------------------------------------------------------------------
 # DuckDB statements of what the pipelines leave in their sinks.
 
-def _sql():
-    parsed = parsed_messages_sql()
-    hts = "(TIMESTAMP '1970-01-01' + to_hours(CAST(h AS BIGINT)))"
-    msg_ticks = f"""SELECT coin_id, current_price, market_cap, total_volume, kafka_partition, kafka_offset,
-           coalesce(ingest_ts_ms, kafka_ts_ms) AS t_ms, 0 AS copy_rank FROM ({parsed}) WHERE {VALID_TICK_SQL}"""
-    bronze_ticks = f"""SELECT coin_id, current_price, market_cap, total_volume, kafka_partition, kafka_offset,
-           {BRONZE_CLOCK_SQL} AS t_ms, -processing_ts_ms AS copy_rank FROM bronze_ticks"""
-
-    def silver(ticks: str) -> str:
-        return f"""SELECT coin_id, h, {hts} AS ts,
-             arg_max_null(current_price, (t_ms, kafka_partition, kafka_offset, copy_rank)) AS price,
-             arg_max_null(market_cap, (t_ms, kafka_partition, kafka_offset, copy_rank)) AS market_cap,
-             arg_max_null(total_volume, (t_ms, kafka_partition, kafka_offset, copy_rank)) AS volume
-      FROM (SELECT *, t_ms // 3600000 AS h FROM ({ticks})) GROUP BY coin_id, h"""
-
-    merged = silver(f"{bronze_ticks} UNION ALL {msg_ticks}")
-    reasons = """CASE WHEN j IS NULL THEN 'malformed'
-       WHEN coin_id IS NULL OR coin_id = '' THEN 'missing_id'
-       WHEN symbol IS NULL OR symbol = '' THEN 'missing_symbol'
-       WHEN name IS NULL OR name = '' THEN 'missing_name'
-       WHEN current_price IS NULL THEN 'missing_price' END"""
-    new_records = """(SELECT * FROM market_messages r WHERE NOT EXISTS (
-        SELECT 1 FROM bronze_ticks b WHERE b.kafka_partition = r."partition" AND r."offset" <= b.kafka_offset))"""
-    incremental = parsed_messages_sql(source=new_records)
-    return {
-        "stream_landed_responses": "SELECT * FROM market_responses",
-        "bronze_batch_counts": f"SELECT CAST(0 AS BIGINT) AS batch_id, count(*) AS valid_rows FROM ({parsed}) WHERE {VALID_TICK_SQL}",
-        "compact_bronze_files": "SELECT * FROM bronze_ticks",
-        "bronze_replay_dedupe": f"SELECT * EXCLUDE (t_ms, copy_no) FROM ({ORIGINAL_TICKS_SQL})",
-        "merge_prices_hourly": f"SELECT coin_id, ts, price, market_cap, volume FROM ({merged})",
-        "stream_prices_hourly": f"SELECT coin_id, ts, price, market_cap, volume FROM ({silver(msg_ticks)})",
-        "features_incremental_update": features_sql(merged),
-        "stream_latest_prices": f"""SELECT coin_id, x.t_ms, x.current_price, x.market_cap, x.market_cap_rank,
+_PARSED = parsed_messages_sql()
+_HOUR_TS = "(TIMESTAMP '1970-01-01' + to_hours(CAST(h AS BIGINT)))"
+_MESSAGE_TICKS = f"""SELECT coin_id, current_price, market_cap, total_volume, kafka_partition, kafka_offset,
+       coalesce(ingest_ts_ms, kafka_ts_ms) AS t_ms, 0 AS copy_rank FROM ({_PARSED}) WHERE {VALID_TICK_SQL}"""
+_BRONZE_TICKS = f"""SELECT coin_id, current_price, market_cap, total_volume, kafka_partition, kafka_offset,
+       {BRONZE_CLOCK_SQL} AS t_ms, -processing_ts_ms AS copy_rank FROM bronze_ticks"""
+
+
+def _silver_sql(ticks: str) -> str:
+    """Silver rows (coin_id, h, ts, price, market_cap, volume) over a tick SELECT."""
+    return f"""SELECT coin_id, h, {_HOUR_TS} AS ts,
+       arg_max_null(current_price, (t_ms, kafka_partition, kafka_offset, copy_rank)) AS price,
+       arg_max_null(market_cap, (t_ms, kafka_partition, kafka_offset, copy_rank)) AS market_cap,
+       arg_max_null(total_volume, (t_ms, kafka_partition, kafka_offset, copy_rank)) AS volume
+FROM (SELECT *, t_ms // 3600000 AS h FROM ({ticks})) GROUP BY coin_id, h"""
+
+
+_MERGED_SILVER = _silver_sql(f"{_BRONZE_TICKS} UNION ALL {_MESSAGE_TICKS}")
+
+STREAM_LANDED_RESPONSES_SQL = "SELECT * FROM market_responses"
+
+COMPACT_BRONZE_FILES_SQL = "SELECT * FROM bronze_ticks"
+
+BRONZE_REPLAY_DEDUPE_SQL = f"SELECT * EXCLUDE (t_ms, copy_no) FROM ({ORIGINAL_TICKS_SQL})"
+
+BRONZE_BATCH_COUNTS_SQL = (f"SELECT CAST(0 AS BIGINT) AS batch_id, count(*) AS valid_rows "
+                           f"FROM ({_PARSED}) WHERE {VALID_TICK_SQL}")
+
+MERGE_PRICES_HOURLY_SQL = f"SELECT coin_id, ts, price, market_cap, volume FROM ({_MERGED_SILVER})"
+
+STREAM_PRICES_HOURLY_SQL = f"SELECT coin_id, ts, price, market_cap, volume FROM ({_silver_sql(_MESSAGE_TICKS)})"
+
+FEATURES_INCREMENTAL_UPDATE_SQL = features_sql(_MERGED_SILVER)
+
+STREAM_LATEST_PRICES_SQL = f"""SELECT coin_id, x.t_ms, x.current_price, x.market_cap, x.market_cap_rank,
        x.kafka_partition, x.kafka_offset FROM (
   SELECT coin_id, arg_max_null(struct_pack(t_ms, current_price, market_cap, market_cap_rank, kafka_partition,
                                            kafka_offset), (t_ms, kafka_partition, kafka_offset)) AS x
-  FROM (SELECT *, coalesce(ingest_ts_ms, kafka_ts_ms) AS t_ms FROM ({parsed}) WHERE {VALID_TICK_SQL})
-  GROUP BY coin_id)""",
-        "quality_metrics_60s": f"""SELECT to_timestamp((kafka_ts_ms // 60000) * 60) AS window_start, count(*) AS total_rows,
+  FROM (SELECT *, coalesce(ingest_ts_ms, kafka_ts_ms) AS t_ms FROM ({_PARSED}) WHERE {VALID_TICK_SQL})
+  GROUP BY coin_id)"""
+
+QUALITY_METRICS_60S_SQL = f"""SELECT to_timestamp((kafka_ts_ms // 60000) * 60) AS window_start, count(*) AS total_rows,
        count(*) FILTER (WHERE r IS NULL) AS valid_rows,
        count(*) FILTER (WHERE r = 'malformed') AS malformed, count(*) FILTER (WHERE r = 'missing_id') AS missing_id,
        count(*) FILTER (WHERE r = 'missing_symbol') AS missing_symbol,
        count(*) FILTER (WHERE r = 'missing_name') AS missing_name,
        count(*) FILTER (WHERE r = 'missing_price') AS missing_price
-FROM (SELECT kafka_ts_ms, {reasons} AS r FROM ({parsed})) GROUP BY kafka_ts_ms // 60000""",
-        "bronze_incremental_load": f"""SELECT DISTINCT ON (kafka_partition, kafka_offset)
+FROM (SELECT kafka_ts_ms,
+        CASE WHEN j IS NULL THEN 'malformed'
+             WHEN coin_id IS NULL OR coin_id = '' THEN 'missing_id'
+             WHEN symbol IS NULL OR symbol = '' THEN 'missing_symbol'
+             WHEN name IS NULL OR name = '' THEN 'missing_name'
+             WHEN current_price IS NULL THEN 'missing_price' END AS r
+      FROM ({_PARSED})) GROUP BY kafka_ts_ms // 60000"""
+
+_NEW_RECORDS = """(SELECT * FROM market_messages r WHERE NOT EXISTS (
+    SELECT 1 FROM bronze_ticks b WHERE b.kafka_partition = r."partition" AND r."offset" <= b.kafka_offset))"""
+
+BRONZE_INCREMENTAL_LOAD_SQL = f"""SELECT DISTINCT ON (kafka_partition, kafka_offset)
        coin_id, symbol, name, current_price, market_cap, market_cap_rank, total_volume,
        price_change_percentage_24h, kafka_partition, kafka_offset, kafka_ts_ms, ingest_ts_ms
-FROM ({incremental}) WHERE {VALID_TICK_SQL}""",
-    }
-
-
-PIPELINE_SQL = _sql()
+FROM ({parsed_messages_sql(source=_NEW_RECORDS)}) WHERE {VALID_TICK_SQL}"""
