@@ -147,3 +147,27 @@ def test_published_messages_match_the_stored_elements(spark, data_root):
                             '(?i)\?api_key(=[^&#]*)?&', '?'), '(?i)\?api_key(=[^&#]*)?$', '')
       FROM e""").fetchall()
     assert_same_rows(got, expected)
+
+
+def test_stripping_keys_keeps_every_other_parameter(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    name = st.sampled_from(["page", "per_page", "order", "api_key", "API_Key", "my_api_key", "locale"])
+    value = st.text(alphabet="abc123_-", min_size=0, max_size=5)
+    params = st.lists(st.tuples(name, value), min_size=0, max_size=5)
+    cases = []
+
+    @settings(max_examples=60, deadline=None)
+    @given(params)
+    def collect(ps):
+        cases.append(ps)
+
+    collect()
+    urls = ["https://api.example/m" + ("?" + "&".join(f"{k}={v}" for k, v in ps) if ps else "") for ps in cases]
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    got = [r[0] for r in df.select(strip_api_key("u")).collect()]
+    for ps, out in zip(cases, got):
+        kept = [(k, v) for k, v in ps if k.lower() != "api_key"]
+        want = "https://api.example/m" + ("?" + "&".join(f"{k}={v}" for k, v in kept) if kept else "")
+        assert out == want
