@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes worked on at once, which bounds the memory of a batch of long texts.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 _SPACE = np.zeros(256, bool)
@@ -50,7 +50,7 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array, max_bytes: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int, pa.Array]]:
     """Runs of texts of at most ``max_bytes``, or one longer text, with the
     position of each run's first text."""
     sizes, at = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
@@ -84,7 +84,7 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, lower: b
         closes = np.ones(len(part), bool)
         closes[:-1] = ~inside[1:] | fresh[1:-1]
         ends = np.flatnonzero(inside & closes) + 1
-        power, inverse = _powers(max(1, int(len(part)).bit_length()))
+        power, inverse = _powers(max(CHUNK_BYTES.bit_length(), len(part).bit_length()))
         with np.errstate(over="ignore"):
             sums = np.zeros(len(part) + 1, np.uint64)
             np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[:len(part)], out=sums[1:])

@@ -8,7 +8,7 @@ from itertools import accumulate
 import numpy as np
 
 #: Pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 1_000_000
 #: Characters of text whose pieces are handled at once.
 SLICE_CHARS = 1 << 20
 _SPACED = re.compile(r"^(?!\n\S)\s|\s\Z")

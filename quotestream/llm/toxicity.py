@@ -22,8 +22,8 @@ from quotestream.llm.text import slices, word_hashes
 WINDOW_WORDS = 32
 STRIDE_WORDS = 16
 #: Bounds of the training sample: documents of each label, and their characters.
-SAMPLE_DOCS = 2000
-SAMPLE_CHARS = 20_000
+SAMPLE_DOCS = 1500
+SAMPLE_CHARS = 10_000
 #: Features beside the word itself: its first 4 and 6 bytes and its last 4.
 AFFIXES = (4, 6, -4)
 #: A feature counts if one in so many sampled documents has it, and six at least.
@@ -91,6 +91,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     lexicons = [_lexicon(hashes[:, i], docs, max(6, len(labels) / RARE)) for i in range(hashes.shape[1])]
     model = ToxicityModel(lexicons, WindowNetwork([len(x.hashes) for x in lexicons], seed))
     features = model.features(hashes)
+    del hashes, docs  # the largest arrays by far, on the driver
     starts, ends, text = windows(firsts)
 
     def batches(chosen: np.ndarray) -> Iterator[tuple]:
