@@ -29,18 +29,44 @@ def consumer_schema(fields=None) -> T.StructType:
     return T.StructType([f for f in CONSUMER_SCHEMA.fields if f.name in fields])
 
 
-def parse_fields(text, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct.
+def parse_objects(text, schema: T.StructType) -> Column:
+    """Parse JSON text into an array that holds its object, to be read with
+    ``object_field``.
 
-    A field of the wrong JSON type (such as a quoted price) is null on its
-    own; text that is not JSON, or not an object, nulls every field.
+    Inside an array the parser must reach the end of the text, so trailing
+    text makes the whole array null; on its own an object would pass. Text
+    fields are kept as ``VARIANT`` values, which remember their JSON type.
     """
-    return F.from_json(_col(text), schema)
+    typed = T.StructType([T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType)
+                          for f in schema.fields])
+    text = _col(text)
+    return F.when(text.rlike(r"\}\s*\z"), F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(typed),
+                                                      {"allowNonNumericNumbers": "false"}))
+
+
+def object_field(objects, schema: T.StructType, name: str) -> Column:
+    """A field of the only object in ``objects``. A value of the wrong JSON
+    type (such as a quoted price or a numeric id) is null on its own; anything
+    but one object nulls every field."""
+    objects = _col(objects)
+    value = F.when(F.size(objects) == 1, F.get(objects, F.lit(0))[name])
+    if schema[name].dataType != T.StringType():
+        return value
+    return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
+
+
+def parse_field(text, schema: T.StructType) -> Column:
+    """The value of a one-field schema in JSON text."""
+    return object_field(parse_objects(text, schema), schema, schema.fieldNames()[0])
 
 
 def is_json(text) -> Column:
-    """True when the text is a complete, valid JSON document."""
-    return F.try_parse_json(_col(text)).isNotNull()
+    """True when the text is a complete, valid JSON document. Repeated field
+    names are valid."""
+    # a stray closing bracket would end one of the two wrappers early, but not the other
+    values = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), T.ArrayType(T.StringType()))
+    field = F.from_json(F.concat(F.lit('[{"a":'), _col(text), F.lit("}]")), "array<struct<a: string>>")
+    return F.coalesce((F.size(values) == 1) & field.isNotNull(), F.lit(False))
 
 
 def json_array(text) -> Column:
@@ -65,17 +91,27 @@ def variant_string(v, path: str) -> Column:
                   F.try_variant_get(_col(v), path, "string"))
 
 
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _number_text(v, path: str) -> Column:
+    """The text of a number or quoted number; a cast alone would also read
+    texts such as ``12d`` or ``NaN``, and ``true`` as 1."""
+    text = F.try_variant_get(_col(v), path, "string")
+    return F.when(text.rlike(NUMBER), F.trim(text))
+
+
 def variant_number(v, path: str) -> Column:
     """A numeric field as double; quoted numbers are read as numbers and
-    anything unreadable is null."""
-    return F.try_variant_get(_col(v), path, "double")
+    anything else is null."""
+    return _number_text(v, path).try_cast("double")
 
 
 def variant_int(v, path: str, sql_type: str = "bigint") -> Column:
     """An integer field, truncating fractions toward zero.
 
-    Goes through ``decimal(38,10)`` so that large integers stay exact and
+    Goes through ``decimal(38,18)`` so that large integers stay exact and
     quoted numbers are read as numbers; a value out of the target type's
     range is unreadable, hence null.
     """
-    return F.try_variant_get(_col(v), path, "decimal(38,10)").try_cast(sql_type)
+    return _number_text(v, path).try_cast("decimal(38,18)").try_cast(sql_type)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
-
+#: The start of the year 10000 in epoch milliseconds.
+MAX_MS = 253_402_300_800_000
 
 
 def _epoch_ntz() -> Column:
@@ -31,9 +32,15 @@ def epoch_ms(ts) -> Column:
     return F.unix_millis(_col(ts))
 
 
+def plausible_ms(ms) -> Column:
+    """A clock that a producer set, or null if it can't be in milliseconds (as
+    when nanoseconds got in), so that one record never stops a job."""
+    return F.when(_col(ms).between(-MAX_MS, MAX_MS - 1), _col(ms))
+
+
 def tick_time(ingest="ingest_ts_ms", broker="kafka_ts_ms", processing="processing_ts_ms") -> Column:
     """The tick clock: first non-null of ingest, broker and processing time."""
-    return F.coalesce(_col(ingest), _col(broker), _col(processing))
+    return F.coalesce(plausible_ms(ingest), _col(broker), _col(processing))
 
 
 def hour_index(ms) -> Column:
@@ -61,12 +68,6 @@ def day_date(d) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), _col(d).cast("int"))
 
 
-def ntz_hour_index(ts) -> Column:
-    """Hour index of a ``TIMESTAMP_NTZ`` hour start (inverse of ``hour_start``)."""
-    ts = _col(ts)
-    return (F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)).cast("bigint")
-
-
 def utc_parts(ms) -> dict[str, Column]:
     """UTC year, month, day and hour of epoch milliseconds, as integers."""
     ts = ms_to_ntz(ms)

@@ -33,8 +33,7 @@ DEFAULT_ROWS_PER_GROUP = 2_000_000
 def price_in_benchmark_units(bronze: DataFrame, benchmark: str = "orbitcoin",
                              bucket_ms: int = DEFAULT_BUCKET_MS,
                              rows_per_group: int = DEFAULT_ROWS_PER_GROUP) -> DataFrame:
-    ticks = (original_ticks(bronze)
-             .select("coin_id", "t_ms", "kafka_partition", "kafka_offset", "current_price")
+    ticks = (original_ticks(bronze, "coin_id", "current_price")
              .withColumn("bucket", floor_div("t_ms", bucket_ms))
              .withColumn("is_bench", F.col("coin_id") == F.lit(benchmark)))
 

@@ -22,16 +22,16 @@ def _order() -> Column:
     return F.struct(*[F.col(c) for c in TICK_ORDER])
 
 
-def distinct_ticks(bronze: DataFrame, period: str = "hour") -> DataFrame:
-    """Bronze ticks with ``t_ms`` and a period index ``p`` (hour or day), one
+def distinct_ticks(bronze: DataFrame, period: str, *columns: str) -> DataFrame:
+    """Coin and named columns of Bronze ticks, with ``t_ms`` and a period index ``p`` (hour or day), one
     row per (kafka_partition, kafka_offset): the copy processed first."""
-    t = original_ticks(bronze)
+    t = original_ticks(bronze, "coin_id", *columns)
     return t.withColumn("p", hour_index("t_ms") if period == "hour" else day_index("t_ms"))
 
 
 def hourly_ohlc(bronze: DataFrame) -> DataFrame:
     """Open, high, low, close and tick count per coin and UTC hour."""
-    ticks = distinct_ticks(bronze, "hour").where(~F.isnan("current_price"))
+    ticks = distinct_ticks(bronze, "hour", "current_price").where(~F.isnan("current_price"))
     return (ticks.groupBy("coin_id", "p").agg(
         F.min_by("current_price", _order()).alias("open"),
         F.max("current_price").alias("high"),
@@ -43,7 +43,7 @@ def hourly_ohlc(bronze: DataFrame) -> DataFrame:
 
 def daily_coin_summary(bronze: DataFrame) -> DataFrame:
     """Per coin and UTC day: OHLC, tick and hour counts, last cap and volume."""
-    ticks = distinct_ticks(bronze, "day").where(~F.isnan("current_price"))
+    ticks = distinct_ticks(bronze, "day", "current_price", "market_cap", "total_volume").where(~F.isnan("current_price"))
 
     def last_non_null(c: str) -> Column:
         present = F.col(c).isNotNull()
@@ -69,7 +69,7 @@ def approx_price_quantiles_daily(bronze: DataFrame, accuracy: int = 10000) -> Da
     ``percentile_approx`` keeps a bounded sketch per group and returns values
     of the data whose rank error is at most n / accuracy.
     """
-    ticks = distinct_ticks(bronze, "day").where(~F.isnan("current_price"))
+    ticks = distinct_ticks(bronze, "day", "current_price").where(~F.isnan("current_price"))
     q = F.percentile_approx("current_price", [0.05, 0.5, 0.95], accuracy)
     return (ticks.groupBy("coin_id", "p").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("coin_id", day_date("p").alias("day"), "n",
@@ -162,8 +162,7 @@ def listing_churn_hourly(bronze: DataFrame) -> DataFrame:
         F.sum("exited").cast("bigint").alias("exited"),
         F.max(F.col("present")).alias("any_present"))
     span = per_hour.where(F.col("any_present") == 1).agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
-    hours = span.select(F.explode(F.sequence(F.col("lo") + 1, F.col("hi"))).alias("h"))
-    hours = hours.where(F.col("h").isNotNull())
+    hours = span.where("hi > lo").select(F.explode(F.sequence(F.col("lo") + 1, F.col("hi"))).alias("h"))
     return (hours.join(per_hour, "h", "left")
             .select(hour_start("h").alias("ts"),
                     F.coalesce("n_coins", F.lit(0)).cast("bigint").alias("n_coins"),
@@ -280,7 +279,7 @@ def volume_profile_daily(bronze: DataFrame) -> DataFrame:
     24-hour volume and the spread between the extremes, over distinct ticks
     with a volume. Volumes are trailing totals, so they are compared, never
     summed."""
-    ticks = distinct_ticks(bronze, "day").where(F.col("total_volume").isNotNull())
+    ticks = distinct_ticks(bronze, "day", "total_volume").where(F.col("total_volume").isNotNull())
     return (ticks.groupBy("coin_id", "p").agg(
         F.count(F.lit(1)).alias("n_ticks"),
         F.min("total_volume").alias("min_volume"),

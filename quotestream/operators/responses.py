@@ -9,7 +9,7 @@ numbers, without a hand-written parser.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotestream.functions.json import (is_number_type, json_array, variant_number, variant_string,
+from quotestream.functions.json import (NUMBER, is_number_type, json_array, variant_number, variant_string,
                                         variant_type)
 from quotestream.functions.time import day_date, day_index
 
@@ -17,7 +17,6 @@ NUMERIC_PROFILE_FIELDS = [
     "current_price", "market_cap", "market_cap_rank", "total_volume", "high_24h", "low_24h",
     "price_change_percentage_24h", "circulating_supply", "total_supply", "max_supply",
 ]
-TEXT_PROFILE_FIELDS = ["id", "symbol", "name", "last_updated"]
 # Fields profiled, in the API's order.
 PROFILE_FIELDS = [
     "id", "symbol", "name", "current_price", "market_cap", "market_cap_rank", "total_volume",
@@ -27,13 +26,18 @@ PROFILE_FIELDS = [
 
 
 def with_usability(responses: DataFrame) -> DataFrame:
-    """Responses with ``elements`` (array<variant>, null unless the body is a
-    JSON array), ``usable`` (status 200 with an array body) and ``n_elements``."""
-    arr = json_array("body")
-    usable = F.coalesce((F.col("status") == 200) & arr.isNotNull(), F.lit(False))
-    with_elements = responses.withColumns({"elements": F.when(usable, arr), "usable": usable})
-    return with_elements.withColumn(
-        "n_elements", F.when(F.col("usable"), F.size("elements")).cast("int"))
+    """Responses with ``elements`` (array<variant>) in place of the body,
+    ``usable`` (status 200 with a JSON array as body), ``n_elements`` and
+    ``copy_id``, a hash that verbatim copies of a row share.
+
+    Each body is parsed once: the parse sits under a generator, so no filter
+    or column above it can copy it. An element may repeat a field name.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    row = F.struct(*[c for c in responses.columns if c != "body"], F.xxhash64(*responses.columns).alias("copy_id"),
+                   F.when(F.col("status") == 200, json_array("body")).alias("elements"))
+    return responses.select(F.inline(F.array(row))).withColumns(
+        {"usable": F.col("elements").isNotNull(), "n_elements": F.when(F.col("elements").isNotNull(), F.size("elements")).cast("int")})
 
 
 def latest_response_per_page(responses: DataFrame) -> DataFrame:
@@ -75,12 +79,12 @@ def unanswered_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
             .select("request_id", "poll_id", "page", "scheduled_ts"))
 
 
-def coin_elements(responses: DataFrame, distinct_rows: bool = False) -> DataFrame:
+def coin_elements(responses: DataFrame) -> DataFrame:
     """Object elements of usable bodies, one row per element with its 0-based
-    ``element_index`` and the response's poll, page and fetch time."""
-    src = responses.dropDuplicates() if distinct_rows else responses
-    r = with_usability(src).where("usable")
-    elems = r.select("poll_id", "page", "fetched_ts_ms", "url",
+    ``element_index`` and the response's poll, page, fetch time and copy_id."""
+    # failures go before the scan hands their bodies over
+    r = with_usability(responses.where("status = 200")).where("usable")
+    elems = r.select("poll_id", "page", "fetched_ts_ms", "url", "copy_id",
                      F.posexplode("elements").alias("element_index", "e"))
     # an element is an object when it reads as a map (no walk of its values)
     return (elems.where(F.try_variant_get("e", "$", "map<string,variant>").isNotNull())
@@ -112,7 +116,7 @@ def response_field_profile(responses: DataFrame) -> DataFrame:
             F.lit(name).alias("field_name"),
             t.isNull().alias("missing"),
             (t == "VOID").alias("is_null"),
-            (s.isNotNull() & s.rlike(r"^\s*$")).alias("blank"),
+            (s.isNotNull() & s.rlike(r"(?U)^\s*$")).alias("blank"),
             ((s.isNotNull() & _reads_as_number(s)) if numeric else F.lit(False)).alias("quoted"),
             ((is_number_type(t) & (F.col(f"n{i}") <= 0)) if numeric else F.lit(False)).alias("non_positive"),
         ))
@@ -128,17 +132,18 @@ def response_field_profile(responses: DataFrame) -> DataFrame:
 
 def _reads_as_number(s: Column) -> Column:
     """True when a JSON string's text reads as a number."""
-    return s.try_cast("double").isNotNull()
+    return s.rlike(NUMBER)
 
 
 def rank_sequence_check(responses: DataFrame) -> DataFrame:
     """Per usable page with elements: are its market-cap ranks a clean run?"""
-    r = with_usability(responses.dropDuplicates()).where(F.col("usable") & (F.col("n_elements") > 0))
+    r = with_usability(responses.where("status = 200")).where(F.col("usable") & (F.col("n_elements") > 0))
     ranks = F.filter(F.transform("elements", lambda e: F.when(
         F.schema_of_variant(F.try_variant_get(e, "$.market_cap_rank", "variant")).isin(
             "TINYINT", "SMALLINT", "INT", "BIGINT"),
         F.try_variant_get(e, "$.market_cap_rank", "bigint"))), lambda x: x.isNotNull())
-    out = r.select("poll_id", "page", "fetched_ts_ms", "n_elements", ranks.alias("ranks"))
+    out = r.select("poll_id", "page", "fetched_ts_ms", "n_elements", "copy_id", ranks.alias("ranks"))
+    out = out.dropDuplicates(["poll_id", "page", "fetched_ts_ms", "copy_id"])
     n_ranked = F.size("ranks")
     lo, hi = F.array_min("ranks"), F.array_max("ranks")
     contiguous = ((n_ranked == F.col("n_elements")) & (F.size(F.array_distinct("ranks")) == n_ranked)
@@ -150,16 +155,17 @@ def rank_sequence_check(responses: DataFrame) -> DataFrame:
 
 def price_band_violations(responses: DataFrame) -> DataFrame:
     """Elements whose current price lies outside their reported 24-hour band."""
-    e = coin_elements(responses, distinct_rows=True)
+    e = coin_elements(responses)
     p, lo, hi = (variant_number("e", "$.current_price"), variant_number("e", "$.low_24h"),
                  variant_number("e", "$.high_24h"))
-    v = e.select("poll_id", "page", "fetched_ts_ms", "element_index",
+    v = e.select("copy_id", "poll_id", "page", "fetched_ts_ms", "element_index",
                  variant_string("e", "$.id").alias("coin_id"),
                  p.alias("current_price"), lo.alias("low_24h"), hi.alias("high_24h"))
     known = F.col("current_price").isNotNull() & F.col("low_24h").isNotNull() & F.col("high_24h").isNotNull()
     side = (F.when(F.col("current_price") < F.col("low_24h"), F.lit("below"))
             .when(F.col("current_price") > F.col("high_24h"), F.lit("above")))
-    return v.where(known).withColumn("side", side).where(F.col("side").isNotNull())
+    found = v.where(known).withColumn("side", side).where(F.col("side").isNotNull())
+    return found.dropDuplicates(["poll_id", "page", "fetched_ts_ms", "element_index", "copy_id"]).drop("copy_id")
 
 
 SUPPLY_FIELDS = ["circulating_supply", "total_supply", "max_supply", "ath", "ath_change_percentage"]

@@ -10,7 +10,7 @@ coin-hour to the shuffle, however hot a coin is.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotestream.functions.time import hour_index, hour_start, tick_time
+from quotestream.functions.time import hour_index, hour_start, plausible_ms, tick_time
 from quotestream.schemas import SILVER_COLUMNS
 
 
@@ -22,7 +22,7 @@ def bronze_clock(bronze: DataFrame) -> DataFrame:
 
 def message_clock(ticks: DataFrame) -> DataFrame:
     """Parsed topic ticks with ``t_ms``: ingest time, else broker time."""
-    return ticks.withColumn("t_ms", F.coalesce("ingest_ts_ms", "kafka_ts_ms"))
+    return ticks.withColumn("t_ms", F.coalesce(plausible_ms("ingest_ts_ms"), "kafka_ts_ms"))
 
 
 def tick_order(ticks: DataFrame, t: str = "t_ms"):
@@ -35,15 +35,14 @@ def tick_order(ticks: DataFrame, t: str = "t_ms"):
     return F.struct(*cols)
 
 
-def original_ticks(bronze: DataFrame) -> DataFrame:
+def original_ticks(bronze: DataFrame, *columns: str) -> DataFrame:
     """One row per Kafka record (partition, offset): the copy processed first,
-    with its tick time ``t_ms``. Map-side partial aggregation drops local
-    copies before the shuffle."""
-    cols = [c for c in bronze.columns if c not in ("kafka_partition", "kafka_offset", "processing_ts_ms")]
-    first = F.min_by(F.struct(*cols, "processing_ts_ms"), F.col("processing_ts_ms"))
+    with its tick time ``t_ms`` and the named columns. Only these are read and
+    shuffled. Map-side partial aggregation drops local copies before the
+    shuffle."""
+    first = F.min_by(F.struct(tick_time().alias("t_ms"), *columns), F.col("processing_ts_ms"))
     return (bronze.groupBy("kafka_partition", "kafka_offset").agg(first.alias("x"))
-            .select("x.*", "kafka_partition", "kafka_offset")
-            .withColumn("t_ms", tick_time()))
+            .select("x.*", "kafka_partition", "kafka_offset"))
 
 
 def last_tick_per_hour(ticks: DataFrame, values: dict, t: str = "t_ms") -> DataFrame:

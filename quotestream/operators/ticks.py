@@ -8,7 +8,7 @@ and ``valid_ticks`` applies the loader's validity rule.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotestream.functions.json import consumer_schema, is_json, parse_fields, utf8
+from quotestream.functions.json import consumer_schema, is_json, object_field, parse_objects, utf8
 from quotestream.functions.time import epoch_ms, utc_parts
 from quotestream.schemas import PARSED_TICK_COLUMNS
 
@@ -38,16 +38,16 @@ def parse_ticks(messages: DataFrame, fields=None, keep_text: bool = False) -> Da
     fields cannot be pushed below it and copy the parse.
     """
     wanted = list(FIELD_NAMES) if fields is None else list(fields)
-    text = utf8("value")
+    text, schema = utf8("value"), consumer_schema(wanted)
     rec = F.struct(
-        parse_fields(text, consumer_schema(wanted)).alias("j"),
+        parse_objects(text, schema).alias("j"),
         *([text.alias("payload")] if keep_text else []),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         epoch_ms("timestamp").alias("kafka_ts_ms"),
     )
     parsed = messages.select(F.inline(F.array(rec)))
-    cols = [F.col(f"j.{w}").alias(FIELD_NAMES[w]) for w in FIELD_NAMES if w in wanted]
+    cols = [object_field("j", schema, w).alias(FIELD_NAMES[w]) for w in FIELD_NAMES if w in wanted]
     extra = ["payload"] if keep_text else []
     return parsed.select(*cols, *extra, "kafka_partition", "kafka_offset", "kafka_ts_ms")
 

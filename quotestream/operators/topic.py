@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotestream.functions.json import consumer_schema, parse_fields, utf8
+from quotestream.functions.json import consumer_schema, parse_field, utf8
 from quotestream.functions.time import day_date, day_index, epoch_ms, hour_index, hour_start
 from quotestream.functions.urls import has_api_key
 
@@ -32,9 +32,9 @@ def dedupe_records(messages: DataFrame) -> DataFrame:
 def with_lag(messages: DataFrame) -> DataFrame:
     """Records with broker time ``kafka_ts_ms`` and ``lag_ms`` behind the
     value's integer ingestTimestamp (null when absent or unreadable)."""
-    j = parse_fields(utf8("value"), consumer_schema(["ingestTimestamp"]))
+    ingested = parse_field(utf8("value"), consumer_schema(["ingestTimestamp"]))
     ts = epoch_ms("timestamp")
-    return messages.select(ts.alias("kafka_ts_ms"), (ts - j["ingestTimestamp"]).alias("lag_ms"))
+    return messages.select(ts.alias("kafka_ts_ms"), (ts - ingested).alias("lag_ms"))
 
 
 def late_record_report(messages: DataFrame, limit_ms: int = 3_600_000) -> DataFrame:
@@ -98,7 +98,7 @@ def approx_distinct_coins_hourly(messages: DataFrame, rsd: float = 0.01) -> Data
 
 def credential_leaks(responses: DataFrame, messages: DataFrame) -> DataFrame:
     """Per source and UTC day: rows, and rows whose URL carries an API key."""
-    url = parse_fields(utf8("value"), SOURCE_URL_SCHEMA)["sourceUrl"]
+    url = parse_field(utf8("value"), SOURCE_URL_SCHEMA)
     r = responses.select(F.lit("market_responses").alias("source"),
                          day_index("fetched_ts_ms").alias("d"), F.col("url").alias("u"))
     m = messages.select(F.lit("market_messages").alias("source"),

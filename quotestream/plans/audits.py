@@ -34,10 +34,13 @@ def parse_valid_ticks_batch_job(spark: SparkSession, tables_dir: str, settings:
     return parse_valid_ticks(_messages(spark, tables_dir))
 
 
-def split_rejected_ticks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every topic record with its reject reason (null when valid), the routing key of the
-    quarantine.
+def split_rejected_ticks_job(spark: SparkSession, tables_dir: str, mode: str = "flag",
+                             bronze_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Every topic record with its reject reason (null when valid). In mode ``reject``, valid ticks
+    are also appended to ``bronze_path`` and the others to ``quarantine_path``.
     """
+    if mode == "reject":
+        quality.write_routed(_messages(spark, tables_dir), bronze_path, quarantine_path)
     return quality.flag_rejects(_messages(spark, tables_dir))
 
 

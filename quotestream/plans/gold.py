@@ -83,8 +83,8 @@ def export_gold_tables_job(spark: SparkSession, tables_dir: str, n_files: int =
     reports = []
     for name, df in tables.items():
         path = f"{root}/{name}"
-        out = df.repartition(int(n_files)) if n_files > 1 else df.coalesce(1)
-        out.write.mode("overwrite").parquet(path)
+        # a shuffle, so that only the write runs in few tasks, not the windows before it
+        df.repartition(int(n_files)).write.mode("overwrite").parquet(path)
         back = spark.read.parquet(path)
         reports.append(back.agg(
             F.lit(name).alias("table_name"),

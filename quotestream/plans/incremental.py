@@ -65,7 +65,7 @@ def reduce_last(rows: DataFrame) -> DataFrame:
 
 def write_day_partitions(df: DataFrame, path: str) -> None:
     """Overwrite the day partitions present in ``df``; other days stay."""
-    (with_day(df).repartition(DAY).sortWithinPartitions(DAY, "coin_id", "h")
+    (with_day(df).hint("rebalance", DAY).sortWithinPartitions(DAY, "coin_id", "h")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(path))
 
@@ -89,7 +89,7 @@ def upsert_silver(spark: SparkSession, path: str, fresh: DataFrame, exists: bool
                   report_changes: bool = True) -> DataFrame | None:
     """Merge candidate rows into the mergeable Silver table at ``path``.
 
-    Only coins with new rows are rewritten. With ``report_changes``, returns
+    Only days with new rows are rewritten. With ``report_changes``, returns
     the coin-hours whose values changed or were added (coin_id, h),
     checkpointed before the table is rewritten.
     """
@@ -118,7 +118,7 @@ def upsert_silver(spark: SparkSession, path: str, fresh: DataFrame, exists: bool
 
 def build_mergeable_silver(bronze: DataFrame, path: str) -> None:
     """Write the full mergeable Silver table from Bronze."""
-    with_day(reduce_last(bronze_candidates(bronze))).repartition(DAY).write.mode("overwrite").partitionBy(
+    with_day(reduce_last(bronze_candidates(bronze))).hint("rebalance", DAY).write.mode("overwrite").partitionBy(
         DAY).parquet(path)
 
 
@@ -131,7 +131,7 @@ FEATURE_TABLE_COLUMNS = FEATURE_COLUMNS + ["h"]
 
 def build_features_table(spark: SparkSession, silver_path: str, path: str) -> None:
     silver = read_mergeable(spark, silver_path)
-    with_day(features_hourly(silver).select(*FEATURE_TABLE_COLUMNS)).repartition(DAY).write.mode(
+    with_day(features_hourly(silver).select(*FEATURE_TABLE_COLUMNS)).hint("rebalance", DAY).write.mode(
         "overwrite").partitionBy(DAY).parquet(path)
 
 

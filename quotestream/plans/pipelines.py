@@ -121,11 +121,7 @@ def bronze_incremental_load_job(spark: SparkSession, tables_dir: str, target_pat
     """
     target = target_path or new_work_dir(spark, "bronze_incremental")
     stored = read_table(spark, tables_dir, "bronze_ticks").select("kafka_partition", "kafka_offset")
-    try:
-        appended = read_bronze(spark, target).select("kafka_partition", "kafka_offset")
-        loaded = stored.unionByName(appended)
-    except Exception:
-        loaded = stored
+    loaded = stored.unionByName(read_bronze(spark, target).select("kafka_partition", "kafka_offset"))
     fresh = bronze_ops.incremental_ticks(read_table(spark, tables_dir, "market_messages"), loaded)
     stamped = bronze_ops.stamp_bronze(fresh).checkpoint()
     write_bronze(stamped, target, mode="append")
@@ -145,7 +141,7 @@ def compact_bronze_files_job(spark: SparkSession, tables_dir: str, max_records_p
     location, and return the compacted table read back."""
     work = new_work_dir(spark, "bronze_compaction")
     bronze = read_table(spark, tables_dir, "bronze_ticks")
-    (bronze.repartition(8).write.mode("overwrite").partitionBy("year", "month", "day", "hour", "coin_id")
+    (bronze.write.mode("overwrite").partitionBy("year", "month", "day", "hour", "coin_id")
      .parquet(f"{work}/small"))
     bronze_ops.compact_table(spark, f"{work}/small", f"{work}/compacted", max_records_per_file)
     return read_bronze(spark, f"{work}/compacted").select(*BRONZE_COLUMNS)
@@ -169,7 +165,7 @@ def features_incremental_update_job(spark: SparkSession, tables_dir: str) -> Dat
     inc.build_features_table(spark, silver, features)
     changed = inc.upsert_silver(spark, silver, inc.message_candidates(read_table(spark, tables_dir, "market_messages")))
     inc.refresh_features(spark, silver, features, changed)
-    return inc.read_features(spark, features)
+    return inc.read_features(spark, features).drop("market_cap", "volume")
 
 
 def fetch_market_pages_job(spark: SparkSession, tables_dir: str, max_concurrent: int = 8) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotestream.schemas import (BRONZE_COLUMNS, BRONZE_PARTITIONS, BRONZE_SCHEMA, SILVER_COLUMNS,
                                  SILVER_SCHEMA)
@@ -58,15 +57,3 @@ def write_silver(silver: DataFrame, path: str,
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
-
-
-def write_table(df: DataFrame, path: str, n_files: int = 1, mode: str = "overwrite") -> None:
-    """Overwrite a plain Parquet table written as at most ``n_files`` files."""
-    out = df.repartition(int(n_files)) if n_files > 1 else df.coalesce(1)
-    out.write.mode(mode).parquet(path)
-
-
-def count_data_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data file of a Parquet table, with its row count."""
-    return (spark.read.parquet(path).select(F.col("_metadata.file_path").alias("file"))
-            .groupBy("file").count())

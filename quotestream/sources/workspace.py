@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and not spark.conf.get("spark.master", "").startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="quotestream-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)

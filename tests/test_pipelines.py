@@ -232,3 +232,25 @@ def test_latest_prices_storage_is_bounded_and_readers_skip_incomplete_slots(spar
     other.write.mode("append").partitionBy("slot").parquet(str(tmp_path / "torn"))
     got = read_latest_prices(spark, str(tmp_path / "torn")).collect()
     assert len(got) == other.count()
+
+
+def test_latest_prices_survive_a_replay_after_an_empty_batch(spark, tmp_path):
+    from quotestream.schemas import LATEST_TICK_SCHEMA
+    fields = ["coin_id", "t_ms", "current_price", "market_cap", "market_cap_rank", "kafka_partition", "kafka_offset"]
+    schema = LATEST_TICK_SCHEMA.__class__([LATEST_TICK_SCHEMA[f] for f in fields])
+    batch = lambda *coins: spark.createDataFrame([(c, 1, 2.0, None, None, 0, i) for i, c in enumerate(coins)], schema)
+    write = write_latest_batch(spark, str(tmp_path / "latest"))
+    write(batch("a", "b"), 0)
+    write(batch(), 1)
+    for _ in range(2):  # the last batch is replayed
+        write(batch("c"), 2)
+    assert sorted(r.coin_id for r in read_latest_prices(spark, str(tmp_path / "latest")).collect()) == ["a", "b", "c"]
+
+
+def test_churn_of_a_single_hour_is_empty(spark, data_root):
+    from quotestream.operators.market import listing_churn_hourly
+    bronze = spark.read.parquet(f"{data_root}/sf0.001/bronze_ticks.parquet")
+    one = bronze.withColumn("ingest_ts_ms", F.lit(1748865600123))
+    assert listing_churn_hourly(one).count() == 0
+    # a clock in nanoseconds must not stop the job
+    assert listing_churn_hourly(bronze.withColumn("ingest_ts_ms", F.col("ingest_ts_ms") * 1000000)).count() >= 0

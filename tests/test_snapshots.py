@@ -41,7 +41,7 @@ def test_three_failures_give_one_error_row():
 
 
 def always_ok(url, headers, timeout):
-    return 200, json.dumps([{"id": "bitcoin", "symbol": "btc", "name": "Bitcoin", "current_price": 1.0}])
+    return 200, json.dumps([{"id": "quartzite", "symbol": "qtz", "name": "Quartzite", "current_price": 1.0}])
 
 
 def test_fetch_pages_gives_one_row_per_request(spark):
@@ -59,10 +59,10 @@ def responses(spark, rows):
     return spark.createDataFrame(rows, RESPONSE_SCHEMA)
 
 
-ELEMENT = {"id": "ethereum", "symbol": "eth", "name": "Ethereum", "current_price": 3000.75,
-           "market_cap": 360000000000, "market_cap_rank": 2, "total_volume": "12.7",
-           "fully_diluted_valuation": 9007199254740993, "roi": {"x": 1}, "image": "https://img.example/e.png",
-           "sparkline_in_7d": {"price": [1, 2, 3]}}
+# a made-up coin, with a quoted number, an integer that no double holds, and fields the API may add
+ELEMENT = {"id": "quartzite", "symbol": "qtz", "name": "Quartzite", "current_price": 0.375,
+           "market_cap": 12.99999999999, "market_cap_rank": 412, "total_volume": "12.7",
+           "fully_diluted_valuation": 9007199254740993, "ath": "12d", "atl": True, "extra": {"x": 1}}
 
 
 def test_snapshot_messages_types_keys_and_nulls(spark):
@@ -77,14 +77,15 @@ def test_snapshot_messages_types_keys_and_nulls(spark):
     ])
     out = snapshot_messages(rows, "markets.snapshots").collect()
     assert len(out) == 4  # the object elements of the one usable body
-    assert sorted(r.key or "" for r in out) == ["", "", "", "ethereum"]  # no id, null id, numeric id
+    assert sorted(r.key or "" for r in out) == ["", "", "", "quartzite"]  # no id, null id, numeric id
     assert all(r.topic == "markets.snapshots" and (r.poll_id, r.page) == (1, 1) for r in out)
-    eth = next(json.loads(r.value) for r in out if r.key == "ethereum")
-    assert eth["market_cap"] == 360000000000 and eth["total_volume"] == 12
-    assert eth["fully_diluted_valuation"] == 9007199254740993
-    assert eth["high_24h"] is None and "high_24h" in eth and "roi" not in eth
-    assert eth["ingestTimestamp"] == 1749000000000
-    assert eth["sourceUrl"] == "https://api.example/markets?vs_currency=usd&page=1"
+    tick = next(json.loads(r.value) for r in out if r.key == "quartzite")
+    assert tick["market_cap"] == 12 and tick["total_volume"] == 12
+    assert tick["fully_diluted_valuation"] == 9007199254740993
+    assert tick["high_24h"] is None and "high_24h" in tick and "extra" not in tick
+    assert tick["ath"] is None and tick["atl"] is None  # neither reads as a number
+    assert tick["ingestTimestamp"] == 1749000000000
+    assert tick["sourceUrl"] == "https://api.example/markets?vs_currency=usd&page=1"
 
 
 def test_snapshot_message_round_trip(spark):
@@ -95,13 +96,13 @@ def test_snapshot_message_round_trip(spark):
         F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"))
     tick = parse_valid_ticks(spark.createDataFrame(msg.rdd, MESSAGE_SCHEMA)).collect()[0]
-    assert (tick.coin_id, tick.symbol, tick.name, tick.current_price) == ("ethereum", "eth", "Ethereum", 3000.75)
-    assert tick.market_cap == 360000000000.0 and tick.ingest_ts_ms == 1749000000000
+    assert (tick.coin_id, tick.symbol, tick.name, tick.current_price) == ("quartzite", "qtz", "Quartzite", 0.375)
+    assert tick.market_cap == 12.0 and tick.ingest_ts_ms == 1749000000000
 
 
 def test_record_key_of_malformed_json_is_null(spark):
-    df = spark.createDataFrame([("{ invalid json structure",), ('{"x":1}',), ('{"id":"cardano"}',)], "v string")
-    assert [r[0] for r in df.select(record_key(F.col("v"))).collect()] == [None, None, "cardano"]
+    df = spark.createDataFrame([('{"id": "cut-off',), ('{"x":1}',), ('{"id":"opaline"}',)], "v string")
+    assert [r[0] for r in df.select(record_key(F.col("v"))).collect()] == [None, None, "opaline"]
 
 
 def test_api_key_detection_and_removal(spark):
