@@ -208,7 +208,7 @@ MERGE_PRICES_HOURLY_SQL = f"SELECT coin_id, ts, price, market_cap, volume FROM (
 
 STREAM_PRICES_HOURLY_SQL = f"SELECT coin_id, ts, price, market_cap, volume FROM ({_silver_sql(_MESSAGE_TICKS)})"
 
-FEATURES_INCREMENTAL_UPDATE_SQL = features_sql(_MERGED_SILVER)
+FEATURES_INCREMENTAL_UPDATE_SQL = f"SELECT * EXCLUDE (market_cap, volume) FROM ({features_sql(_MERGED_SILVER)})"
 
 STREAM_LATEST_PRICES_SQL = f"""SELECT coin_id, x.t_ms, x.current_price, x.market_cap, x.market_cap_rank,
        x.kafka_partition, x.kafka_offset FROM (
