@@ -102,7 +102,8 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> ToxicityModel:
                 inside = words < ends[at]
                 yield features[np.where(inside, words, starts[at])], inside, labels[text[at]].astype(np.float32)
 
-    learned = text % CALIBRATE > 0
+    apart = random.random(len(labels)) < 1 / CALIBRATE
+    learned = ~apart[text]
     toxic, clean = np.flatnonzero(learned & (labels[text] == 1)), np.flatnonzero(learned & (labels[text] == 0))
     if len(toxic) and len(clean):
         model.network.fit(batches(np.concatenate([toxic, clean])))
@@ -112,8 +113,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> ToxicityModel:
         usual = np.quantile(log_odds[clean], 0.995)
         sure = toxic[(log_odds[toxic] > usual) | (log_odds[toxic] == worst[text[toxic]])]
         model.network.fit(batches(np.concatenate([sure, clean])), rate=0.005)
-        apart = np.flatnonzero(np.arange(len(labels)) % CALIBRATE == 0)
-        model.slope, model.shift = _calibrated(model.worst(texts.take(pa.array(apart))), labels[apart])
+        model.slope, model.shift = _calibrated(model.worst(texts.filter(pa.array(apart))), labels[apart])
     return model
 
 
