@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: Vectors that the partition is learned from.
 SAMPLE_ROWS = 8192
 #: A part has about so many rows, as far as the sample can tell that many parts apart.
-PART_ROWS = 800
+PART_ROWS = 4096
 MAX_PARTS = 256
 GRAPH_NEIGHBOURS = 12
 HIDDEN = 64
