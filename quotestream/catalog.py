@@ -72,6 +72,12 @@ JOBS = {
     "unanswered_requests": audits.unanswered_requests_job,
     "volume_profile_daily": reports.volume_profile_daily_job,
     "unlisted_coin_report": reports.unlisted_coin_report_job,
+    "bronze_partition_inventory": pipelines.bronze_partition_inventory_job,
+    "purge_stored_credentials": pipelines.purge_stored_credentials_job,
+    "backfill_prices_from_responses": pipelines.backfill_prices_from_responses_job,
+    "market_index_hourly": reports.market_index_hourly_job,
+    "reported_change_audit": reports.reported_change_audit_job,
+    "source_topic_reconciliation_hourly": audits.source_topic_reconciliation_hourly_job,
 }
 
 STATEMENTS = {
@@ -129,4 +135,7 @@ STATEMENTS = {
     "unanswered_requests": audits.UNANSWERED_REQUESTS_SQL,
     "volume_profile_daily": reports.VOLUME_PROFILE_DAILY_SQL,
     "unlisted_coin_report": reports.UNLISTED_COIN_REPORT_SQL,
+    "market_index_hourly": reports.MARKET_INDEX_HOURLY_SQL,
+    "reported_change_audit": reports.REPORTED_CHANGE_AUDIT_SQL,
+    "source_topic_reconciliation_hourly": audits.SOURCE_TOPIC_RECONCILIATION_HOURLY_SQL,
 }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotestream.functions.time import day_date, day_index, hour_index, hour_start
 from quotestream.operators.features import by_coin, mover_order, window_movers, with_returns, with_volatility
-from quotestream.operators.silver import bronze_clock, original_ticks, tick_order
+from quotestream.operators.silver import bronze_clock, last_tick_per_hour, original_ticks, tick_order
 
 TICK_ORDER = ["t_ms", "kafka_partition", "kafka_offset"]
 
@@ -287,3 +287,45 @@ def volume_profile_daily(bronze: DataFrame) -> DataFrame:
         F.max_by("total_volume", _order()).alias("last_volume"),
     ).select("coin_id", day_date("p").alias("day"), "n_ticks", "min_volume", "max_volume", "last_volume",
              (F.col("max_volume") - F.col("min_volume")).alias("spread")))
+
+
+def _counts(c: str) -> Column:
+    """Positive and finite; NaN is above infinity."""
+    return (F.col(c) > 0) & (F.col(c) < float("inf"))
+
+
+def market_index_hourly(bronze: DataFrame) -> DataFrame:
+    """Market index weighted by market cap and chained from hour to hour, so
+    that only coins quoted in both hours move it.
+
+    Each coin-hour knows its coin's previous one; sums by pair of hours then
+    hold all that the index needs, without joining prices with themselves."""
+    ticks = original_ticks(bronze, "coin_id", "current_price", "market_cap")
+    silver = last_tick_per_hour(ticks, {"price": "current_price", "cap": "market_cap"}).where(_counts("price") & _counts("cap"))
+    before = silver.select("h", *[F.lag(c).over(by_coin()).alias(f"last_{c}") for c in ("h", "cap", "price")], "price")
+    growth = F.col("last_cap") * (F.col("price") / F.col("last_price") - 1)
+    pairs = before.groupBy("h", "last_h").agg(
+        F.count("last_h").alias("n"), F.sum("last_cap").alias("cap"), F.sum(growth).alias("growth"))
+    hours = pairs.groupBy("h").agg(F.collect_list(F.struct("last_h", "n", "cap", "growth")).alias("pairs"))
+    # one row per hour is left, so a single ordered window is small
+    in_order = Window.orderBy("h")
+    members = F.get(F.filter("pairs", lambda x: x["last_h"] == F.col("p")), F.lit(0))
+    returns = hours.withColumn("p", F.lag("h").over(in_order)).select(
+        "h", F.coalesce(members["n"], F.lit(0)).alias("n_members"),
+        F.coalesce(members["growth"] / members["cap"], F.lit(0.0)).alias("index_return"))
+    return returns.select(hour_start("h").alias("ts"), "n_members", "index_return",
+                          (100 * F.exp(F.sum(F.log1p("index_return")).over(in_order))).alias("index_level"))
+
+
+def reported_change_audit(bronze: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Per coin, how far the API's reported 24-hour change lies from the change
+    in its hourly prices, in percentage points; ``n_off`` counts hours beyond
+    ``limit``."""
+    ticks = original_ticks(bronze, "coin_id", "current_price", "price_change_percentage_24h")
+    silver = last_tick_per_hour(ticks, {"price": "current_price", "reported": "price_change_percentage_24h"})
+    compared = (silver.withColumn("base", F.first("price").over(by_coin().rangeBetween(-24, -24)))
+                .where(_counts("price") & _counts("base") & F.col("reported").isNotNull() & ~F.isnan("reported")))
+    diff = F.abs(100 * (F.col("price") / F.col("base") - 1) - F.col("reported"))
+    return compared.select("coin_id", diff.alias("diff")).groupBy("coin_id").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.avg("diff").alias("mean_diff"), F.max("diff").alias("max_diff"),
+        F.count_if(F.col("diff") > limit).alias("n_off"))

@@ -4,7 +4,7 @@ over the tables registered as views."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotestream.operators import quality, responses, topic
+from quotestream.operators import quality, reconciliation, responses, topic
 from quotestream.operators.ticks import parse_valid_ticks
 from quotestream.duckdb_sql import CONSUMER_FIELDS, VALID_TICK_SQL, parsed_messages_sql
 from quotestream.sources.kafka import DEFAULT_TOPIC, ConsumerSettings, select_offset_range
@@ -104,6 +104,12 @@ def credential_leak_report_job(spark: SparkSession, tables_dir: str) -> DataFram
     return topic.credential_leaks(_responses(spark, tables_dir), _messages(spark, tables_dir))
 
 
+def source_topic_reconciliation_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, coins that the API returned against those that reached the topic."""
+    return reconciliation.source_topic_reconciliation(read_table(spark, tables_dir, "market_responses"),
+                                                      read_table(spark, tables_dir, "market_messages"))
+
+
 def latest_response_per_page_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One landed response per poll and page: the latest usable one, else the latest."""
     return responses.latest_response_per_page(_responses(spark, tables_dir))
@@ -329,3 +335,16 @@ QUALITY_ALERTS_60S_SQL = f"""WITH c AS (
 w AS (SELECT to_timestamp(m * 60) AS window_start, count(*) AS total_rows, CAST(sum(bad) AS BIGINT) AS rejected FROM c GROUP BY m)
 SELECT window_start, total_rows, rejected, rejected / total_rows AS reject_share FROM w
 WHERE rejected / total_rows > 0.05"""
+
+SOURCE_TOPIC_RECONCILIATION_HOURLY_SQL = f"""WITH b AS (
+  SELECT fetched_ts_ms // 3600000 AS h, try_cast(body AS JSON) AS j FROM market_responses WHERE status = 200),
+e AS (SELECT h, unnest(json_extract(j, '$[*]')) AS e FROM b WHERE json_type(j) = 'ARRAY'),
+f AS (SELECT DISTINCT h, json_extract_string(e, '$.id') AS id FROM e WHERE json_type(e, '$.id') = 'VARCHAR'),
+p AS (SELECT DISTINCT coalesce(ingest_ts_ms, kafka_ts_ms) // 3600000 AS h, coin_id AS id
+      FROM ({parsed_messages_sql(["id", "ingestTimestamp"])})),
+c AS (SELECT h, f.id AS f, p.id AS p FROM (SELECT * FROM f WHERE id <> '') f
+      FULL JOIN (SELECT * FROM p WHERE id <> '') p USING (h, id))
+SELECT TIMESTAMP '1970-01-01' + to_hours(h) AS ts, count(f) AS fetched, count(p) AS published,
+       count(*) FILTER (WHERE p IS NULL) AS lost, count(*) FILTER (WHERE f IS NULL) AS unsourced,
+       coalesce(h BETWEEN (SELECT min(h) FROM c WHERE p IS NOT NULL) AND (SELECT max(h) FROM c WHERE p IS NOT NULL),
+                false) AS in_topic_span FROM c GROUP BY h"""

@@ -9,7 +9,8 @@ session's shared checkpoint directory.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotestream.operators import bronze as bronze_ops
+from quotestream.functions.urls import purge_api_keys, purge_api_keys_bytes
+from quotestream.operators import bronze as bronze_ops, reconciliation
 from quotestream.duckdb_sql import (BRONZE_CLOCK_SQL, ORIGINAL_TICKS_SQL, VALID_TICK_SQL, features_sql,
                                     parsed_messages_sql)
 from quotestream.plans import incremental as inc
@@ -147,6 +148,36 @@ def compact_bronze_files_job(spark: SparkSession, tables_dir: str, max_records_p
     return read_bronze(spark, f"{work}/compacted").select(*BRONZE_COLUMNS)
 
 
+def bronze_partition_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load Bronze into its partitioned layout and list each directory's rows, files and bytes."""
+    path = new_work_dir(spark, "bronze_inventory")
+    write_bronze(read_table(spark, tables_dir, "bronze_ticks"), path, mode="overwrite")
+    return bronze_ops.partition_inventory(spark, path)
+
+
+def purge_stored_credentials_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write topic records and API responses anew without the API keys in their URLs; returns the records."""
+    work = new_work_dir(spark, "purged")
+    messages = read_table(spark, tables_dir, "market_messages")
+    messages.withColumn("value", purge_api_keys_bytes("value")).write.parquet(f"{work}/market_messages")
+    (read_table(spark, tables_dir, "market_responses")
+     .withColumns({c: purge_api_keys(c) for c in ("url", "body", "error")}).write.parquet(f"{work}/market_responses"))
+    return spark.read.schema(messages.schema).parquet(f"{work}/market_messages")
+
+
+def backfill_prices_from_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly Silver from the topic, completed with prices of stored responses.
+
+    Each source has its own directory, so filling never touches topic rows and
+    a second run replaces its own."""
+    path = new_work_dir(spark, "silver_backfill")
+    reconciliation.topic_prices(read_table(spark, tables_dir, "bronze_ticks")).write.parquet(f"{path}/source=topic")
+    topic = spark.read.parquet(f"{path}/source=topic")
+    (reconciliation.fill_from_responses(topic, read_table(spark, tables_dir, "market_responses"))
+     .write.mode("overwrite").parquet(f"{path}/source=response"))
+    return spark.read.parquet(path).select(*reconciliation.BACKFILLED_COLUMNS)
+
+
 def merge_prices_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver over stored Bronze, then upserted with the topic's ticks."""
     work = new_work_dir(spark, "silver_merge")

@@ -28,6 +28,16 @@ def silver_gap_fill_hourly_job(spark: SparkSession, tables_dir: str) -> DataFram
     return market.silver_gap_fill_hourly(_silver(spark, tables_dir))
 
 
+def market_index_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly market index weighted by market cap and chain-linked, starting at 100."""
+    return market.market_index_hourly(_bronze(spark, tables_dir))
+
+
+def reported_change_audit_job(spark: SparkSession, tables_dir: str, limit: float = 5.0) -> DataFrame:
+    """Per coin, the API's reported 24-hour price change against the change in our hourly prices."""
+    return market.reported_change_audit(_bronze(spark, tables_dir), limit)
+
+
 def volume_profile_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per coin and UTC day: smallest, largest and last trailing 24-hour volume and their spread."""
     return market.volume_profile_daily(_bronze(spark, tables_dir))
@@ -353,3 +363,27 @@ VOLUME_PROFILE_DAILY_SQL = f"""SELECT coin_id, {_day('t_ms // 86400000')} AS day
        arg_max(total_volume, {_ORD}) AS last_volume, max(total_volume) - min(total_volume) AS spread
 FROM ({ORIGINAL_TICKS_SQL}) WHERE total_volume IS NOT NULL
 GROUP BY coin_id, t_ms // 86400000"""
+
+
+def _original_silver_sql(values: str) -> str:
+    """Per coin and hour, values of the last tick, each Kafka record counted once."""
+    return f"""SELECT coin_id, t_ms // 3600000 AS h, {values}
+  FROM (SELECT *, (t_ms, kafka_partition, kafka_offset) AS ord FROM ({ORIGINAL_TICKS_SQL})) GROUP BY ALL"""
+
+
+MARKET_INDEX_HOURLY_SQL = f"""WITH s AS (
+  SELECT * FROM ({_original_silver_sql("arg_max_null(current_price, ord) AS price, arg_max_null(market_cap, ord) AS cap")})
+  WHERE price > 0 AND price < 'inf'::DOUBLE AND cap > 0 AND cap < 'inf'::DOUBLE),
+hours AS (SELECT h, lag(h) OVER (ORDER BY h) AS p FROM (SELECT DISTINCT h FROM s)),
+r AS (SELECT h, count(b.cap) AS n_members, coalesce(sum(b.cap * (a.price / b.price - 1)) / sum(b.cap), 0) AS index_return
+      FROM hours JOIN s a USING (h) LEFT JOIN s b ON b.coin_id = a.coin_id AND b.h = p GROUP BY h)
+SELECT TIMESTAMP '1970-01-01' + to_hours(h) AS ts, n_members, index_return,
+       100 * product(1 + index_return) OVER (ORDER BY h) AS index_level FROM r"""
+
+REPORTED_CHANGE_AUDIT_SQL = f"""WITH s AS (
+  {_original_silver_sql("arg_max_null(current_price, ord) AS price, arg_max_null(price_change_percentage_24h, ord) AS reported")}),
+d AS (SELECT a.coin_id, abs(100 * (a.price / b.price - 1) - a.reported) AS diff
+      FROM s a JOIN s b ON b.coin_id = a.coin_id AND b.h = a.h - 24
+      WHERE a.price > 0 AND a.price < 'inf'::DOUBLE AND b.price > 0 AND b.price < 'inf'::DOUBLE AND NOT isnan(a.reported))
+SELECT coin_id, count(*) AS n_hours, avg(diff) AS mean_diff, max(diff) AS max_diff,
+       count(*) FILTER (WHERE diff > 5) AS n_off FROM d GROUP BY coin_id"""
