@@ -6,6 +6,7 @@
     python -m quotestream publish LANDING_DIR CHECKPOINT --servers HOST:PORT [--topic T]
     python -m quotestream ingest BRONZE_PATH CHECKPOINT --servers HOST:PORT --group G [--topic T]
                                  [--starting-offsets earliest|latest] [--trigger "15 seconds"]
+                                 [--quarantine PATH]
 
 ``publish`` and ``ingest`` run until stopped, resuming from their checkpoint
 on restart; ``--available-now`` processes what is available and stops.
@@ -55,6 +56,7 @@ def parser() -> argparse.ArgumentParser:
     ing.add_argument("--max-offsets-per-trigger", type=int)
     ing.add_argument("--trigger", default="10 seconds")
     ing.add_argument("--available-now", action="store_true")
+    ing.add_argument("--quarantine", help="keep rejected records, with the reason, in this folder")
     return p
 
 
@@ -87,7 +89,7 @@ def main(argv=None) -> int:
     elif args.cmd == "ingest":
         records = read_topic_stream(spark, settings)
         start_bronze_ingest(records, args.bronze_path, args.checkpoint, available_now=args.available_now,
-                            processing_time=args.trigger).awaitTermination()
+                            processing_time=args.trigger, quarantine_path=args.quarantine).awaitTermination()
     return 0
 
 

@@ -72,6 +72,7 @@ JOBS = {
     "unanswered_requests": audits.unanswered_requests_job,
     "volume_profile_daily": reports.volume_profile_daily_job,
     "unlisted_coin_report": reports.unlisted_coin_report_job,
+    "stream_bronze_with_quarantine": pipelines.stream_bronze_with_quarantine_job,
     "bronze_partition_inventory": pipelines.bronze_partition_inventory_job,
     "purge_stored_credentials": pipelines.purge_stored_credentials_job,
     "backfill_prices_from_responses": pipelines.backfill_prices_from_responses_job,
@@ -136,6 +137,7 @@ STATEMENTS = {
     "volume_profile_daily": reports.VOLUME_PROFILE_DAILY_SQL,
     "unlisted_coin_report": reports.UNLISTED_COIN_REPORT_SQL,
     "market_index_hourly": reports.MARKET_INDEX_HOURLY_SQL,
+    "stream_bronze_with_quarantine": pipelines.STREAM_BRONZE_WITH_QUARANTINE_SQL,
     "reported_change_audit": reports.REPORTED_CHANGE_AUDIT_SQL,
     "source_topic_reconciliation_hourly": audits.SOURCE_TOPIC_RECONCILIATION_HOURLY_SQL,
 }

@@ -31,8 +31,8 @@ def parsed_messages_sql(fields=None, source: str = "market_messages") -> str:
     cols = ",\n    ".join(_FIELD_SQL[f] for f in (fields or CONSUMER_FIELDS))
     return f"""SELECT
     {cols},
-    kafka_partition, kafka_offset, kafka_ts_ms, payload, j
-  FROM (SELECT try_cast(decode(value) AS JSON) AS j, decode(value) AS payload,
+    kafka_partition, kafka_offset, kafka_ts_ms, payload, j, topic, value
+  FROM (SELECT topic, value, try_cast(decode(value) AS JSON) AS j, decode(value) AS payload,
                "partition" AS kafka_partition, "offset" AS kafka_offset,
                epoch_us("timestamp") // 1000 AS kafka_ts_ms
         FROM {source})"""

@@ -29,11 +29,12 @@ FIELD_NAMES = {
 }
 
 
-def parse_ticks(messages: DataFrame, fields=None, keep_text: bool = False) -> DataFrame:
+def parse_ticks(messages: DataFrame, fields=None, keep_text: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each topic record's value into Bronze-named tick fields.
 
     ``messages`` has the Kafka columns ``value``, ``partition``, ``offset`` and
-    ``timestamp``. Every input row gives one output row. The value is parsed
+    ``timestamp``; those in ``keep`` stay as they are. Every input row gives one
+    output row. The value is parsed
     once: the parse sits under a generator, so later filters on the parsed
     fields cannot be pushed below it and copy the parse.
     """
@@ -41,7 +42,7 @@ def parse_ticks(messages: DataFrame, fields=None, keep_text: bool = False) -> Da
     text, schema = utf8("value"), consumer_schema(wanted)
     rec = F.struct(
         parse_objects(text, schema).alias("j"),
-        *([text.alias("payload")] if keep_text else []),
+        *([text.alias("payload")] if keep_text else []), *keep,
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         epoch_ms("timestamp").alias("kafka_ts_ms"),
@@ -49,7 +50,7 @@ def parse_ticks(messages: DataFrame, fields=None, keep_text: bool = False) -> Da
     parsed = messages.select(F.inline(F.array(rec)))
     cols = [object_field("j", schema, w).alias(FIELD_NAMES[w]) for w in FIELD_NAMES if w in wanted]
     extra = ["payload"] if keep_text else []
-    return parsed.select(*cols, *extra, "kafka_partition", "kafka_offset", "kafka_ts_ms")
+    return parsed.select(*cols, *extra, *keep, "kafka_partition", "kafka_offset", "kafka_ts_ms")
 
 
 def non_empty(c) -> Column:

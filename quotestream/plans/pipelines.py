@@ -21,7 +21,7 @@ from quotestream.sources.kafka import DEFAULT_TOPIC
 from quotestream.sources.sinks import read_bronze, write_bronze
 from quotestream.sources.tables import read_table, stream_table
 from quotestream.sources.workspace import new_work_dir
-from quotestream.streaming.bronze import batch_counts, start_bronze_ingest
+from quotestream.streaming.bronze import batch_counts, read_quarantine, start_bronze_ingest
 from quotestream.streaming.landing import start_copy, start_raw_landing
 from quotestream.streaming.publish import start_publish
 from quotestream.streaming.runner import run_to_end, start
@@ -59,6 +59,15 @@ def stream_bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze(spark, f"{work}/bronze")
 
 
+def stream_bronze_with_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records streamed into Bronze, with every rejected one kept in a quarantine table; returns the latter."""
+    work = new_work_dir(spark, "bronze_routed")
+    src = stream_table(spark, tables_dir, "market_messages")
+    run_to_end(start_bronze_ingest(src, f"{work}/bronze", f"{work}/checkpoint", available_now=True,
+                                   quarantine_path=f"{work}/quarantine"))
+    return read_quarantine(spark, f"{work}/quarantine")
+
+
 def bronze_batch_counts_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the topic into Bronze (one landed file per trigger by default)
     and report how many valid rows each micro-batch wrote."""
@@ -248,6 +257,12 @@ STREAM_LATEST_PRICES_SQL = f"""SELECT coin_id, x.t_ms, x.current_price, x.market
   FROM (SELECT *, coalesce(ingest_ts_ms, kafka_ts_ms) AS t_ms FROM ({_PARSED}) WHERE {VALID_TICK_SQL})
   GROUP BY coin_id)"""
 
+_REJECT_REASON = """CASE WHEN j IS NULL THEN 'malformed'
+             WHEN coin_id IS NULL OR coin_id = '' THEN 'missing_id'
+             WHEN symbol IS NULL OR symbol = '' THEN 'missing_symbol'
+             WHEN name IS NULL OR name = '' THEN 'missing_name'
+             WHEN current_price IS NULL THEN 'missing_price' END"""
+
 QUALITY_METRICS_60S_SQL = f"""SELECT to_timestamp((kafka_ts_ms // 60000) * 60) AS window_start, count(*) AS total_rows,
        count(*) FILTER (WHERE r IS NULL) AS valid_rows,
        count(*) FILTER (WHERE r = 'malformed') AS malformed, count(*) FILTER (WHERE r = 'missing_id') AS missing_id,
@@ -255,11 +270,7 @@ QUALITY_METRICS_60S_SQL = f"""SELECT to_timestamp((kafka_ts_ms // 60000) * 60) A
        count(*) FILTER (WHERE r = 'missing_name') AS missing_name,
        count(*) FILTER (WHERE r = 'missing_price') AS missing_price
 FROM (SELECT kafka_ts_ms,
-        CASE WHEN j IS NULL THEN 'malformed'
-             WHEN coin_id IS NULL OR coin_id = '' THEN 'missing_id'
-             WHEN symbol IS NULL OR symbol = '' THEN 'missing_symbol'
-             WHEN name IS NULL OR name = '' THEN 'missing_name'
-             WHEN current_price IS NULL THEN 'missing_price' END AS r
+        {_REJECT_REASON} AS r
       FROM ({_PARSED})) GROUP BY kafka_ts_ms // 60000"""
 
 _NEW_RECORDS = """(SELECT * FROM market_messages r WHERE NOT EXISTS (
@@ -269,3 +280,7 @@ BRONZE_INCREMENTAL_LOAD_SQL = f"""SELECT DISTINCT ON (kafka_partition, kafka_off
        coin_id, symbol, name, current_price, market_cap, market_cap_rank, total_volume,
        price_change_percentage_24h, kafka_partition, kafka_offset, kafka_ts_ms, ingest_ts_ms
 FROM ({parsed_messages_sql(source=_NEW_RECORDS)}) WHERE {VALID_TICK_SQL}"""
+
+STREAM_BRONZE_WITH_QUARANTINE_SQL = f"""SELECT * FROM (
+  SELECT topic, kafka_partition, kafka_offset, kafka_ts_ms, {_REJECT_REASON} AS reject_reason, value
+  FROM ({parsed_messages_sql()})) WHERE reject_reason IS NOT NULL"""

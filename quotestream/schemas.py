@@ -208,3 +208,10 @@ LATEST_TICK_SCHEMA = T.StructType([
 
 # Bronze written by the stream: one directory level per micro-batch.
 STREAM_BRONZE_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+
+#: Rejected topic records as they came, with the reason.
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()), T.StructField("kafka_ts_ms", T.LongType()),
+    T.StructField("reject_reason", T.StringType()), T.StructField("value", T.BinaryType()),
+])

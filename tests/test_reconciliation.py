@@ -11,6 +11,7 @@ from quotestream.operators import bronze as bronze_ops
 from quotestream.plans import pipelines
 from quotestream.sources.sinks import read_bronze, write_bronze
 from quotestream.sources.tables import read_table
+from quotestream.streaming.bronze import flagged_stream, read_quarantine, write_routed_batch
 from tests.helpers import assert_same_rows
 
 LEAK = re.compile(rb"""(?i)([?&])api_key=[^&#"\\\s]*""")
@@ -75,3 +76,14 @@ def test_large_directories_are_compacted_into_full_files(spark, awkward_bronze,
     assert_same_rows(read_bronze(spark, dst).collect(), same.collect())
     for r in bronze_ops.partition_inventory(spark, dst).collect():
         assert r["data_files"] == -(-r["rows"] // 5)
+
+
+def test_routed_records_add_up_also_after_a_replay(spark, data_root, tmp_path):
+    messages = read_table(spark, f"{data_root}/odd", "market_messages")
+    bronze, quarantine = str(tmp_path / "bronze"), str(tmp_path / "quarantine")
+    batch, write = flagged_stream(messages).checkpoint(), write_routed_batch(bronze, quarantine)
+    for batch_id in (0, 0):  # the same micro-batch again after a crash
+        write(batch, batch_id)
+        rejected = read_quarantine(spark, quarantine)
+        assert rejected.count() > 0
+        assert rejected.count() + read_bronze(spark, bronze).count() == messages.count()
