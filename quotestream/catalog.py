@@ -73,6 +73,7 @@ JOBS = {
     "volume_profile_daily": reports.volume_profile_daily_job,
     "unlisted_coin_report": reports.unlisted_coin_report_job,
     "stream_bronze_with_quarantine": pipelines.stream_bronze_with_quarantine_job,
+    "forecast_volatility_24h": gold.forecast_volatility_24h_job,
     "bronze_partition_inventory": pipelines.bronze_partition_inventory_job,
     "purge_stored_credentials": pipelines.purge_stored_credentials_job,
     "backfill_prices_from_responses": pipelines.backfill_prices_from_responses_job,

@@ -34,9 +34,9 @@ def source_topic_reconciliation(responses: DataFrame, messages: DataFrame) -> Da
 
 
 def topic_prices(bronze: DataFrame) -> DataFrame:
-    """Silver rows of Bronze ticks, replayed copies left out first."""
+    """Silver rows of Bronze ticks with the hour index ``h``, replayed copies left out first."""
     values = {"price": "current_price", "market_cap": "market_cap", "volume": "total_volume"}
-    return last_tick_per_hour(original_ticks(bronze, "coin_id", *values.values()), values).drop("h")
+    return last_tick_per_hour(original_ticks(bronze, "coin_id", *values.values()), values)
 
 
 def response_prices(responses: DataFrame) -> DataFrame:

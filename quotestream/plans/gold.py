@@ -1,10 +1,14 @@
 """Silver and Gold jobs over Bronze ticks and topic records."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotestream.operators import forecast
 from quotestream.operators.features import (DEFAULT_TOP_K, features_hourly, public_features,
                                             top_movers)
+from quotestream.operators.reconciliation import topic_prices
 from quotestream.operators.silver import message_clock, prices_hourly, public_silver, silver_from_bronze
 from quotestream.operators.ticks import parse_ticks, valid_ticks
 from quotestream.duckdb_sql import RETURNS_SQL, VALID_TICK_SQL, parsed_messages_sql
@@ -13,6 +17,8 @@ from quotestream.sources.sinks import read_silver, write_silver
 from quotestream.sources.tables import read_table
 from quotestream.sources.workspace import materialize, new_work_dir
 
+log = logging.getLogger(__name__)
+
 
 def silver_over_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver (with hour index) computed from the stored Bronze ticks."""
@@ -28,6 +34,26 @@ def silver_over_messages(messages: DataFrame) -> DataFrame:
     return prices_hourly(message_clock(ticks))
 
 
+def forecast_volatility_24h_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility of each coin's next 24 hours, forecast for the latest hours
+    whose outcome is known by a model trained on earlier ones. The model and its
+    errors beside a constant forecast's are saved with the run."""
+    work = new_work_dir(spark, "volatility_forecast")
+    silver = materialize(topic_prices(read_table(spark, tables_dir, "bronze_ticks")))
+    latest = silver.agg(F.max("h")).first()[0]
+    training, test = forecast.split_by_time(materialize(forecast.volatility_rows(silver)), latest or 0)
+    constant = training.agg(F.avg("next_vol_24h")).first()[0]
+    if constant is None:  # no training rows
+        return test.withColumn("predicted_vol_24h", F.lit(None).cast("double")).select(*forecast.FORECAST_COLUMNS)
+    model = forecast.train(training)
+    model.write().save(f"{work}/model")
+    forecasts = forecast.predict(model, test)
+    errors = materialize(forecast.forecast_errors(forecasts, constant))
+    errors.write.parquet(f"{work}/errors")
+    log.info("volatility forecast: %s", errors.first())
+    return forecasts.select(*forecast.FORECAST_COLUMNS)
+
+
 def prices_hourly_job(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                       max_records_per_file: int = 100_000) -> DataFrame:
     """Build Silver from Bronze, overwrite it partitioned by coin, return it."""

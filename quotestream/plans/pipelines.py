@@ -180,7 +180,8 @@ def backfill_prices_from_responses_job(spark: SparkSession, tables_dir: str) ->
     Each source has its own directory, so filling never touches topic rows and
     a second run replaces its own."""
     path = new_work_dir(spark, "silver_backfill")
-    reconciliation.topic_prices(read_table(spark, tables_dir, "bronze_ticks")).write.parquet(f"{path}/source=topic")
+    (reconciliation.topic_prices(read_table(spark, tables_dir, "bronze_ticks")).drop("h")
+     .write.parquet(f"{path}/source=topic"))
     topic = spark.read.parquet(f"{path}/source=topic")
     (reconciliation.fill_from_responses(topic, read_table(spark, tables_dir, "market_responses"))
      .write.mode("overwrite").parquet(f"{path}/source=response"))
