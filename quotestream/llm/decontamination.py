@@ -1,10 +1,10 @@
 """Test items that leaked into training documents, also edited or paraphrased.
 
 Runs of a few words (seeds) that an item shares with a document say where to
-look; a Smith-Waterman alignment of the item with that place decides. Seeds are
-picked by rarity: of every few successive seeds of an item, only the one that
-the whole corpus holds least often is followed. So common phrases start few
-alignments, yet no stretch of an item goes unwatched, however often it leaked.
+look; a Smith-Waterman alignment of the item with that place decides. Every seed
+is followed, so an edited copy is found by whatever it kept, also if the corpus
+holds other copies. Places that share too few words with the item to reach the
+score in any order, such as those of common phrases, are never aligned.
 
 Words are runs of letters and digits in any case, so punctuation and line ends
 don't matter.
@@ -21,9 +21,7 @@ from pyspark.sql.types import StructType
 from quotestream.llm.storage import saved
 from quotestream.llm.text import mix, slices, word_hashes
 
-SEED_WORDS = 4
-#: Of so many successive seeds of an item, the rarest is followed.
-RAREST_OF = 4
+SEED_WORDS = 3
 #: Share of an item's words that an alignment must match, net of edits.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
@@ -76,32 +74,14 @@ def align(item: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return best, end
 
 
-def _scan(docs: DataFrame, table: SeedTable) -> DataFrame:
-    """How often the corpus holds each seed of the items."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, some in slices(batch.column(0)):
-                seeds = seed_hashes(*word_hashes(some), SEED_WORDS)[0]
-                found, n = np.unique(seeds[shared.value.find(seeds)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["seed", "n"])
-
-    return docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-
-
-def _rarest(seeds: np.ndarray, items: np.ndarray, counts: dict[int, int]) -> np.ndarray:
-    """Which seeds to follow: the rarest of every RAREST_OF successive ones,
-    among those that the corpus holds at all."""
-    never = np.iinfo(np.int64).max
-    often = np.array([counts.get(int(s), never) for s in seeds.view(np.int64)])
-    chosen = np.zeros(len(seeds), bool)
-    bounds = np.concatenate([[0], np.flatnonzero(np.diff(items)) + 1, [len(items)]])
-    for a, b in zip(bounds, bounds[1:]):
-        for at in range(a, max(a + 1, b - RAREST_OF + 1)):
-            stop = min(b, at + RAREST_OF)
-            chosen[at + int(np.argmin(often[at:stop]))] = True
-    return chosen & (often < never)
+def shared_words(item: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How many words an item has in common with each of several places (one a
+    row), in any order. No alignment matches more."""
+    own, often = np.unique(item, return_counts=True)
+    near = np.minimum(np.searchsorted(own, places), len(own) - 1)
+    row, column = np.nonzero(own[near] == places)
+    held = np.bincount(row * len(own) + near[row, column], minlength=len(places) * len(own))
+    return np.minimum(held.reshape(len(places), len(own)), often).sum(axis=1)
 
 
 def _found_schema(docs: DataFrame) -> StructType:
@@ -129,11 +109,8 @@ def _leaks_of(docs: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
     spark = docs.sparkSession
     item_words, item_firsts = word_hashes(items.column("text").combine_chunks())
     seeds, item, place = seed_hashes(item_words, item_firsts, SEED_WORDS)
-    # at most as many counts as the items have seeds
-    counts = {r.seed: r.n for r in _scan(docs, SeedTable(seeds)).toLocalIterator()} if len(seeds) else {}
-    chosen = _rarest(seeds, item, counts) if len(seeds) else np.zeros(0, bool)
-    order = np.argsort(seeds[chosen], kind="stable")
-    seeds, item, place = (x[chosen][order] for x in (seeds, item, place))
+    order = np.argsort(seeds, kind="stable")
+    seeds, item, place = (x[order] for x in (seeds, item, place))
     names = items.column("item_id").to_numpy(zero_copy_only=False) if len(items) else np.zeros(0)
     shared = spark.sparkContext.broadcast((SeedTable(seeds), seeds, item, place, item_words, item_firsts, names))
 
@@ -161,7 +138,11 @@ def _leaks_of(docs: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
                         span = s[:, None] + np.arange(len(mine) + 3 * half + 1)
                         inside = (span >= 0) & (span < np.diff(firsts)[d][:, None])
                         window = np.where(inside, words[np.where(inside, firsts[d][:, None] + span, 0)], np.uint64(0))
-                        score, end = align(mine, window)
+                        likely = shared_words(mine, window) * MATCH >= min_score * len(mine)
+                        if not likely.any():
+                            continue
+                        d, s = d[likely], s[likely]
+                        score, end = align(mine, window[likely])
                         rows += [(int(at + a), int(names[i]), float(v) / len(mine), max(0, int(b + e) - len(mine)), int(b + e))
                                  for a, b, e, v in zip(d, s, end, score / MATCH) if v >= min_score * len(mine)]
                 best: dict = {}

@@ -114,6 +114,15 @@ def test_edited_items_are_found_and_others_not(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
 
 
+def test_an_edited_copy_is_found_beside_exact_ones(spark):
+    item = words(38, 2000)
+    edited = " ".join("changed" if i % 6 == 5 else w for i, w in enumerate(item.split()))
+    docs = [(i, f"{words(50, i)} {t} {words(50, i + 50)}") for i, t in enumerate([item, edited, item])]
+    found = decontamination.leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame([(1, item)], "item_id int, text string")).collect()
+    assert {r.doc_id: r.score for r in found} == pytest.approx({0: 1, 1: (32 - 6 / 2) / 38, 2: 1})
+
+
 def test_mix_meets_targets_and_keeps_columns(spark, odd):
     docs = spark.createDataFrame([(i, words(1 + i % 40, i), "en", "abc"[(i % 7) // 3], "x", 1) for i in range(600)], SCHEMA)
     plan = mixing.training_plan(docs).select("doc.source", "size", "source_size", "target", "taken", "positions").collect()
