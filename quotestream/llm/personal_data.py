@@ -3,15 +3,20 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers: the
 protected entities. Removing them is not enough when a word next to them, such
 as a rare name, identifies them just as well. How much a word t reveals about
-an entity e is estimated from the whole corpus as pointwise mutual information,
-log2(n(t, e) N / (n(t) n(e))), and measured against all the information in e,
-log2(N / n(e)). Words that reveal more than a share of it are treated like the
+an entity e is estimated from the documents that hold them, as pointwise mutual
+information, log2(p(e | t) / p(e)), and measured against all the information in
+e, -log2(p(e)). Words that reveal more than a share of it are treated like the
 entities in every document that holds e: the strongest are removed, the others
 generalised.
 
+Most entities stand in one document, so p(e | t) is smoothed: each word counts as
+if it stood in one more document, which holds e as often as any document does.
+
 Everything is a DataFrame expression. Positions count code points.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +29,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Words within so many characters of an entity are its context.
-CONTEXT_CHARS = 60
 WORD = r"[\p{L}\p{N}]{3,}"
-#: A word must stand in so many different contexts of an entity to say anything.
-MIN_CONTEXTS = 3
 #: Shares of an entity's information from which a word is generalised, or removed.
 GENERALISE_SHARE = 0.8
 REMOVE_SHARE = 0.95
@@ -79,26 +80,41 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return found.select(*whole.columns, F.array_sort(F.concat(*spans)).alias("entities"))
 
 
+def _replaced(spans: str, by: Callable[[Column], Column]) -> Column:
+    """The column ``text`` with something else in place of each span. Where
+    spans overlap, the earlier one covers both."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def put(so_far: Column, s: Column) -> Column:
+        kept = F.substring(F.col("text"), so_far["at"] + 1, s["start"] - so_far["at"])
+        return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"),
+                        F.when(s["start"] >= so_far["at"], F.concat(so_far["text"], kept, by(s))).otherwise(so_far["text"]).alias("text"))
+
+    return F.aggregate(spans, start, put, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+
+
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
 def disclosures(found: DataFrame, docs: DataFrame, share: float = GENERALISE_SHARE) -> DataFrame:
-    """(entity, term, share) for words that reveal an entity. ``found`` are the
-    documents with entities; all of ``docs`` say how common a word is. Copies of
-    a context count once, so a copied text doesn't make its words telling."""
-    spans = found.select("doc_id", "text", F.explode("entities").alias("e"))
-    start, size = F.greatest(F.col("e.start") - CONTEXT_CHARS, F.lit(0)), F.least(F.col("e.start"), F.lit(CONTEXT_CHARS))
-    around = F.lower(F.concat_ws(" ", F.substring("text", start + 1, size), F.substring("text", F.col("e.end") + 1, F.lit(CONTEXT_CHARS))))
-    contexts = spans.select(F.xxhash64("e.kind", "e.value").alias("entity"),
-                            F.array_distinct(F.regexp_extract_all(around, F.lit(WORD), F.lit(0))).alias("words")).distinct()
-    contexts = saved(contexts, "contexts")
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_e"))
-    pairs = (contexts.select("entity", F.explode("words").alias("term")).groupBy("entity", "term")
-             .agg(F.count("*").alias("n_te")).where(F.col("n_te") >= MIN_CONTEXTS))
-    words = docs.select(F.explode(F.array_distinct(F.transform(
-        F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)))).alias("word"))
+    """(entity, term, share) for words that reveal an entity, wherever in its
+    documents they stand outside of entities. ``found`` are the documents with
+    entities; all of ``docs`` say how common a word is."""
+    held = found.select(F.array_distinct(F.transform("entities", lambda e: F.xxhash64(e["kind"], e["value"]))).alias("held"),
+                        _words(_replaced("entities", lambda e: F.lit(" "))).alias("words"))
+    entities = held.select(F.explode("held").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_e"))
+    pairs = (held.select(F.explode("held").alias("entity"), "words").select("entity", F.explode("words").alias("term"))
+             .groupBy("entity", "term").agg(F.count("*").alias("n_te")))
+    words = docs.select(F.explode(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w))).alias("word"))
     common = words.groupBy("word").agg(F.count("*").alias("n_t"))
     n = F.lit(max(2, docs.count())).cast("double")
-    told = F.log2(F.col("n_te") * n / (F.greatest("n_t", "n_te") * F.col("n_e")))
-    return (pairs.withColumn("word", F.xxhash64("term")).join(common, "word").join(entities, "entity")
-            .withColumn("share", F.least(F.lit(1.0), told / F.greatest(F.log2(n / F.col("n_e")), F.lit(1e-9))))
+    # what n_te and n_t alone rule out, for any n_e from n_te to n, needn't be joined further
+    possible = (F.col("n_te") + 1) / (F.col("n_t") + 1) >= F.pow(F.col("n_te") / n, F.lit(1 - share))
+    any_document = F.col("n_e") / n
+    told = F.log2((F.col("n_te") + any_document) / (F.col("n_t") + 1) / any_document)
+    return (pairs.withColumn("word", F.xxhash64("term")).join(common, "word").where(possible).drop("word").join(entities, "entity")
+            .withColumn("share", F.least(F.lit(1.0), told / F.greatest(-F.log2(any_document), F.lit(1e-9))))
             .where(F.col("share") >= share).select("entity", "term", "share"))
 
 
@@ -130,18 +146,8 @@ def sanitised(docs: DataFrame) -> DataFrame:
     """(doc_id, text) of the documents with personal data, made safe: an entity
     or a generalised word becomes its kind in brackets, a removed word nothing.
     Where spans overlap, the earlier one covers both."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def put(so_far: Column, s: Column) -> Column:
-        tag = F.when(s["kind"] == "remove", "").when(s["kind"] == "generalise", "[word]").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-        kept = F.substring(F.col("text"), so_far["at"] + 1, s["start"] - so_far["at"])
-        return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= so_far["at"], F.concat(so_far["text"], kept, tag)).otherwise(so_far["text"]).alias("text"))
-
-    done = F.aggregate("spans", start, put)
-    rest = F.substring(F.col("text"), F.col("done.at") + 1, F.length("text"))
-    return (personal_data(docs).where(F.size("spans") > 0).withColumn("done", done)
-            .select("doc_id", F.concat("done.text", rest).alias("text")))
+    tag = lambda s: F.when(s["kind"] == "remove", "").when(s["kind"] == "generalise", "[word]").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
+    return personal_data(docs).where(F.size("spans") > 0).select("doc_id", _replaced("spans", tag).alias("text"))
 
 
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:

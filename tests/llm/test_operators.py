@@ -204,6 +204,14 @@ def test_personal_data_and_the_words_around_it(spark):
     assert all("Zorblatt" not in r.text and "za@b.co" not in r.text for r in safe)
 
 
+def test_a_single_document_gives_its_address_away(spark):
+    """The address and the name are made up."""
+    plain = "these are plain words that stand in every text " * 4
+    texts = [f"Quillfeather wrote: {plain} qf@post.example", *[plain] * 99]
+    got = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("size(spans) > 0").collect()
+    assert [(r.doc_id, [s.value for s in r.spans]) for r in got] == [(0, ["Quillfeather", "wrote", "qf@post.example"])]
+
+
 def test_token_totals_follow_changes_once(spark, tmp_path):
     rollup = token_counts.TokenRollup(spark, str(tmp_path / "totals"))
     change = lambda *rows: spark.createDataFrame([(i, s, "en", "v1", n) for i, s, n in rows], "doc_id long, source string, lang string, tokenizer string, tokens long")
