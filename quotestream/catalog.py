@@ -80,6 +80,8 @@ JOBS = {
     "market_index_hourly": reports.market_index_hourly_job,
     "reported_change_audit": reports.reported_change_audit_job,
     "source_topic_reconciliation_hourly": audits.source_topic_reconciliation_hourly_job,
+    "match_trades_to_quotes": reports.match_trades_to_quotes_job,
+    "volume_weighted_prices_hourly": reports.volume_weighted_prices_hourly_job,
 }
 
 STATEMENTS = {
@@ -141,4 +143,6 @@ STATEMENTS = {
     "stream_bronze_with_quarantine": pipelines.STREAM_BRONZE_WITH_QUARANTINE_SQL,
     "reported_change_audit": reports.REPORTED_CHANGE_AUDIT_SQL,
     "source_topic_reconciliation_hourly": audits.SOURCE_TOPIC_RECONCILIATION_HOURLY_SQL,
+    "match_trades_to_quotes": reports.MATCH_TRADES_TO_QUOTES_SQL,
+    "volume_weighted_prices_hourly": reports.VOLUME_WEIGHTED_PRICES_HOURLY_SQL,
 }

@@ -1,72 +1,88 @@
-"""As-of join: each tick against the benchmark coin's latest tick at or
-before it.
+"""As-of join: each row with the latest row of another table at or before it.
 
-Spark has no as-of join, and the benchmark coin is hot (a large share of all
-ticks), so it cannot be broadcast. Instead ticks are clustered by time bucket:
-
-1. Within a bucket, benchmark and other ticks are ordered by time (benchmark
-   first on equal times) and a running ``last(..., ignorenulls)`` carries the
-   latest benchmark tick forward to every other tick.
-2. A tick with no benchmark tick earlier in its bucket takes the last
-   benchmark tick of any earlier bucket. That carry is computed over a table
-   of one row per bucket, whose size depends on the time span and bucket
-   width, never on the number of ticks.
-
-A bucket can still be hot (a burst of ticks within one minute). Each
-bucket's ticks of other coins are therefore split into as many salt groups
-as needed to stay under ``rows_per_group``, and the bucket's benchmark ticks
-are copied into every group, so each window partition holds at most about
-``rows_per_group`` other ticks plus its bucket's benchmark ticks. Ordinary
-buckets get one group and no copies.
+Spark has no as-of join. Both tables are put into one, and within a key, in order
+of time, the latest right row is carried forward to every left row. A key with
+few rows is one window. A hot key, found by its measured share, is cut into spans
+of time that hold about as many rows each, so a burst gets more spans than a lull;
+rows before a span's first right row take the last one of the spans before it,
+from a table with one row for each span.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotestream.functions.time import floor_div
+from quotestream.operators.hot_keys import fair_share, hot_keys, key_hash
 from quotestream.operators.silver import original_ticks
 
-DEFAULT_BUCKET_MS = 60_000
-DEFAULT_ROWS_PER_GROUP = 2_000_000
 
+def _cuts(rows: DataFrame, keys: list[str], hot_share: float) -> DataFrame:
+    """(hot_key, cuts): the times at which the rows of each hot key are cut. All
+    keys together have fewer than ``2 / hot_share`` cuts."""
+    spark, steps = rows.sparkSession, math.ceil(1 / hot_share)
+    parts = [(key, math.ceil(share / hot_share)) for key, share in hot_keys(rows, keys, hot_share).items()]
+    hot = F.broadcast(spark.createDataFrame([p for p in parts if p[1] > 1], "hot_key long, parts int"))
+    ranks = ", ".join(f"{i / steps}D" for i in range(1, steps + 1))
+    times = (rows.select(key_hash(rows, keys).alias("hot_key"), "t").join(hot, "hot_key").groupBy("hot_key", "parts")
+             .agg(F.expr(f"kll_sketch_get_quantile_bigint(kll_sketch_agg_bigint(t, 2000), array({ranks}))").alias("times")))
+    found = times.select("hot_key", F.expr(f"array_distinct(transform(sequence(1, parts - 1), i -> times[i * {steps} div parts - 1]))"))
+    # fixed here, since another run of the sketch could cut elsewhere
+    return spark.createDataFrame(found.collect() if parts else [], "hot_key long, cuts array<bigint>")
+
+
+def asof_join(left: DataFrame, right: DataFrame, on: list[str], left_time: str, right_time: str, ties: list[str],
+              hot_share: float | None = None) -> DataFrame:
+    """Every row of ``left`` with ``match``: the right row, as a struct, that is
+    last by (``right_time``, ``ties``) among those with equal ``on`` and a time
+    not after ``left_time``; null if there is none. Times are whole numbers; a
+    null key or time matches nothing. The rows don't depend on which keys are hot."""
+    def side(df: DataFrame, time: str, tie: list, l, r) -> DataFrame:
+        return df.select(*on, F.col(time).cast("bigint").alias("t"), F.struct(*tie).alias("tie"), l.alias("l"), r.alias("r"))
+
+    known = right.dropna(subset=[*on, right_time])
+    rows = (side(known, right_time, ties, F.lit(None).cast(left.schema), F.struct(*right.columns))
+            .union(side(left, left_time, [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in ties],
+                        F.struct(*left.columns), F.lit(None).cast(right.schema))))
+    cuts = F.broadcast(_cuts(rows, on, hot_share or fair_share(rows)))
+    spans = (rows.withColumn("hot_key", key_hash(rows, on)).join(cuts, "hot_key", "left")
+             .withColumn("span", F.coalesce(F.size(F.filter("cuts", lambda c: c < F.col("t"))), F.lit(0))))
+
+    # at the same time, right rows come first
+    so_far = (Window.partitionBy(*on, "span").orderBy("t", F.col("l").isNotNull(), "tie")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = spans.withColumn("m", F.last("r", ignorenulls=True).over(so_far)).where("l IS NOT NULL")
 
-def price_in_benchmark_units(bronze: DataFrame, benchmark: str = "orbitcoin",
-                             bucket_ms: int = DEFAULT_BUCKET_MS,
-                             rows_per_group: int = DEFAULT_ROWS_PER_GROUP) -> DataFrame:
-    ticks = (original_ticks(bronze, "coin_id", "current_price")
-             .withColumn("bucket", floor_div("t_ms", bucket_ms))
-             .withColumn("is_bench", F.col("coin_id") == F.lit(benchmark)))
+    last = F.max_by("r", F.when(F.col("r").isNotNull(), F.struct("t", "tie")))
+    before = Window.partitionBy(*on).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (spans.where("cuts IS NOT NULL").groupBy(*on, "span").agg(last.alias("r"))
+               .select(*[F.col(c).alias(f"k_{c}") for c in on], F.col("span").alias("k_span"),
+                       F.last("r", ignorenulls=True).over(before).alias("earlier")))
+    same = F.col("span") == F.col("k_span")
+    for c in on:
+        same = same & (F.col(c) == F.col(f"k_{c}"))
+    return carried.join(earlier, same, "left").select("l.*", F.coalesce("m", "earlier").alias("match"))
 
-    # salt groups per bucket, from a table of one row per bucket
-    sizes = ticks.groupBy("bucket").agg(F.count_if(~F.col("is_bench")).alias("n_other"))
-    groups = sizes.select("bucket", F.greatest(F.lit(1), F.ceil(F.col("n_other") / F.lit(rows_per_group)))
-                          .cast("int").alias("n_groups"))
-    sized = ticks.join(groups, "bucket")
-    salt = F.when(~F.col("is_bench"), F.array(F.pmod(F.xxhash64("kafka_partition", "kafka_offset"),
-                                                      F.col("n_groups")).cast("int"))
-                  ).otherwise(F.sequence(F.lit(0), F.col("n_groups") - 1))
-    salted = sized.withColumn("salt", F.explode(salt))
 
-    bench_val = F.when(F.col("is_bench"), F.struct(F.col("t_ms").alias("bt"),
-                                                   F.col("current_price").alias("bp")))
-    in_group = Window.partitionBy("bucket", "salt").orderBy(
-        "t_ms", F.col("is_bench").desc(), "kafka_partition", "kafka_offset"
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = salted.withColumn("ib", F.last(bench_val, ignorenulls=True).over(in_group))
-    others = carried.where(~F.col("is_bench"))
+def price_in_benchmark_units(bronze: DataFrame, benchmark: str = "orbitcoin", hot_share: float | None = None) -> DataFrame:
+    """Every other coin's tick in units of the benchmark coin's latest price."""
+    ticks = original_ticks(bronze, "coin_id", "current_price").withColumn("market", F.lit(0))
+    is_benchmark = F.col("coin_id") == F.lit(benchmark)
+    quotes = ticks.where(is_benchmark).select("market", "t_ms", "kafka_partition", "kafka_offset", "current_price")
+    joined = asof_join(ticks.where(~is_benchmark), quotes, ["market"], "t_ms", "t_ms", ["kafka_partition", "kafka_offset"], hot_share)
+    price = F.col("match.current_price")
+    return joined.select("kafka_partition", "kafka_offset", "coin_id", "t_ms", "current_price", price.alias("bench_price"),
+                         F.try_divide(F.col("current_price"), price).alias("price_in_bench"),
+                         (F.col("t_ms") - F.col("match.t_ms")).alias("bench_age_ms"))
 
-    # One row per bucket holding any tick: its last benchmark tick (null when
-    # it has none), then the last benchmark tick of all earlier buckets.
-    last_bench = F.max_by(bench_val, F.when(F.col("is_bench"), F.struct("t_ms", "kafka_partition", "kafka_offset")))
-    buckets = ticks.groupBy("bucket").agg(last_bench.alias("last"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (buckets.withColumn("prev", F.last("last", ignorenulls=True).over(before))
-             .select("bucket", "prev"))
 
-    joined = others.join(carry, "bucket", "left")
-    b = F.coalesce(F.col("ib"), F.col("prev"))
-    return joined.select(
-        "kafka_partition", "kafka_offset", "coin_id", "t_ms", "current_price",
-        b["bp"].alias("bench_price"),
-        F.try_divide(F.col("current_price"), b["bp"]).alias("price_in_bench"),
-        (F.col("t_ms") - b["bt"]).alias("bench_age_ms"))
+def match_trades_to_quotes(trades: DataFrame, bronze: DataFrame, hot_share: float | None = None) -> DataFrame:
+    """Every trade once, with its coin's latest quote at or before it, the
+    quote's age and how far the trade's price is from it."""
+    single = trades.dropDuplicates(["trade_id"]).select("trade_id", "coin_id", "trade_ts_ms", "price")
+    quotes = original_ticks(bronze, "coin_id", "current_price")
+    joined = asof_join(single, quotes, ["coin_id"], "trade_ts_ms", "t_ms", ["kafka_partition", "kafka_offset"], hot_share)
+    quote = F.col("match.current_price")
+    return joined.select("trade_id", "coin_id", "trade_ts_ms", "price", quote.alias("quote_price"),
+                         (F.col("trade_ts_ms") - F.col("match.t_ms")).alias("quote_age_ms"),
+                         (F.try_divide(F.col("price"), quote) - 1).alias("deviation"))

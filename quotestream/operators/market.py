@@ -115,8 +115,9 @@ def market_breadth_hourly(silver: DataFrame) -> DataFrame:
 
 
 def rank_moves_24h(bronze: DataFrame) -> DataFrame:
-    """Market-cap rank of each coin in the latest hour against a day earlier."""
-    ticks = bronze_clock(bronze).withColumn("h", hour_index("t_ms"))
+    """Market-cap rank of each coin in the latest hour against a day earlier. A
+    record's first copy decides, also on whether it has a rank at all."""
+    ticks = original_ticks(bronze, "coin_id", "market_cap_rank").withColumn("h", hour_index("t_ms"))
     latest = ticks.agg(F.max("h")).scalar()
     ranked = ticks.where(F.col("market_cap_rank").isNotNull()
                          & ((F.col("h") == latest) | (F.col("h") == latest - 24)))
@@ -133,6 +134,21 @@ def rank_moves_24h(bronze: DataFrame) -> DataFrame:
     return moved.withColumn("move", (F.col("rank_before") - F.col("rank_now")).cast("int"))
 
 
+def volume_weighted_prices_hourly(trades: DataFrame) -> DataFrame:
+    """Per coin and hour of trading, the price that the average coin changed
+    hands at. Repeated rows of a trade count once; trades without a positive,
+    finite price and quantity don't count."""
+    def usable(c: str) -> Column:
+        return (F.col(c) > 0) & (F.col(c) < float("inf"))  # NaN is above infinity
+
+    single = trades.where(usable("price") & usable("quantity")).dropDuplicates(["trade_id"])
+    value, volume = F.sum(F.col("price") * F.col("quantity")), F.sum("quantity")
+    return (single.groupBy("coin_id", hour_index("trade_ts_ms").alias("h"))
+            .agg(volume.alias("volume"), value.alias("value_usd"), F.count("*").alias("n_trades"))
+            .select("coin_id", hour_start("h").alias("ts"), (F.col("value_usd") / F.col("volume")).alias("vwap"),
+                    "volume", "value_usd", "n_trades"))
+
+
 def coin_hours(bronze: DataFrame) -> DataFrame:
     """Distinct (coin_id, h) pairs: the hours in which each coin has a tick."""
     return bronze_clock(bronze).select("coin_id", hour_index("t_ms").alias("h")).distinct()

@@ -56,9 +56,10 @@ def forecast_volatility_24h_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def prices_hourly_job(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                       max_records_per_file: int = 100_000) -> DataFrame:
-    """Build Silver from Bronze, overwrite it partitioned by coin, return it."""
+    """Build Silver from Bronze, overwrite it partitioned by coin, return it. Of
+    a record's replayed copies only the one processed first counts."""
     out = out_path or new_work_dir(spark, "prices_hourly")
-    write_silver(public_silver(silver_over_bronze(spark, tables_dir)), out, max_records_per_file)
+    write_silver(public_silver(topic_prices(read_table(spark, tables_dir, "bronze_ticks"))), out, max_records_per_file)
     return read_silver(spark, out)
 
 

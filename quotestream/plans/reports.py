@@ -13,6 +13,7 @@ from quotestream.operators.joins import skew_join
 from quotestream.operators.silver import silver_from_bronze
 from quotestream.duckdb_sql import BRONZE_CLOCK_SQL, ORIGINAL_TICKS_SQL, RETURNS_SQL, silver_from_bronze_sql
 from quotestream.sources.tables import read_table
+from quotestream.sources.workspace import new_work_dir
 
 
 def _bronze(spark, tables_dir):
@@ -162,6 +163,18 @@ def price_in_benchmark_units_job(spark: SparkSession, tables_dir: str,
     return asof.price_in_benchmark_units(_bronze(spark, tables_dir), benchmark)
 
 
+def match_trades_to_quotes_job(spark: SparkSession, tables_dir: str, hot_share: float | None = None) -> DataFrame:
+    """Every trade against its coin's latest quote before it, to find bad prints and stale quotes."""
+    return asof.match_trades_to_quotes(read_table(spark, tables_dir, "trades"), _bronze(spark, tables_dir), hot_share)
+
+
+def volume_weighted_prices_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly price of each coin weighted by traded volume, written as a table."""
+    path = new_work_dir(spark, "volume_weighted_prices")
+    market.volume_weighted_prices_hourly(read_table(spark, tables_dir, "trades")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same reports.
 
@@ -216,11 +229,11 @@ SELECT {_hts('h')} AS ts,
        count(*) FILTER (WHERE ret_1h IS NULL OR ret_1h = 'nan'::DOUBLE) AS no_return
 FROM r GROUP BY h"""
 
-RANK_MOVES_24H_SQL = f"""WITH t AS (SELECT *, {_CLOCK} AS t_ms, {_CLOCK} // 3600000 AS h FROM bronze_ticks),
+RANK_MOVES_24H_SQL = f"""WITH t AS (SELECT *, t_ms // 3600000 AS h FROM ({ORIGINAL_TICKS_SQL})),
 lim AS (SELECT max(h) AS hh FROM t),
 r AS (SELECT coin_id,
-        arg_max(market_cap_rank, (t_ms, kafka_partition, kafka_offset, -processing_ts_ms)) FILTER (WHERE h = hh - 24) AS rank_before,
-        arg_max(market_cap_rank, (t_ms, kafka_partition, kafka_offset, -processing_ts_ms)) FILTER (WHERE h = hh) AS rank_now
+        arg_max(market_cap_rank, (t_ms, kafka_partition, kafka_offset)) FILTER (WHERE h = hh - 24) AS rank_before,
+        arg_max(market_cap_rank, (t_ms, kafka_partition, kafka_offset)) FILTER (WHERE h = hh) AS rank_now
       FROM t, lim WHERE market_cap_rank IS NOT NULL GROUP BY coin_id)
 SELECT coin_id, rank_before, rank_now, CAST(rank_before - rank_now AS INTEGER) AS move
 FROM r WHERE rank_before IS NOT NULL AND rank_now IS NOT NULL"""
@@ -332,16 +345,15 @@ SELECT kafka_partition, kafka_offset, coin_id, t_ms, current_price, lb.bp AS ben
        t_ms - lb.bt AS bench_age_ms
 FROM m"""
 
-PRICES_HOURLY_SQL = f"""SELECT coin_id, ts, price, market_cap, volume FROM ({_SILVER})"""
 
 
-def skew_join_listing_job(spark: SparkSession, tables_dir: str, how: str = "inner", salts: int = 8) -> DataFrame:
-    """Bronze ticks joined to the coin listing, salted against the hot coin."""
+def skew_join_listing_job(spark: SparkSession, tables_dir: str, how: str = "inner", hot_share: float | None = None) -> DataFrame:
+    """Bronze ticks joined to the coin listing; coins that hold a large share of the ticks are found and split."""
     left = _bronze(spark, tables_dir).select("kafka_partition", "kafka_offset", "processing_ts_ms",
                                              "coin_id", "current_price")
     right = read_table(spark, tables_dir, "coin_listing").select(
         "coin_id", F.col("symbol").alias("listing_symbol"), "category", "platform")
-    return skew_join(left, right, "coin_id", how, salts).select(
+    return skew_join(left, right, "coin_id", how, hot_share).select(
         "kafka_partition", "kafka_offset", "processing_ts_ms", "coin_id", "current_price",
         "listing_symbol", "category", "platform")
 
@@ -387,3 +399,17 @@ d AS (SELECT a.coin_id, abs(100 * (a.price / b.price - 1) - a.reported) AS diff
       WHERE a.price > 0 AND a.price < 'inf'::DOUBLE AND b.price > 0 AND b.price < 'inf'::DOUBLE AND NOT isnan(a.reported))
 SELECT coin_id, count(*) AS n_hours, avg(diff) AS mean_diff, max(diff) AS max_diff,
        count(*) FILTER (WHERE diff > 5) AS n_off FROM d GROUP BY coin_id"""
+
+PRICES_HOURLY_SQL = f"""SELECT coin_id, TIMESTAMP '1970-01-01' + to_hours(h) AS ts, price, market_cap, volume FROM ({_original_silver_sql(
+    "arg_max_null(current_price, ord) AS price, arg_max_null(market_cap, ord) AS market_cap, arg_max_null(total_volume, ord) AS volume")})"""
+
+MATCH_TRADES_TO_QUOTES_SQL = f"""WITH q AS (SELECT coin_id, t_ms, arg_max_null(current_price, (kafka_partition, kafka_offset)) AS quote_price
+           FROM ({ORIGINAL_TICKS_SQL}) GROUP BY coin_id, t_ms)
+SELECT trade_id, t.coin_id, trade_ts_ms, price, quote_price, trade_ts_ms - t_ms AS quote_age_ms,
+       CASE WHEN quote_price <> 0 THEN price / quote_price - 1 END AS deviation
+FROM (SELECT DISTINCT ON (trade_id) * FROM trades) t ASOF LEFT JOIN q ON q.coin_id = t.coin_id AND q.t_ms <= t.trade_ts_ms"""
+
+VOLUME_WEIGHTED_PRICES_HOURLY_SQL = """SELECT coin_id, TIMESTAMP '1970-01-01' + to_hours(trade_ts_ms // 3600000) AS ts,
+       sum(price * quantity) / sum(quantity) AS vwap, sum(quantity) AS volume, sum(price * quantity) AS value_usd, count(*) AS n_trades
+FROM (SELECT DISTINCT ON (trade_id) * FROM trades)
+WHERE price > 0 AND quantity > 0 AND isfinite(price) AND isfinite(quantity) GROUP BY coin_id, trade_ts_ms // 3600000"""

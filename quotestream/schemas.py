@@ -153,12 +153,24 @@ FEATURE_COLUMNS = SILVER_COLUMNS + ["ret_1h", "ma_24", "ma_72", "vol_24h", "zsco
 
 TOP_MOVER_COLUMNS = ["coin_id", "n_hours", "first_price", "last_price", "ret_24h", "vol_24h"]
 
+# Single trades from trading venues.
+TRADE_SCHEMA = T.StructType([
+    T.StructField("trade_id", T.LongType()),
+    T.StructField("venue", T.StringType()),
+    T.StructField("coin_id", T.StringType()),
+    T.StructField("trade_ts_ms", T.LongType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("quantity", T.DoubleType()),
+    T.StructField("side", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "market_messages": MESSAGE_SCHEMA,
     "market_responses": RESPONSE_SCHEMA,
     "fetch_requests": REQUEST_SCHEMA,
     "coin_listing": LISTING_SCHEMA,
     "bronze_ticks": BRONZE_SCHEMA,
+    "trades": TRADE_SCHEMA,
 }
 
 # Mergeable Silver: Silver values with the identity of the tick they came

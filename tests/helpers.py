@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ["coin_listing", "fetch_requests", "market_responses", "market_messages", "bronze_ticks"]
+TABLES = ["coin_listing", "fetch_requests", "market_responses", "market_messages", "bronze_ticks", "trades"]
 
 
 def duck(tables_dir: str):

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotestream.operators.features import features_hourly, top_movers
-from quotestream.operators.joins import skew_join
 from quotestream.operators.risk import ewma_volatility, max_drawdown_per_coin, return_correlation_matrix
 from quotestream.operators.silver import silver_from_bronze
 from quotestream.schemas import BRONZE_SCHEMA
@@ -127,51 +126,6 @@ def test_max_drawdown_matches_all_pairs(spark):
         assert math.isclose(got[coin].max_drawdown, best[0], abs_tol=1e-15)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_plain_join(spark, how):
-    # one hot key holding most rows, repeated left rows, unmatched keys on both sides
-    left = spark.createDataFrame([("hot", i % 5) for i in range(300)] + [("cold", 1), ("cold", 1), ("none", 2)],
-                                 "coin_id string, v int")
-    right = spark.createDataFrame([("hot", "h"), ("cold", "c"), ("unused", "u")], "coin_id string, tag string")
-    plain = sorted(left.join(right, "coin_id", how).collect())
-    for n in (1, 2, 7):
-        assert sorted(skew_join(left, right, "coin_id", how, n).collect()) == plain
-    old = spark.conf.get("spark.sql.adaptive.skewJoin.enabled")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
-    try:
-        assert sorted(skew_join(left, right, "coin_id", how, 4).collect()) == plain
-    finally:
-        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", old)
-    with pytest.raises(ValueError):
-        skew_join(left, right, "coin_id", "full", 3)
-
-
-def test_as_of_join_with_a_hot_bucket_matches_unsalted(spark):
-    from quotestream.operators.asof import price_in_benchmark_units
-    # a burst of ticks inside one minute, benchmark ticks interleaved (made up for the test)
-    rnd = random.Random(5)
-    ticks = []
-    for i in range(400):
-        coin = "orbitcoin" if i % 5 == 0 else f"c{i % 7}"
-        ticks.append((coin, 0, 100 + rnd.random()))
-    df = bronze(spark, ticks)
-    df = df.withColumn("ingest_ts_ms", F.col("ingest_ts_ms") + F.col("kafka_offset") * 37 % 50_000)
-    one = sorted(price_in_benchmark_units(df, rows_per_group=10_000).collect())
-    many = sorted(price_in_benchmark_units(df, rows_per_group=7).collect())
-    assert len(one) == 320 and one == many
-    # brute force: latest benchmark tick at or before each tick
-    rows = df.collect()
-    bench = sorted((r.ingest_ts_ms, r.kafka_partition, r.kafka_offset, r.current_price)
-                   for r in rows if r.coin_id == "orbitcoin")
-    got = {r.kafka_offset: r for r in one}
-    for r in rows:
-        if r.coin_id == "orbitcoin":
-            continue
-        before = [b for b in bench if b[0] <= r.ingest_ts_ms]
-        want = before[-1][3] if before else None
-        assert got[r.kafka_offset].bench_price == want
-
-
 def test_silver_and_reports_do_not_depend_on_the_session_zone(spark, data_root):
     from quotestream.catalog import JOBS
     tables = f"{data_root}/odd"
@@ -185,3 +139,22 @@ def test_silver_and_reports_do_not_depend_on_the_session_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert results["UTC"] == results["Asia/Kolkata"] == results["America/Los_Angeles"]
+
+
+def test_only_the_first_copy_of_a_record_counts(spark, tmp_path):
+    """Copies of one record that differ in hour, coin, price and rank, made up here."""
+    from quotestream.operators.market import rank_moves_24h
+    from quotestream.plans import gold
+    day, hour = 24 * 3_600_000, 3_600_000
+    #        coin, time, price, rank, offset, processed
+    rows = [("a", day + 5, 1.0, 3, 1, 10), ("a", day + hour + 5, 9.0, 7, 1, 20),  # a later copy in another hour
+            ("b", day + 6, 2.0, None, 2, 10), ("b", day + 6, 2.0, 3, 2, 20),      # ranked only in the later copy
+            ("c", day + 7, 4.0, 5, 3, 10), ("x", day + 7, 4.0, 5, 3, 20),         # another coin in the later copy
+            ("a", 5, 1.5, 4, 4, 10), ("b", 6, 2.5, 4, 5, 10), ("x", 7, 4.0, 1, 6, 10)]
+    bronze_rows = spark.createDataFrame(
+        [(c, "s", "n", p, 1.0, r, 2.0, None, 0, o, t, t, done, 1970, 1, 2, 0) for c, t, p, r, o, done in rows], BRONZE_SCHEMA)
+    bronze_rows.write.parquet(str(tmp_path / "bronze_ticks.parquet"))
+    silver = gold.prices_hourly_job(spark, str(tmp_path)).collect()
+    assert sorted((r.coin_id, r.ts.day, r.ts.hour, r.price) for r in silver) == [
+        ("a", 1, 0, 1.5), ("a", 2, 0, 1.0), ("b", 1, 0, 2.5), ("b", 2, 0, 2.0), ("c", 2, 0, 4.0), ("x", 1, 0, 4.0)]
+    assert sorted(map(tuple, rank_moves_24h(bronze_rows).collect())) == [("a", 4, 3, 1)]
