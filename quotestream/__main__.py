@@ -3,12 +3,13 @@
     python -m quotestream list
     python -m quotestream run NAME TABLES_DIR [--show N] [--out PATH]
     python -m quotestream fetch REQUESTS_PATH LANDING_DIR [--max-concurrent N]
+    python -m quotestream poll PLAN_PATH LANDING_DIR CHECKPOINT [--trigger "60 seconds"]
     python -m quotestream publish LANDING_DIR CHECKPOINT --servers HOST:PORT [--topic T]
     python -m quotestream ingest BRONZE_PATH CHECKPOINT --servers HOST:PORT --group G [--topic T]
                                  [--starting-offsets earliest|latest] [--trigger "15 seconds"]
                                  [--quarantine PATH]
 
-``publish`` and ``ingest`` run until stopped, resuming from their checkpoint
+``poll``, ``publish`` and ``ingest`` run until stopped, resuming from their checkpoint
 on restart; ``--available-now`` processes what is available and stops.
 """
 
@@ -23,6 +24,7 @@ from quotestream.session import configure
 from quotestream.sources.files import stream_files
 from quotestream.sources.http import fetch_pages
 from quotestream.sources.kafka import DEFAULT_TOPIC, ConsumerSettings, read_topic_stream
+from quotestream.sources.polling import start_polling
 from quotestream.streaming.bronze import start_bronze_ingest
 from quotestream.streaming.publish import start_publish
 
@@ -40,6 +42,12 @@ def parser() -> argparse.ArgumentParser:
     fetch.add_argument("requests_path")
     fetch.add_argument("landing_dir")
     fetch.add_argument("--max-concurrent", type=int, default=4)
+    poll = sub.add_parser("poll", help="fetch planned polls as they fall due and land the responses")
+    poll.add_argument("plan_path")
+    poll.add_argument("landing_dir")
+    poll.add_argument("checkpoint")
+    poll.add_argument("--trigger", default="60 seconds")
+    poll.add_argument("--available-now", action="store_true")
     pub = sub.add_parser("publish", help="publish landed responses to the topic")
     pub.add_argument("landing_dir")
     pub.add_argument("checkpoint")
@@ -82,6 +90,9 @@ def main(argv=None) -> int:
         requests = spark.read.schema(REQUEST_SCHEMA).parquet(args.requests_path)
         fetched = fetch_pages(requests, max_concurrent=args.max_concurrent)
         fetched.select(*RESPONSE_SCHEMA.fieldNames()).write.mode("append").parquet(args.landing_dir)
+    elif args.cmd == "poll":
+        start_polling(spark, args.plan_path, args.landing_dir, args.checkpoint, available_now=args.available_now,
+                      processing_time=args.trigger).awaitTermination()
     elif args.cmd == "publish":
         responses = stream_files(spark, args.landing_dir, RESPONSE_SCHEMA)
         start_publish(responses, args.checkpoint, args.topic, bootstrap_servers=args.servers,

@@ -72,6 +72,18 @@ def fetch_outcome_summary(responses: DataFrame) -> DataFrame:
     ).select(day_date("d").alias("day"), "outcome", "responses", "retried", "empty_bodies", "mean_attempts"))
 
 
+def request_outcomes(landed: DataFrame) -> DataFrame:
+    """What became of each polled request: ``ok`` with the object elements of its
+    page, ``unanswered`` if no answer came in time, or ``failed``."""
+    objects = F.size(F.filter("elements", lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull()))
+    outcome = (F.when(F.col("usable"), F.lit("ok"))
+               .when(F.col("status").isNull() & F.col("error").startswith("TimeoutError"), F.lit("unanswered"))
+               .otherwise(F.lit("failed")))
+    return with_usability(landed).select(
+        "request_id", "poll_id", "page", outcome.alias("outcome"), F.when(F.col("usable"), F.col("fetched_ts_ms")).alias("fetched_ts_ms"),
+        F.when(F.col("usable"), objects).otherwise(F.lit(0)).alias("n_ticks"))
+
+
 def unanswered_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Planned requests with no landed response of any kind."""
     answered = responses.select("poll_id", "page").distinct()

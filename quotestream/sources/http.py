@@ -29,6 +29,7 @@ DEFAULT_ATTEMPTS = 3
 DEFAULT_DELAY_S = 5.0
 API_KEY_ENV = "MARKET_API_KEY"
 API_KEY_HEADER = "x-api-key"
+REQUEST_ID_HEADER = "x-request-id"
 USER_AGENT = "quotestream/0.1"
 
 FETCH_SCHEMA = T.StructType([
@@ -65,9 +66,13 @@ def http_transport(url: str, headers: dict, timeout: float):
 
 
 def fetch_one(url: str, transport, attempts: int, delay_s: float, timeout: float, clock=time.time,
-              sleep=time.sleep) -> dict:
-    """Try one request up to ``attempts`` times; the outcome as a dict."""
+              sleep=time.sleep, usable=lambda body: True, request_id: str | None = None) -> dict:
+    """Try one request up to ``attempts`` times, until it gets status 200 and a
+    ``usable`` body; the outcome as a dict. ``request_id`` travels in a header,
+    so that a request can be found in the logs of the API's provider."""
     headers = {"User-Agent": USER_AGENT, "Accept": "application/json"}
+    if request_id:
+        headers[REQUEST_ID_HEADER] = request_id
     key = os.environ.get(API_KEY_ENV)
     if key:
         headers[API_KEY_HEADER] = key
@@ -75,14 +80,14 @@ def fetch_one(url: str, transport, attempts: int, delay_s: float, timeout: float
     for n in range(1, attempts + 1):
         try:
             status, body = transport(url, headers, timeout)
-            error = None if status == 200 else f"HTTP {status}"
+            error = f"HTTP {status}" if status != 200 else None if usable(body) else "unusable body"
         except Exception as e:  # I/O failure: no status, no body
             status, body, error = None, None, f"{type(e).__name__}: {e}"
-        if status == 200:
+        if status == 200 and not error:
             break
         if n < attempts:
             sleep(delay_s)
-    return {"fetched_ts_ms": int(clock() * 1000), "status": status, "attempts": n, "body": body,
+    return {"fetched_ts_ms": round(clock() * 1000), "status": status, "attempts": n, "body": body,
             "error": error}
 
 
