@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.llm.tokens import encoder, tokenizer_file
-from quotestream.sources.workspace import new_work_dir
+from quotestream.llm.storage import saved
+from quotestream.llm.tokens import encoder
 
 KEYS = ["source", "lang", "tokenizer"]
 ENTRIES = "doc_id long, source string, lang string, tokenizer string, docs long, tokens long"
@@ -60,13 +60,17 @@ class TokenRollup:
     def apply(self, batch: str, changes: DataFrame) -> None:
         """Commit a batch named by letters, digits and hyphens. ``changes`` has
         one row for each changed document: doc_id, source, lang, tokenizer and
-        its tokens now, or null tokens if it is deleted. Repeated rows count
-        once. Deleting an unknown document changes nothing; rows without a
+        its tokens now, or null tokens if it is deleted. Of several rows for one
+        document and tokenizer the one with most tokens counts, ties going to
+        the last source and language. Deleting an unknown document changes nothing; rows without a
         doc_id are ignored."""
         if not batch.replace("-", "").isalnum():
             raise ValueError(f"not a name for a batch: {batch!r}")
         if batch not in self._finished("entries"):
-            new = changes.where("doc_id IS NOT NULL").select("doc_id", *KEYS, "tokens").dropDuplicates(["doc_id", "tokenizer"])
+            last = F.max(F.struct("tokens", "source", "lang")).alias("last")
+            # saved, since both the new entries and the search for old ones read it, and counting tokens is slow
+            new = saved(changes.where("doc_id IS NOT NULL").groupBy("doc_id", "tokenizer").agg(last)
+                        .select("doc_id", "last.source", "last.lang", "tokenizer", "last.tokens"), "token-changes")
             added = new.where("tokens IS NOT NULL").select("doc_id", *KEYS, F.lit(1).cast("long").alias("docs"), "tokens")
             # what the changed documents have added so far, with the opposite sign
             held = (self._read("entries", ENTRIES).join(new.select("doc_id", "tokenizer"), ["doc_id", "tokenizer"], "left_semi")
@@ -82,17 +86,3 @@ class TokenRollup:
         """Documents and tokens by source, language and tokenizer version."""
         return (self._read("rollups", ROLLUPS).groupBy(*KEYS)
                 .agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")).where("docs <> 0"))
-
-
-def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals of all documents, less those that ``labels`` marks toxic:
-    these are withdrawn in a second batch, which sends only their ids."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    rollup, version = TokenRollup(spark, new_work_dir(spark, "token-counts")), "byte-bpe-50k"
-    rollup.apply("documents", count_tokens(docs, tokenizer_file(), version))
-    nothing = F.lit(None).cast("string")
-    withdrawn = spark.read.parquet(f"{tables_dir}/labels.parquet").where("toxic = 1").select(
-        F.col("doc_id").cast("long").alias("doc_id"), nothing.alias("source"), nothing.alias("lang"),
-        F.lit(version).alias("tokenizer"), F.lit(None).cast("long").alias("tokens"))
-    rollup.apply("withdrawn", withdrawn)
-    return rollup.totals()

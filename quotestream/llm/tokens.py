@@ -3,12 +3,13 @@
 import os
 import re
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 
-#: Pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+#: Pieces whose ids a worker remembers. Common ones come early; whatever comes
+#: later is rare, and is encoded anew for each slice of text.
+REMEMBERED_PIECES = 400_000
 #: Characters of text whose pieces are handled at once.
 SLICE_CHARS = 1 << 20
 _SPACED = re.compile(r"^(?!\n\S)\s|\s\Z")
@@ -38,9 +39,6 @@ class PieceEncoder:
         #: In a byte-level vocabulary, one character stands for one byte.
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
-        self._forget()
-
-    def _forget(self) -> None:
         self._number: dict[str | tuple[str], int] = {}
         self._ids = np.zeros(1 << 20, np.uint32)
         self._ends = np.zeros(1, np.int64)
@@ -82,8 +80,7 @@ class PieceEncoder:
     def _slice(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A string stands for itself after a space, or as it is if it begins
         with a line end; a tuple stands for exactly its text."""
-        if len(self._number) > REMEMBERED_PIECES:
-            self._forget()
+        known, used = len(self._number), len(self._ends)
         pieces, ends = [], [0]
         for text in texts:
             at = len(pieces)
@@ -105,6 +102,10 @@ class PieceEncoder:
         starts, sizes = self._ends[at], self._ends[at + 1] - self._ends[at]
         stops = np.cumsum(sizes)
         ids = self._ids[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)]
+        if len(self._number) > REMEMBERED_PIECES:
+            for piece in [*islice(reversed(self._number), len(self._number) - known)]:
+                del self._number[piece]
+            self._ends = self._ends[:used]
         return ids, np.concatenate([[0], stops])[ends]
 
     def encode(self, texts: list[str | None]):

@@ -238,3 +238,10 @@ def test_odd_rows_and_empty_tables(spark, odd):
         assert decontamination.drop_leaks(docs, items).columns == docs.columns
         assert token_counts.count_tokens(docs, tokenizer_file(), "v").count() == n
         assert decontamination.leaks(docs, items.limit(0)).count() == 0
+
+
+def test_rows_for_one_document_in_a_batch_have_one_winner(spark, tmp_path):
+    rows = [(1, "a", "en", "v", 5), (1, "b", "en", "v", 7), (1, "b", "en", "v", None), (2, "a", "en", "v", None), (3, "a", None, "v", 4), (3, "a", "de", "v", 4)]
+    rollup = token_counts.TokenRollup(spark, str(tmp_path / "winners"))
+    rollup.apply("one", spark.createDataFrame(rows, "doc_id long, source string, lang string, tokenizer string, tokens long"))
+    assert sorted(map(tuple, rollup.totals().collect())) == [("a", "de", "v", 1, 4), ("b", "en", "v", 1, 7)]
