@@ -82,6 +82,8 @@ JOBS = {
     "source_topic_reconciliation_hourly": audits.source_topic_reconciliation_hourly_job,
     "match_trades_to_quotes": reports.match_trades_to_quotes_job,
     "volume_weighted_prices_hourly": reports.volume_weighted_prices_hourly_job,
+    "stream_feed_health": pipelines.stream_feed_health_job,
+    "stream_bronze_unique": pipelines.stream_bronze_unique_job,
 }
 
 STATEMENTS = {

@@ -22,11 +22,13 @@ from quotestream.sources.sinks import read_bronze, write_bronze
 from quotestream.sources.tables import read_table, stream_table
 from quotestream.sources.workspace import new_work_dir
 from quotestream.streaming.bronze import batch_counts, read_quarantine, start_bronze_ingest
+from quotestream.streaming.health import read_feed_health, start_feed_health
 from quotestream.streaming.landing import start_copy, start_raw_landing
 from quotestream.streaming.publish import start_publish
 from quotestream.streaming.runner import run_to_end, start
 from quotestream.streaming.serving import (read_latest_prices, read_quality_metrics, start_latest_prices,
                                            start_quality_metrics)
+from quotestream.streaming.unique import start_unique_ingest
 
 INCREMENTAL_COLUMNS = ["coin_id", "symbol", "name", "current_price", "market_cap", "market_cap_rank",
                        "total_volume", "price_change_percentage_24h", "kafka_partition", "kafka_offset",
@@ -94,6 +96,22 @@ def quality_metrics_60s_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_quality_metrics(spark, f"{work}/metrics")
 
 
+def stream_feed_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct coins and delays of the topic by minute, hour and day, from stored per-minute summaries."""
+    work = new_work_dir(spark, "feed_health")
+    src = stream_table(spark, tables_dir, "market_messages")
+    run_to_end(start_feed_health(src, f"{work}/summaries", f"{work}/checkpoint", available_now=True))
+    return read_feed_health(spark, f"{work}/summaries")
+
+
+def stream_bronze_unique_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records streamed into Bronze with each record exactly once, however late a copy arrives."""
+    work = new_work_dir(spark, "bronze_unique")
+    src = stream_table(spark, tables_dir, "market_messages")
+    run_to_end(start_unique_ingest(src, f"{work}/bronze", f"{work}/identities", f"{work}/checkpoint", available_now=True))
+    return read_bronze(spark, f"{work}/bronze")
+
+
 def stream_latest_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each coin's latest valid tick, kept current by micro-batches."""
     work = new_work_dir(spark, "latest_prices")

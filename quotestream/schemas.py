@@ -227,3 +227,15 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("kafka_offset", T.LongType()), T.StructField("kafka_ts_ms", T.LongType()),
     T.StructField("reject_reason", T.StringType()), T.StructField("value", T.BinaryType()),
 ])
+
+#: One mergeable summary of the topic for each minute of broker time and micro-batch.
+FEED_HEALTH_SCHEMA = T.StructType([
+    T.StructField("minute_ms", T.LongType()), T.StructField("records", T.LongType()), T.StructField("n_lags", T.LongType()),
+    T.StructField("coins", T.BinaryType()), T.StructField("lags", T.BinaryType()), T.StructField("batch_id", T.LongType()),
+])
+
+#: Which topic records the stream has loaded, by the day and batch they came in.
+IDENTITY_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()), T.StructField("kafka_day", T.LongType()), T.StructField("batch_id", T.LongType()),
+])
