@@ -84,6 +84,7 @@ JOBS = {
     "volume_weighted_prices_hourly": reports.volume_weighted_prices_hourly_job,
     "stream_feed_health": pipelines.stream_feed_health_job,
     "stream_bronze_unique": pipelines.stream_bronze_unique_job,
+    "silent_coin_alerts": pipelines.silent_coin_alerts_job,
 }
 
 STATEMENTS = {
@@ -147,4 +148,5 @@ STATEMENTS = {
     "source_topic_reconciliation_hourly": audits.SOURCE_TOPIC_RECONCILIATION_HOURLY_SQL,
     "match_trades_to_quotes": reports.MATCH_TRADES_TO_QUOTES_SQL,
     "volume_weighted_prices_hourly": reports.VOLUME_WEIGHTED_PRICES_HOURLY_SQL,
+    "silent_coin_alerts": pipelines.SILENT_COIN_ALERTS_SQL,
 }

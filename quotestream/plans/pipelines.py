@@ -28,6 +28,7 @@ from quotestream.streaming.publish import start_publish
 from quotestream.streaming.runner import run_to_end, start
 from quotestream.streaming.serving import (read_latest_prices, read_quality_metrics, start_latest_prices,
                                            start_quality_metrics)
+from quotestream.streaming.silence import read_silences, start_silence_alerts
 from quotestream.streaming.unique import start_unique_ingest
 
 INCREMENTAL_COLUMNS = ["coin_id", "symbol", "name", "current_price", "market_cap", "market_cap_rank",
@@ -112,6 +113,14 @@ def stream_bronze_unique_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze(spark, f"{work}/bronze")
 
 
+def silent_coin_alerts_job(spark: SparkSession, tables_dir: str, limit_minutes: int = 60) -> DataFrame:
+    """Every time a coin stopped arriving on the topic for longer than the limit, and when it came back."""
+    work = new_work_dir(spark, "silent_coins")
+    src = stream_table(spark, tables_dir, "market_messages")
+    run_to_end(start_silence_alerts(src, f"{work}/activity", f"{work}/alerts", f"{work}/checkpoint", limit_minutes, available_now=True))
+    return read_silences(spark, f"{work}/activity", limit_minutes)
+
+
 def stream_latest_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each coin's latest valid tick, kept current by micro-batches."""
     work = new_work_dir(spark, "latest_prices")
@@ -303,3 +312,10 @@ FROM ({parsed_messages_sql(source=_NEW_RECORDS)}) WHERE {VALID_TICK_SQL}"""
 STREAM_BRONZE_WITH_QUARANTINE_SQL = f"""SELECT * FROM (
   SELECT topic, kafka_partition, kafka_offset, kafka_ts_ms, {_REJECT_REASON} AS reject_reason, value
   FROM ({parsed_messages_sql()})) WHERE reject_reason IS NOT NULL"""
+
+SILENT_COIN_ALERTS_SQL = """WITH m AS (SELECT decode(key) AS coin_id, "timestamp" AS ts FROM market_messages),
+s AS (SELECT DISTINCT coin_id, ts AS last_seen, lead(ts) OVER (PARTITION BY coin_id ORDER BY ts) AS resumed, (SELECT max(ts) FROM m) AS latest
+      FROM (SELECT DISTINCT * FROM m WHERE coin_id IS NOT NULL))
+SELECT coin_id, last_seen, last_seen + INTERVAL 60 MINUTE AS alert_ts, resumed,
+       (epoch_us(coalesce(resumed, latest)) - epoch_us(last_seen)) // 1000 AS silent_ms
+FROM s WHERE coalesce(resumed, latest) - last_seen > INTERVAL 60 MINUTE"""

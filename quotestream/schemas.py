@@ -204,7 +204,7 @@ QUALITY_COUNTS_SCHEMA = T.StructType(
     + [T.StructField("batch_id", T.LongType())]
 )
 
-# Latest tick per coin, in two alternating slots.
+# Latest tick per coin.
 LATEST_TICK_SCHEMA = T.StructType([
     T.StructField("coin_id", T.StringType()),
     T.StructField("t_ms", T.LongType()),
@@ -213,9 +213,6 @@ LATEST_TICK_SCHEMA = T.StructType([
     T.StructField("market_cap_rank", T.IntegerType()),
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("slot", T.IntegerType()),
 ])
 
 # Bronze written by the stream: one directory level per micro-batch.
@@ -239,3 +236,14 @@ IDENTITY_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()), T.StructField("kafka_day", T.LongType()), T.StructField("batch_id", T.LongType()),
 ])
+
+#: Spans of broker time in which a coin kept arriving, in microseconds.
+ACTIVITY_SCHEMA = T.StructType([
+    T.StructField("coin_id", T.StringType()), T.StructField("first_us", T.LongType()), T.StructField("last_us", T.LongType()),
+])
+
+#: What happened to alerts of silent coins, by micro-batch.
+ALERT_SCHEMA = T.StructType([
+    T.StructField("coin_id", T.StringType()), T.StructField("last_seen", T.TimestampType()), T.StructField("event", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
