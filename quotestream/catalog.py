@@ -85,6 +85,8 @@ JOBS = {
     "stream_feed_health": pipelines.stream_feed_health_job,
     "stream_bronze_unique": pipelines.stream_bronze_unique_job,
     "silent_coin_alerts": pipelines.silent_coin_alerts_job,
+    "cluster_bronze_files": pipelines.cluster_bronze_files_job,
+    "api_schema_drift_daily": audits.api_schema_drift_daily_job,
 }
 
 STATEMENTS = {

@@ -4,7 +4,7 @@ over the tables registered as views."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotestream.operators import quality, reconciliation, responses, topic
+from quotestream.operators import drift, quality, reconciliation, responses, topic
 from quotestream.operators.ticks import parse_valid_ticks
 from quotestream.duckdb_sql import CONSUMER_FIELDS, VALID_TICK_SQL, parsed_messages_sql
 from quotestream.sources.kafka import DEFAULT_TOPIC, ConsumerSettings, select_offset_range
@@ -132,6 +132,11 @@ def unanswered_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.unanswered_requests(read_table(spark, tables_dir, "fetch_requests"), _responses(spark, tables_dir))
 
 
+def api_schema_drift_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, which fields the market API sent, with their types, and which it added, dropped or retyped."""
+    return drift.schema_drift_daily(read_table(spark, tables_dir, "market_responses"))
+
+
 def response_field_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per API field over all coin elements of usable responses: missing, null, blank, quoted-
     number and non-positive counts.

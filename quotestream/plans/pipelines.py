@@ -10,7 +10,7 @@ session's shared checkpoint directory.
 from pyspark.sql import DataFrame, SparkSession
 
 from quotestream.functions.urls import purge_api_keys, purge_api_keys_bytes
-from quotestream.operators import bronze as bronze_ops, reconciliation
+from quotestream.operators import bronze as bronze_ops, clustering, reconciliation
 from quotestream.duckdb_sql import (BRONZE_CLOCK_SQL, ORIGINAL_TICKS_SQL, VALID_TICK_SQL, features_sql,
                                     parsed_messages_sql)
 from quotestream.plans import incremental as inc
@@ -184,6 +184,13 @@ def compact_bronze_files_job(spark: SparkSession, tables_dir: str, max_records_p
     return read_bronze(spark, f"{work}/compacted").select(*BRONZE_COLUMNS)
 
 
+def cluster_bronze_files_job(spark: SparkSession, tables_dir: str, max_rows: int = 100_000) -> DataFrame:
+    """Bronze rewritten into few large files in which filters on time or on coin skip most data."""
+    path = new_work_dir(spark, "bronze_clustered")
+    clustering.cluster_table(read_table(spark, tables_dir, "bronze_ticks"), path, max_rows)
+    return clustering.read_clustered(spark, path)
+
+
 def bronze_partition_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load Bronze into its partitioned layout and list each directory's rows, files and bytes."""
     path = new_work_dir(spark, "bronze_inventory")
