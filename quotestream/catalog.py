@@ -87,6 +87,7 @@ JOBS = {
     "silent_coin_alerts": pipelines.silent_coin_alerts_job,
     "cluster_bronze_files": pipelines.cluster_bronze_files_job,
     "api_schema_drift_daily": audits.api_schema_drift_daily_job,
+    "trace_extreme_prices": audits.trace_extreme_prices_job,
 }
 
 STATEMENTS = {
@@ -151,4 +152,5 @@ STATEMENTS = {
     "match_trades_to_quotes": reports.MATCH_TRADES_TO_QUOTES_SQL,
     "volume_weighted_prices_hourly": reports.VOLUME_WEIGHTED_PRICES_HOURLY_SQL,
     "silent_coin_alerts": pipelines.SILENT_COIN_ALERTS_SQL,
+    "trace_extreme_prices": audits.TRACE_EXTREME_PRICES_SQL,
 }

@@ -4,11 +4,12 @@ over the tables registered as views."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotestream.operators import drift, quality, reconciliation, responses, topic
+from quotestream.operators import drift, lineage, quality, reconciliation, responses, topic
 from quotestream.operators.ticks import parse_valid_ticks
 from quotestream.duckdb_sql import CONSUMER_FIELDS, VALID_TICK_SQL, parsed_messages_sql
 from quotestream.sources.kafka import DEFAULT_TOPIC, ConsumerSettings, select_offset_range
 from quotestream.sources.tables import read_table
+from quotestream.sources.workspace import materialize, new_work_dir
 from quotestream.streaming.serving import classified_by_minute
 
 # Consumer settings used when a job runs against a stored copy of the topic.
@@ -137,6 +138,14 @@ def api_schema_drift_daily_job(spark: SparkSession, tables_dir: str) -> DataFram
     return drift.schema_drift_daily(read_table(spark, tables_dir, "market_responses"))
 
 
+def trace_extreme_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coin's highest and lowest hourly price with the topic record behind it, to tell real extremes from bad quotes."""
+    path = new_work_dir(spark, "record_store")
+    messages = read_table(spark, tables_dir, "market_messages")
+    lineage.store_records(messages, path)
+    return lineage.trace_extremes(spark, path, materialize(lineage.extreme_prices(messages)))
+
+
 def response_field_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per API field over all coin elements of usable responses: missing, null, blank, quoted-
     number and non-positive counts.
@@ -353,3 +362,17 @@ SELECT TIMESTAMP '1970-01-01' + to_hours(h) AS ts, count(f) AS fetched, count(p)
        count(*) FILTER (WHERE p IS NULL) AS lost, count(*) FILTER (WHERE f IS NULL) AS unsourced,
        coalesce(h BETWEEN (SELECT min(h) FROM c WHERE p IS NOT NULL) AND (SELECT max(h) FROM c WHERE p IS NOT NULL),
                 false) AS in_topic_span FROM c GROUP BY h"""
+
+_TRACED_SQL = parsed_messages_sql(["id", "symbol", "name", "current_price", "ingestTimestamp"], "(SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM market_messages)")
+
+TRACE_EXTREME_PRICES_SQL = f"""WITH t AS (SELECT *, coalesce(ingest_ts_ms, kafka_ts_ms) AS t_ms FROM ({_TRACED_SQL}) WHERE {VALID_TICK_SQL}),
+h AS (SELECT DISTINCT ON (coin_id, t_ms // 3600000) *, t_ms // 3600000 AS h FROM t ORDER BY coin_id, t_ms // 3600000, t_ms DESC, kafka_partition DESC, kafka_offset DESC),
+e AS (SELECT DISTINCT ON (coin_id) *, 'high' AS extreme FROM h ORDER BY coin_id, current_price DESC, h),
+l AS (SELECT DISTINCT ON (coin_id) *, 'low' AS extreme FROM h ORDER BY coin_id, current_price, h)
+SELECT coin_id, extreme, TIMESTAMP '1970-01-01' + to_hours(h) AS ts, current_price AS price, kafka_partition, kafka_offset,
+       make_timestamptz(kafka_ts_ms * 1000) AS kafka_ts,
+       CASE WHEN json_type(j, '$.last_updated') = 'VARCHAR' THEN json_extract_string(j, '$.last_updated') END AS last_updated,
+       CASE WHEN json_type(j, '$.high_24h') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.high_24h') AS DOUBLE) END AS high_24h,
+       CASE WHEN json_type(j, '$.low_24h') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.low_24h') AS DOUBLE) END AS low_24h,
+       regexp_replace(regexp_replace(json_extract_string(j, '$.sourceUrl'), '&api_key=[^&]*', ''), '\\?api_key=[^&]*&?', '?') AS source_url
+FROM (SELECT * FROM e UNION ALL SELECT * FROM l)"""

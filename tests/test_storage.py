@@ -9,6 +9,7 @@ import pytest
 
 from quotestream.operators.clustering import cluster_table, read_clustered
 from quotestream.operators.drift import schema_drift_daily
+from quotestream.operators.lineage import find_records, store_records, stored_candidates
 from quotestream.schemas import BRONZE_SCHEMA, RESPONSE_SCHEMA
 from quotestream.sources.tables import read_table
 
@@ -83,3 +84,22 @@ def test_drift_matches_a_walk_through_every_element(spark, data_root):
         rows = [(r.fetched_ts_ms, r.status, r.body) for r in table.collect()]
         assert sorted(map(tuple, schema_drift_daily(table).collect())) == plain_drift(rows)
     assert schema_drift_daily(stored.limit(0)).count() == 0
+
+
+def test_lookups_skip_most_row_groups_and_equal_a_full_scan(spark, tmp_path):
+    path, ids = str(tmp_path / "records"), "topic string, partition int, offset long"
+    text = "".join(random.Random(1).choices("abcdefgh", k=2000))  # long enough for many row groups
+    records = spark.range(20_000).selectExpr("cast(cast(id AS string) AS binary) AS key", f"cast(concat(id, '{text}', sha2(cast(id AS string), 512)) AS binary) AS value", "'t' AS topic",
+                                             "cast(id % 3 AS int) AS partition", "id AS offset", "timestamp_millis(id) AS timestamp")
+    store_records(records.union(records.limit(10)), path, 64 << 10)
+    wanted = spark.createDataFrame([("t", i % 3, i) for i in (5, 6, 11_111)] + [("t", 0, 7), ("other", 2, 5)], ids)
+    assert sorted(r.offset for r in find_records(spark, path, wanted).collect()) == [5, 6, 11_111]
+
+    candidates = stored_candidates(spark, path, wanted).select("identity")
+    candidates.collect()
+    leaves = candidates._jdf.queryExecution().executedPlan().collectLeaves()
+    read = leaves.apply(0).metrics().apply("numOutputRows").value()
+    assert 3 <= read < 20_000 / 4
+    many = records.select("topic", "partition", "offset").where("offset < 1000")
+    assert find_records(spark, path, many).count() == 1000
+    assert find_records(spark, path, wanted.limit(0)).count() == 0
