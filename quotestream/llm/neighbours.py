@@ -2,8 +2,14 @@
 
 A neighbour graph over a bounded sample is cut into parts of equal size with
 few edges between them, and a small network learns which part a vector belongs
-to. Every row goes to its most probable part; a query visits several, and its
-neighbours there are ranked by their exact inner products.
+to, and in which parts a query's neighbours lie. Every row goes to its most
+probable part; a query visits several, and its neighbours there are ranked by
+their exact inner products.
+
+A long vector can have a large inner product with queries that point elsewhere. For
+learning and routing, rows therefore get one more component that makes all of them
+equally long, and queries a zero: then the nearest by angle are those with the
+largest inner products.
 
 Parts are searched in blocks of bounded size on both sides, so one popular part,
 or one very common vector, is the work of many tasks.
@@ -18,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotestream.llm.storage import saved
+
 #: Vectors that the partition is learned from.
 SAMPLE_ROWS = 8192
 #: A part has about so many rows, as far as the sample can tell that many parts apart.
@@ -43,6 +51,16 @@ def _halves(vectors: np.ndarray, rows: np.ndarray, depth: int) -> list[np.ndarra
     return [p for half in np.array_split(order, 2) for p in _halves(vectors, half, depth - 1)]
 
 
+def extended_rows(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Rows of length 1: as a share of the longest, and what is missing."""
+    x = vectors / longest
+    return np.column_stack([x, np.sqrt(np.maximum(0, 1 - (x * x).sum(axis=1)))])
+
+
+def extended_queries(vectors: np.ndarray) -> np.ndarray:
+    return np.column_stack([vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.zeros(len(vectors))])
+
+
 def partition_graph(vectors: np.ndarray, depth: int, rounds: int = 12) -> np.ndarray:
     """A balanced partition of the neighbour graph into 2**depth parts: rows move
     to the part that holds most of their neighbours while it has room."""
@@ -76,13 +94,14 @@ def partition_graph(vectors: np.ndarray, depth: int, rounds: int = 12) -> np.nda
 
 @dataclass
 class Router:
-    """A network with one hidden layer from a vector's direction to its part."""
+    """A network with one hidden layer from an extended vector to parts."""
     weights: list[np.ndarray]
 
     @classmethod
-    def fit(cls, vectors: np.ndarray, part: np.ndarray, parts: int, epochs: int = 30, seed: int = 7) -> "Router":
+    def fit(cls, vectors: np.ndarray, wanted: np.ndarray, epochs: int = 30, seed: int = 7) -> "Router":
+        """Learn the ``wanted`` probabilities of all parts for each vector."""
         random = np.random.default_rng(seed)
-        size = [vectors.shape[1], HIDDEN, parts]
+        size = [vectors.shape[1], HIDDEN, wanted.shape[1]]
         w = [a for i, o in zip(size, size[1:]) for a in (random.normal(0, (2 / i) ** 0.5, (i, o)), np.zeros(o))]
         first, second, step = [np.zeros_like(a) for a in w], [np.zeros_like(a) for a in w], 0
         for _ in range(epochs):
@@ -90,9 +109,7 @@ class Router:
                 step += 1
                 x = vectors[at]
                 hidden = np.maximum(x @ w[0] + w[1], 0)
-                error = cls._softmax(hidden @ w[2] + w[3])
-                error[np.arange(len(at)), part[at]] -= 1
-                error /= len(at)
+                error = (cls._softmax(hidden @ w[2] + w[3]) - wanted[at]) / len(at)
                 back = (error @ w[2].T) * (hidden > 0)
                 for i, g in enumerate((x.T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0))):
                     first[i] += 0.1 * (g - first[i])
@@ -105,8 +122,7 @@ class Router:
         e = np.exp(x - x.max(axis=1, keepdims=True))
         return e / e.sum(axis=1, keepdims=True)
 
-    def probabilities(self, vectors: np.ndarray) -> np.ndarray:
-        x = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    def probabilities(self, x: np.ndarray) -> np.ndarray:
         return self._softmax(np.maximum(x @ self.weights[0] + self.weights[1], 0) @ self.weights[2] + self.weights[3])
 
     def visits(self, vectors: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
@@ -118,10 +134,17 @@ class Router:
         return row, order[row, nth]
 
 
-def learn_partition(sample: np.ndarray, n_rows: int) -> Router:
+def learn_partition(sample: np.ndarray, n_rows: int, longest: float) -> Router:
     depth = max(0, round(math.log2(max(1, min(n_rows / PART_ROWS, MAX_PARTS, len(sample) / 32)))))
-    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    return Router.fit(unit, partition_graph(unit, depth) if depth else np.zeros(len(unit), np.int64), 1 << depth)
+    rows, queries = extended_rows(sample, longest), extended_queries(sample)
+    part = np.eye(1 << depth)[partition_graph(rows, depth) if depth else np.zeros(len(rows), np.int64)]
+    near = np.empty_like(part)
+    for i in range(0, len(queries), 1024):  # where the neighbours of each sampled vector lie, were it a query
+        scores = queries[i:i + 1024] @ rows.T
+        scores[np.arange(len(scores)), np.arange(i, i + len(scores))] = -np.inf
+        k = min(GRAPH_NEIGHBOURS, len(rows))
+        near[i:i + 1024] = part[np.argpartition(-scores, k - 1, axis=1)[:, :k]].mean(axis=1)
+    return Router.fit(np.concatenate([rows, queries]), np.concatenate([part, near]))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -157,18 +180,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
               .where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0))
               .select(F.col("vec_id").cast("long").alias("vec_id"), numbers.alias("embedding"), is_query.alias("is_query"))
               .dropDuplicates(["vec_id"]))
-    n_rows = usable.count()
+    usable = saved(usable, "vectors")
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    n_rows, longest = usable.agg(F.count("*"), F.max(length)).first()
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
     if not n_rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    router = spark.sparkContext.broadcast(learn_partition(_matrix(sample.column(0).combine_chunks()), n_rows))
+    router = spark.sparkContext.broadcast(learn_partition(_matrix(sample.column(0).combine_chunks()), n_rows, longest))
 
     def placed(visiting: bool):
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
                     x = _matrix(batch.column("embedding"))
-                    row, part = router.value.visits(x, share) if visiting else (np.arange(len(x)), router.value.probabilities(x).argmax(axis=1))
+                    row, part = (router.value.visits(extended_queries(x), share) if visiting
+                                 else (np.arange(len(x)), router.value.probabilities(extended_rows(x, longest)).argmax(axis=1)))
                     yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(part)], ["vec_id", "embedding", "part"])
         return place
 

@@ -189,6 +189,23 @@ def test_neighbours_match_brute_force_with_ties(spark):
     assert len(got) == 300
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.5])
+def test_routing_finds_neighbours_of_any_length(spark, monkeypatch, spread):
+    """Clustered vectors in 16 parts, of equal or clearly different lengths."""
+    monkeypatch.setattr(neighbours, "PART_ROWS", 500)
+    make = np.random.default_rng(4)
+    vectors = make.normal(size=(60, 24))[make.integers(0, 60, 8000)] + 0.6 * make.normal(size=(8000, 24))
+    vectors *= np.exp(spread * make.normal(size=(8000, 1))) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(400), np.arange(0, 8000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([len(got[20 * i] & {*b.tolist()}) / 20 for i, b in enumerate(best)]) >= 0.95
+
+
 def test_personal_data_and_the_words_around_it(spark):
     """All addresses, numbers and names are made up."""
     texts = ["a@b.c_x@d.e 😀 q@w.er.t", "1.2.3.4.5.6.7.8 300.1.1.1", "4111 1111 1111 1111 4111-1111-1111-1112", "+1 (555) 010-9999 +12", None]
