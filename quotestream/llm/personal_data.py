@@ -17,7 +17,7 @@ Everything is a DataFrame expression. Positions count code points.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotestream.llm.storage import saved
@@ -97,6 +97,27 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
+def _held_words(found: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, entity, term): each document's entities with each word
+    that it has outside of them."""
+    return (found.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                         F.explode(F.array_distinct(F.transform("entities", lambda e: F.xxhash64(e["kind"], e["value"])))).alias("entity"),
+                         _words(_replaced("entities", lambda e: F.lit(" "))).alias("words"))
+            .select("doc_id", "text_hash", "entity", F.explode("words").alias("term")))
+
+
+def _word_places(found: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, start, end, value) of every word of each text. Places add
+    up over rows, so a long text costs no more for each word than a short one."""
+    run = r"[\p{L}\p{N}]+"
+    words, gaps = F.regexp_extract_all("text", F.lit(run), F.lit(0)), F.transform(F.split("text", run, -1), F.length)
+    rows = (found.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
+            .select("doc_id", "text_hash", F.posexplode(F.arrays_zip(words.alias("value"), F.slice(gaps, 1, F.size(words)).alias("gap"))).alias("i", "w")))
+    length = F.length("w.value")
+    end = F.sum(F.col("w.gap") + length).over(Window.partitionBy("doc_id", "text_hash").orderBy("i")).cast("int")
+    return rows.select("doc_id", "text_hash", end.alias("end"), F.col("w.value").alias("value")).withColumn("start", F.col("end") - F.length("value"))
+
+
 def disclosures(found: DataFrame, docs: DataFrame, share: float = GENERALISE_SHARE) -> DataFrame:
     """(entity, term, share) for words that reveal an entity, wherever in its
     documents they stand outside of entities. ``found`` are the documents with
@@ -126,20 +147,17 @@ def personal_data(docs: DataFrame) -> DataFrame:
     marked = with_entities(docs.select("doc_id", "text"))
     # only texts with entities are needed further on
     marked = saved(marked.withColumn("text", F.when(F.size("entities") > 0, F.col("text"))), "entities")
-    telling = disclosures(marked.where("text IS NOT NULL"), docs)
-    held = marked.where("text IS NOT NULL").select("doc_id", F.explode("entities").alias("e")).select(
-        "doc_id", F.xxhash64("e.kind", "e.value").alias("entity")).distinct()
-    terms = (held.join(telling, "entity").groupBy("doc_id", "term").agg(F.max("share").alias("share"))
-             .groupBy("doc_id").agg(*[F.collect_set(F.when(F.col("share").between(a, b), F.col("term"))).alias(k)
-                                      for k, a, b in (("generalise", GENERALISE_SHARE, REMOVE_SHARE - 1e-12), ("remove", REMOVE_SHARE, 1.0))]))
-    rows = marked.join(terms, "doc_id", "left")
-    spans = [F.col("entities")]
-    for rank, kind in enumerate(("generalise", "remove"), len(PATTERNS)):
-        pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(kind, "|"), F.lit(r")(?![\p{L}\p{N}])"))
-        rows = rows.withColumn(f"_{kind}", F.when(F.size(kind) > 0, F.regexp_extract_all("text", pattern, F.lit(0))))
-        spans.append(F.coalesce(F.when(F.size(kind) > 0, _located(F.col("text"), pattern, F.col(f"_{kind}"), kind, rank)),
-                                F.array().cast(f"array<{_SPAN}>")))
-    return rows.select("doc_id", "text", "entities", F.array_sort(F.concat(*spans)).alias("spans"))
+    found = marked.where("text IS NOT NULL")
+    telling = disclosures(found, docs)
+    # joined on entity and word, so a document meets only words that it has, however many others hold its entities
+    terms = (_held_words(found).join(telling, ["entity", "term"]).groupBy("doc_id", "text_hash", "term").agg(F.max("share").alias("share")))
+    removed = F.col("share") >= REMOVE_SHARE - 1e-12
+    span = F.struct("start", F.when(removed, len(PATTERNS) + 1).otherwise(len(PATTERNS)).alias("rank"),
+                    F.when(removed, "remove").otherwise("generalise").alias("kind"), "end", "value")
+    revealing = (_word_places(found).withColumn("term", F.lower("value")).join(terms, ["doc_id", "text_hash", "term"])
+                 .groupBy("doc_id", "text_hash").agg(F.collect_list(span).cast(f"array<{_SPAN}>").alias("revealing")))
+    return (marked.withColumn("text_hash", F.xxhash64("text")).join(revealing, ["doc_id", "text_hash"], "left")
+            .select("doc_id", "text", "entities", F.array_sort(F.concat("entities", F.coalesce("revealing", F.array().cast(f"array<{_SPAN}>")))).alias("spans")))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
