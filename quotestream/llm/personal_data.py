@@ -50,9 +50,10 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.length(digits).between(10, 15) if kind == "phone" else F.lit(True)
 
 
-def _located(text: Column, pattern: str | Column, found: Column, kind: str, rank: int) -> Column:
-    """The matches ``found`` of a pattern as spans: a match starts where the
-    text between it and the one before ends."""
+def _located(text: Column, pattern: str, found: Column, kind: str, rank: int) -> Column:
+    """The valid ones among the matches ``found`` of a pattern, as spans: a match
+    starts where the text between it and the one before ends. A match that fails
+    its check leaves the list as it is, so texts full of numbers cost no copies."""
     between = F.transform(F.split(text, pattern, -1), F.length)
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
 
@@ -60,23 +61,20 @@ def _located(text: Column, pattern: str | Column, found: Column, kind: str, rank
         begin = so_far["at"] + pair["gap"]
         end = begin + F.length(pair["value"])
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).cast(f"array<{_SPAN}>").alias("spans"))
+        longer = F.concat(so_far["spans"], F.array(span)).cast(f"array<{_SPAN}>")
+        return F.struct(end.alias("at"), F.when(_is_valid(kind, pair["value"]), longer).otherwise(so_far["spans"]).alias("spans"))
 
     pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
     return F.when(F.size(found) > 0, F.aggregate(pairs, start, add, lambda x: x["spans"])).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
-def _checked(spans: Column, kind: str) -> Column:
-    return F.filter(spans, lambda s: _is_valid(kind, s["value"]))
-
-
 def with_entities(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with a column ``entities``: an array of spans
     (start, rank, kind, end, value) by start, then kind. Matches of a kind never
     overlap; those that fail its check are dropped. A null text has none."""
     whole = docs.withColumn("text", F.coalesce("text", F.lit("")))
     found = whole.withColumns({f"_{k}": F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, p in PATTERNS.items()})
-    spans = [_checked(_located(F.col("text"), p, F.col(f"_{k}"), k, i), k) for i, (k, p) in enumerate(PATTERNS.items())]
+    spans = [_located(F.col("text"), p, F.col(f"_{k}"), k, i) for i, (k, p) in enumerate(PATTERNS.items())]
     return found.select(*whole.columns, F.array_sort(F.concat(*spans)).alias("entities"))
 
 

@@ -214,13 +214,33 @@ def test_personal_data_and_the_words_around_it(spark):
     found = lambda i: [(s.kind, s.start, s.end) for s in got[i].entities]
     assert found(0) == [("email", 0, 5), ("email", 5, 11), ("email", 14, 22)]
     assert found(1) == [("ip", 0, 7), ("ip", 8, 15)]
-    assert found(2) == [("card", 0, 19)] or found(2) == []
+    assert found(2) == []  # one match of 32 digits, which fails; nothing inside it is tried
     assert found(3) == [("phone", 0, 17)] and found(4) == []
     assert {s.value for s in got[5].spans} >= {"Zorblatt", "za@b.co"} and not got[20].spans
     safe = personal_data.sanitised(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
     assert all("Zorblatt" not in r.text and "za@b.co" not in r.text for r in safe)
 
 
+def test_patterns_match_regular_expressions_on_whole_texts(spark):
+    """Addresses and numbers put together at random, against Python's own matches."""
+    choose = random.Random(8)
+    pieces = ["a@b.co", "x.y@z-1.de.fr", "@", ".", "1.2.3.4", "300.1.2.3", "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-9999", "+", "12-34", "é", "😀", " ", " ", "w", "7"]
+    texts = ["".join(choose.choices(pieces, k=choose.randrange(30))) for _ in range(400)] + [None, "", "1.2.3.4 12-34 " * 2000]
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind, value):
+        digits = [int(c) for c in value if c.isdigit()]
+        luhn = sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return {"email": True, "ip": all(int(p) <= 255 for p in value.split(".")) if kind == "ip" else None,
+                "card": 14 <= len(digits) <= 19 and luhn, "phone": 10 <= len(digits) <= 15}[kind]
+
+    got = personal_data.with_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in got:
+        expected = sorted((m.start(), i, k, m.end()) for i, (k, p) in enumerate(plain.items()) for m in re.finditer(p, texts[r.doc_id] or "") if valid(k, m[0]))
+        assert [(s.start, s.rank, s.kind, s.end) for s in r.entities] == expected
+
+
 def test_a_single_document_gives_its_address_away(spark):
     """The address and the name are made up."""
     plain = "these are plain words that stand in every text " * 4
