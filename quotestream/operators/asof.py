@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotestream.operators.hot_keys import fair_share, hot_keys, key_hash
 from quotestream.operators.silver import original_ticks
+from quotestream.sources.workspace import materialize
 
 
 def _cuts(rows: DataFrame, keys: list[str], hot_share: float) -> DataFrame:
@@ -66,7 +67,8 @@ def asof_join(left: DataFrame, right: DataFrame, on: list[str], left_time: str,
 
 def price_in_benchmark_units(bronze: DataFrame, benchmark: str = "orbitcoin", hot_share: float | None = None) -> DataFrame:
     """Every other coin's tick in units of the benchmark coin's latest price."""
-    ticks = original_ticks(bronze, "coin_id", "current_price").withColumn("market", F.lit(0))
+    # read several times: to find hot keys, to cut them and to join
+    ticks = materialize(original_ticks(bronze, "coin_id", "current_price").withColumn("market", F.lit(0)))
     is_benchmark = F.col("coin_id") == F.lit(benchmark)
     quotes = ticks.where(is_benchmark).select("market", "t_ms", "kafka_partition", "kafka_offset", "current_price")
     joined = asof_join(ticks.where(~is_benchmark), quotes, ["market"], "t_ms", "t_ms", ["kafka_partition", "kafka_offset"], hot_share)
