@@ -3,8 +3,8 @@
 Requests are a DataFrame (one row per planned page); ``mapInPandas`` runs the
 fetches inside tasks, so the work spreads over the cluster and the number of
 partitions caps how many requests run at once (the API's rate limit). Each
-request is tried up to ``attempts`` times, ``delay_s`` apart; only status
-200 succeeds. Every request gives exactly one row: the successful response,
+request is tried up to ``attempts`` times, ``delay_s`` apart, while its task
+goes on with others; only status 200 succeeds. Every request gives exactly one row: the successful response,
 or the last failure with its status and error. The API key travels only in a
 request header, read from an environment variable on the executors, never
 in the URL.
@@ -18,6 +18,9 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,6 +34,8 @@ API_KEY_ENV = "MARKET_API_KEY"
 API_KEY_HEADER = "x-api-key"
 REQUEST_ID_HEADER = "x-request-id"
 USER_AGENT = "quotestream/0.1"
+#: Fetched pages that a task holds before it passes them on.
+PAGES_AT_ONCE = 100
 
 FETCH_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -65,30 +70,53 @@ def http_transport(url: str, headers: dict, timeout: float):
         return e.code, e.read().decode("utf-8", "replace")
 
 
-def fetch_one(url: str, transport, attempts: int, delay_s: float, timeout: float, clock=time.time,
-              sleep=time.sleep, usable=lambda body: True, request_id: str | None = None) -> dict:
-    """Try one request up to ``attempts`` times, until it gets status 200 and a
-    ``usable`` body; the outcome as a dict. ``request_id`` travels in a header,
-    so that a request can be found in the logs of the API's provider."""
+def _try(url: str, transport, timeout: float, usable, request_id: str | None) -> dict:
+    """Status, body and error of a single try; the error is None if it succeeds."""
     headers = {"User-Agent": USER_AGENT, "Accept": "application/json"}
     if request_id:
         headers[REQUEST_ID_HEADER] = request_id
     key = os.environ.get(API_KEY_ENV)
     if key:
         headers[API_KEY_HEADER] = key
-    status, body, error = None, None, None
-    for n in range(1, attempts + 1):
-        try:
-            status, body = transport(url, headers, timeout)
-            error = f"HTTP {status}" if status != 200 else None if usable(body) else "unusable body"
-        except Exception as e:  # I/O failure: no status, no body
-            status, body, error = None, None, f"{type(e).__name__}: {e}"
-        if status == 200 and not error:
-            break
-        if n < attempts:
-            sleep(delay_s)
-    return {"fetched_ts_ms": round(clock() * 1000), "status": status, "attempts": n, "body": body,
-            "error": error}
+    try:
+        status, body = transport(url, headers, timeout)
+        error = f"HTTP {status}" if status != 200 else None if usable(body) else "unusable body"
+    except Exception as e:  # I/O failure: no status, no body
+        status, body, error = None, None, f"{type(e).__name__}: {e}"
+    return {"status": status, "body": body, "error": error}
+
+
+def fetch_each(requests: Iterable[dict], transport, attempts: int, delay_s: float, timeout: float, clock=time.time,
+               sleep=time.sleep, usable=lambda body: True) -> Iterator[dict]:
+    """Try each request (``url``, perhaps ``request_id_header``) up to ``attempts``
+    times, ``delay_s`` apart, until it gets status 200 and a ``usable`` body; yields
+    each with its outcome. One request runs at a time, but while some wait for their
+    next try, others are fetched. The id travels in a header, so that a request can
+    be found in the logs of the API's provider."""
+    fresh, waiting = iter(requests), deque()  # all wait equally long, so the first one is due first
+    more = True
+    while more or waiting:
+        if waiting and (not more or waiting[0][0] <= time.monotonic()):
+            due, request, n = waiting.popleft()
+            sleep(max(0.0, due - time.monotonic()))
+        else:
+            request, n = next(fresh, None), 1
+            if request is None:
+                more = False
+                continue
+        result = _try(request["url"], transport, timeout, usable, request.get("request_id_header"))
+        if result["error"] and n < attempts:
+            waiting.append((time.monotonic() + delay_s, request, n + 1))
+        else:
+            yield request | {"fetched_ts_ms": round(clock() * 1000), "attempts": n} | result
+
+
+def fetch_one(url: str, transport, attempts: int, delay_s: float, timeout: float, clock=time.time,
+              sleep=time.sleep, usable=lambda body: True, request_id: str | None = None) -> dict:
+    """The outcome of a single request, tried as ``fetch_each`` does."""
+    request = {"url": url, "request_id_header": request_id}
+    outcome = next(fetch_each([request], transport, attempts, delay_s, timeout, clock, sleep, usable))
+    return {k: v for k, v in outcome.items() if k not in request}
 
 
 def fetch_pages(requests: DataFrame, base_url: str = DEFAULT_BASE_URL, transport=http_transport,
@@ -101,14 +129,10 @@ def fetch_pages(requests: DataFrame, base_url: str = DEFAULT_BASE_URL, transport
         reqs = reqs.repartition(int(max_concurrent), F.col("request_id"))
 
     def run(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                url = request_url(base_url, row)
-                res = fetch_one(url, transport, attempts, delay_s, timeout)
-                out.append({"request_id": row["request_id"], "poll_id": row["poll_id"], "page": row["page"],
-                            "url": url, **res})
-            yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields]).astype(
+        planned = (row | {"url": request_url(base_url, row)} for pdf in batches for row in pdf.to_dict("records"))
+        fetched = fetch_each(planned, transport, attempts, delay_s, timeout)
+        while some := [*islice(fetched, PAGES_AT_ONCE)]:
+            yield pd.DataFrame(some, columns=[f.name for f in FETCH_SCHEMA.fields]).astype(
                 {"status": "Int32", "attempts": "Int32", "page": "Int32"})
 
     return reqs.mapInPandas(run, FETCH_SCHEMA)

@@ -1,6 +1,7 @@
 """Fetching pages, snapshot messages and credential handling."""
 
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from quotestream.functions.urls import has_api_key, strip_api_key
 from quotestream.operators.ticks import parse_valid_ticks
 from quotestream.operators.snapshots import record_key, snapshot_messages
 from quotestream.schemas import MESSAGE_SCHEMA, REQUEST_SCHEMA, RESPONSE_SCHEMA
-from quotestream.sources.http import fetch_one, fetch_pages
+from quotestream.sources.http import fetch_each, fetch_one, fetch_pages
 
 
 class ScriptedTransport:
@@ -40,6 +41,16 @@ def test_three_failures_give_one_error_row():
     assert res["status"] is None and res["body"] is None and "connection reset" in res["error"]
 
 
+def test_other_requests_run_while_some_wait_for_their_next_try():
+    """Forty refused requests wait together, not one after the other."""
+    slept = []
+    began = time.monotonic()
+    out = list(fetch_each(({"url": f"https://x.example/{i}"} for i in range(40)), ScriptedTransport([500]), 3, 0.2, 1,
+                          sleep=lambda s: (slept.append(s), time.sleep(s))))
+    assert [r["attempts"] for r in out] == [3] * 40 and {r["url"] for r in out} == {f"https://x.example/{i}" for i in range(40)}
+    assert 0.4 <= time.monotonic() - began and sum(slept) < 1
+
+
 def always_ok(url, headers, timeout):
     return 200, json.dumps([{"id": "quartzite", "symbol": "qtz", "name": "Quartzite", "current_price": 1.0}])
 
