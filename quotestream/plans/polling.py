@@ -48,7 +48,8 @@ def poll_market_continuously_job(spark: SparkSession, tables_dir: str) -> DataFr
     return what became of each request."""
     work = new_work_dir(spark, "polls")
     responses = read_table(spark, tables_dir, "market_responses")
-    responses.withColumn("poll", responses["poll_id"]).repartition("poll").write.partitionBy("poll").parquet(f"{work}/api")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))  # explicit, or a few tasks would write all folders
+    responses.withColumn("poll", responses["poll_id"]).repartition(n, "poll").write.partitionBy("poll").parquet(f"{work}/api")
     api = StoredApi(f"{work}/api")
     source = poll_source(transport=api, clock=api.clock, delay_s=0)  # nothing to wait for
     run_to_end(start_polling(spark, table_path(tables_dir, "fetch_requests"), f"{work}/landed", f"{work}/polls", source, available_now=True))

@@ -1,8 +1,8 @@
 """The market API as an endless stream of planned polls.
 
 A poll is a set of page requests that the plan gives one ``poll_id``. The source
-is a Spark streaming source: an offset is the last poll that is done, and each
-page is a partition, fetched by a task. Spark writes down which polls a
+is a Spark streaming source: an offset is the last poll that is done, and its pages
+are dealt to a bounded number of tasks, each of which fetches one at a time. Spark writes down which polls a
 micro-batch takes before it fetches any page, and commits them once all pages
 are done, so a restart continues with the first poll that isn't, and no poll is
 skipped. A page that fails gives a row that says so; its poll goes on without it.
@@ -21,11 +21,13 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.streaming import StreamingQuery
 
 from quotestream.schemas import REQUEST_SCHEMA
-from quotestream.sources.http import (DEFAULT_ATTEMPTS, DEFAULT_BASE_URL, DEFAULT_DELAY_S, FETCH_SCHEMA, fetch_one,
+from quotestream.sources.http import (DEFAULT_ATTEMPTS, DEFAULT_BASE_URL, DEFAULT_DELAY_S, FETCH_SCHEMA, fetch_each,
                                       http_transport, request_url)
 from quotestream.streaming.landing import start_copy
 
 SOURCE_NAME = "market_polls"
+#: Tasks of a micro-batch, and so requests that run at once.
+DEFAULT_MAX_CONCURRENT = 64
 
 
 def is_array(body: str | None) -> bool:
@@ -55,8 +57,8 @@ def planned_requests(plan: str, after: int | None, until: int | None = None, col
 
 
 class _Polls(DataSourceStreamReader):
-    def __init__(self, options: dict, fetch):
-        self._plan, self._fetch = options["plan"], fetch
+    def __init__(self, options: dict, fetch, max_concurrent: int):
+        self._plan, self._fetch, self._max_concurrent = options["plan"], fetch, max_concurrent
         self._last = None
 
     def initialOffset(self) -> dict:
@@ -70,21 +72,23 @@ class _Polls(DataSourceStreamReader):
         return {"poll": self._last}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(r) for r in planned_requests(self._plan, start["poll"], end["poll"])]
+        requests = planned_requests(self._plan, start["poll"], end["poll"])
+        n = min(len(requests), self._max_concurrent)
+        return [InputPartition(requests[i::n]) for i in range(n)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        row = partition.value | self._fetch(partition.value)
-        yield tuple(row[name] for name in FETCH_SCHEMA.fieldNames())
+        for row in self._fetch(partition.value):
+            yield tuple(row[name] for name in FETCH_SCHEMA.fieldNames())
 
 
 def poll_source(base_url: str = DEFAULT_BASE_URL, transport=http_transport, attempts: int = DEFAULT_ATTEMPTS,
-                delay_s: float = DEFAULT_DELAY_S, timeout: float = 10.0, clock=time.time) -> type[DataSource]:
+                delay_s: float = DEFAULT_DELAY_S, timeout: float = 10.0, clock=time.time,
+                max_concurrent: int = DEFAULT_MAX_CONCURRENT) -> type[DataSource]:
     """The source to register with a session. Its option ``plan`` names the
     table of requests."""
-    def fetch(request: dict) -> dict:
-        url = request_url(base_url, request)
-        return {"url": url} | fetch_one(url, transport, attempts, delay_s, timeout, clock, usable=is_array,
-                                        request_id=f"{request['poll_id']}-{request['page']}")
+    def fetch(requests: list[dict]) -> Iterator[dict]:
+        planned = (r | {"url": request_url(base_url, r), "request_id_header": f"{r['poll_id']}-{r['page']}"} for r in requests)
+        return fetch_each(planned, transport, attempts, delay_s, timeout, clock, usable=is_array)
 
     class MarketPolls(DataSource):
         @classmethod
@@ -95,7 +99,7 @@ def poll_source(base_url: str = DEFAULT_BASE_URL, transport=http_transport, atte
             return FETCH_SCHEMA
 
         def streamReader(self, schema) -> DataSourceStreamReader:
-            return _Polls(self.options, fetch)
+            return _Polls(self.options, fetch, max_concurrent)
 
     return MarketPolls
 
