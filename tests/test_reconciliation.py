@@ -68,6 +68,24 @@ def test_repair_clears_directories_with_escaped_names(spark, awkward_bronze, tmp
     assert_same_rows(read_bronze(spark, path).collect(), first.collect())
 
 
+def test_small_rows_in_many_directories_are_written_by_several_tasks(spark, awkward_bronze, tmp_path):
+    path = str(tmp_path / "bronze")
+    write_bronze(awkward_bronze.withColumn("hour", F.pmod("kafka_offset", F.lit(24)).cast("int")), path)
+    tasks = {re.match(r"part-(\d+)", f)[1] for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+    assert len(tasks) > 1
+
+
+def test_repair_keeps_rows_without_coin_or_offset(spark, awkward_bronze, tmp_path):
+    path = str(tmp_path / "bronze")
+    first = awkward_bronze.dropDuplicates(["kafka_partition", "kafka_offset"]).withColumns({
+        "coin_id": F.when(F.pmod("kafka_offset", F.lit(2)) == 0, F.col("coin_id")), "hour": F.lit(1), "day": F.lit(1)}).checkpoint()
+    unknown = first.limit(3).withColumn("kafka_offset", F.lit(None).cast("long")).checkpoint()
+    kept = first.unionByName(unknown).unionByName(unknown)
+    write_bronze(kept.unionByName(first.limit(5).withColumn("processing_ts_ms", F.col("processing_ts_ms") + 1)), path)
+    bronze_ops.repair_bronze_table(spark, path).collect()
+    assert_same_rows(read_bronze(spark, path).collect(), kept.collect())
+
+
 def test_large_directories_are_compacted_into_full_files(spark, awkward_bronze, tmp_path):
     src, dst = str(tmp_path / "small"), str(tmp_path / "compacted")
     same = awkward_bronze.withColumns({c: F.lit(1) for c in ("year", "month", "day", "hour")})
