@@ -166,6 +166,20 @@ def test_kneser_ney_probabilities_add_up():
         assert np.exp(model.log_probabilities(hashes, firsts)[firsts[1:] - 1]).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("frequent", [0, 40, 1 << 20])
+def test_perplexities_follow_from_all_trusted_text(spark, frequent):
+    """Counts of a Spark table give what a model of the same texts in memory gives."""
+    texts = [words(60, i, 12) for i in range(30)] + ["w1 " * 9000, "w1", "", None]
+    others = [words(40, i, 20) for i in range(50, 60)] + ["w1", "never seen", "", None]
+    table = lambda of: spark.createDataFrame([(i, t, "en") for i, t in enumerate(of)], "doc_id long, text string, lang string")
+    found = quality.perplexities(table(others), quality.count_ngrams(table(texts)), frequent)
+    model = quality.train(pa.array(texts))
+    for i, _, perplexity in found.collect():
+        hashes, firsts = word_hashes(pa.array([others[i]]), quality.NOT_SPACE, lower=False)
+        assert perplexity == (pytest.approx(np.exp(-model.log_probabilities(hashes, firsts).mean())) if len(hashes) else None)
+    assert found.count() == len(others)
+
+
 def test_window_probabilities_and_word_order(spark):
     pattern = "the cat sat on the mat and the dog ran to the door "
     docs = spark.createDataFrame([(i, pattern * 20) for i in range(20)] + [(99, None)], "doc_id long, text string")
