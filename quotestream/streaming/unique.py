@@ -15,7 +15,7 @@ from quotestream.functions.time import MS_PER_DAY, floor_div
 from quotestream.operators.ticks import parse_ticks, valid_ticks, with_processing_time
 from quotestream.schemas import BRONZE_COLUMNS, IDENTITY_SCHEMA
 from quotestream.sources.sinks import DEFAULT_MAX_RECORDS_PER_FILE, read_or_empty
-from quotestream.streaming.bronze import write_bronze_batch
+from quotestream.streaming.bronze import dealt_out, write_bronze_batch
 from quotestream.streaming.runner import start
 
 IDENTITY = ["topic", "kafka_partition", "kafka_offset"]
@@ -24,7 +24,7 @@ REMEMBERED_MINUTES = 60
 
 def unique_stream(records: DataFrame, minutes: int = REMEMBERED_MINUTES) -> DataFrame:
     """Valid, stamped ticks without the copies that arrive within ``minutes``."""
-    ticks = with_processing_time(valid_ticks(parse_ticks(records, keep=("topic",))))
+    ticks = with_processing_time(valid_ticks(parse_ticks(dealt_out(records), keep=("topic",))))
     return (ticks.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", f"{int(minutes)} minutes")
             .dropDuplicatesWithinWatermark(IDENTITY).drop("arrived"))
 

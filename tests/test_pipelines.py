@@ -5,17 +5,18 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotestream.operators import bronze as bronze_ops
 from quotestream.operators.features import features_hourly, public_features
 from quotestream.operators.ticks import parse_valid_ticks
 from quotestream.plans import gold, incremental as inc, pipelines
-from quotestream.schemas import BRONZE_COLUMNS, MESSAGE_SCHEMA, PARSED_TICK_COLUMNS
+from quotestream.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, MESSAGE_SCHEMA, PARSED_TICK_COLUMNS
 from quotestream.sources.files import stream_files
 from quotestream.sources.sinks import read_bronze, write_bronze
 from quotestream.sources.tables import read_table
-from quotestream.streaming.bronze import start_bronze_ingest, write_bronze_batch
+from quotestream.streaming.bronze import bronze_stream, start_bronze_ingest, write_bronze_batch
 from quotestream.streaming.landing import start_copy
 from quotestream.streaming.runner import run_to_end
 from quotestream.streaming.serving import latest_ticks, read_latest_prices, write_latest_batch
@@ -71,6 +72,24 @@ def test_replayed_bronze_batch_adds_nothing(spark, data_root, tmp_path):
     assert read_bronze(spark, str(tmp_path / "bronze")).count() == n == batch.count()
 
 
+@pytest.mark.parametrize("parsed", [bronze_stream])
+def test_one_landed_file_is_parsed_by_many_tasks(spark, data_root, parsed):
+    messages = read_table(spark, f"{data_root}/sf0.01", "market_messages").coalesce(1)
+    found = parsed(messages).groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) == 8 and max(r["count"] for r in found) < sum(r["count"] for r in found) / 4
+
+
+def test_a_directory_has_no_more_files_than_its_rows_need(spark, tmp_path):
+    row = lambda coin, offset: (coin, "s", "n", 1.0, None, None, None, None, 0, offset, 5, None, 7, 1970, 1, 1, 0)
+    rows = [row("sparse", i * 1000 + 1) for i in range(10)] + [row("large", i) for i in range(40)]
+    write = write_bronze_batch(str(tmp_path / "batch"), max_records_per_file=10)
+    write(spark.createDataFrame(rows, BRONZE_SCHEMA), 0)
+    write_bronze(spark.createDataFrame(rows, BRONZE_SCHEMA), str(tmp_path / "table"), max_records_per_file=10)
+    for path in ("batch", "table"):
+        files = bronze_ops.partition_inventory(spark, str(tmp_path / path)).collect()
+        assert {r.coin_id: (r.rows, r.data_files) for r in files} == {"sparse": (10, 1), "large": (40, 4)}
+
+
 def test_file_limit_per_trigger_and_restart(spark, data_root, tmp_path):
     responses = read_table(spark, f"{data_root}/sf0.01", "market_responses")
     landing = str(tmp_path / "landing")
