@@ -16,7 +16,7 @@ from quotestream.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, MESSAGE_SCHEMA, P
 from quotestream.sources.files import stream_files
 from quotestream.sources.sinks import read_bronze, write_bronze
 from quotestream.sources.tables import read_table
-from quotestream.streaming.bronze import bronze_stream, start_bronze_ingest, write_bronze_batch
+from quotestream.streaming.bronze import bronze_stream, flagged_stream, start_bronze_ingest, write_bronze_batch
 from quotestream.streaming.landing import start_copy
 from quotestream.streaming.runner import run_to_end
 from quotestream.streaming.serving import latest_ticks, read_latest_prices, write_latest_batch
@@ -72,7 +72,7 @@ def test_replayed_bronze_batch_adds_nothing(spark, data_root, tmp_path):
     assert read_bronze(spark, str(tmp_path / "bronze")).count() == n == batch.count()
 
 
-@pytest.mark.parametrize("parsed", [bronze_stream])
+@pytest.mark.parametrize("parsed", [bronze_stream, flagged_stream])
 def test_one_landed_file_is_parsed_by_many_tasks(spark, data_root, parsed):
     messages = read_table(spark, f"{data_root}/sf0.01", "market_messages").coalesce(1)
     found = parsed(messages).groupBy(F.spark_partition_id()).count().collect()
