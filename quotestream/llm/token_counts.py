@@ -31,7 +31,7 @@ def count_tokens(docs: DataFrame, path: str, version: str) -> DataFrame:
     and empty texts have no tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = [np.diff(ends) for _, _, ends in encoder(path).encode(batch.column("text").to_pylist())]
+            sizes = [np.diff(ends) for _, _, ends in encoder(path).encode(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "source", "lang"]).columns,
                                               pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]))], ["doc_id", "source", "lang", "tokens"])
 

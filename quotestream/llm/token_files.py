@@ -60,7 +60,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         part, first, names, sizes, found, held = TaskContext.get().partitionId(), 0, [], [], [], 0
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            for at, ids, ends in encoder(tokenizer).encode(batch.column("text").to_pylist()):
+            for at, ids, ends in encoder(tokenizer).encode(batch.column("text")):
                 found.append(np.insert(ids, ends[1:], end_id))
                 sizes += (np.diff(ends) + 1).tolist()
                 names += doc_ids[at:at + len(ends) - 1]

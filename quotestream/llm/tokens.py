@@ -2,16 +2,22 @@
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import islice, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from quotestream.llm.text import slices
 
 #: Pieces whose ids a worker remembers. Common ones come early; whatever comes
 #: later is rare, and is encoded anew for each slice of text.
 REMEMBERED_PIECES = 400_000
-#: Characters of text whose pieces are handled at once.
-SLICE_CHARS = 1 << 20
+#: Bytes of text whose pieces are handled at once: the more, the fewer rare
+#: pieces are encoded again.
+SLICE_BYTES = 1 << 22
 _SPACED = re.compile(r"^(?!\n\S)\s|\s\Z")
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
@@ -77,28 +83,39 @@ class PieceEncoder:
         last = [(rest.pop(),)] if rest and rest[-1][-1].isspace() else []
         return [(first,), *(p.removeprefix(" ") for p in rest), *last]
 
-    def _slice(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A string stands for itself after a space, or as it is if it begins
-        with a line end; a tuple stands for exactly its text."""
+        with a line end; a tuple stands for exactly its text. Arrow finds the
+        distinct pieces, so that each is looked up once for all its places."""
         known, used = len(self._number), len(self._ends)
-        pieces, ends = [], [0]
-        for text in texts:
-            at = len(pieces)
-            pieces += text.replace("\n", " \n").split(" ")
-            pieces[at] = (pieces[at],)
-            ends.append(len(pieces))
-        number = list(map(self._number.get, pieces))
-        if None in number:
-            new = {p for p, n in zip(pieces, number) if n is None}
-            spaced = {p for p in new if _SPACED.search(p if type(p) is str else p[0]) or not p}
-            if spaced:
-                cut = [self._cut(t) if not spaced.isdisjoint(pieces[a:b]) else pieces[a:b]
-                       for t, a, b in zip(texts, ends, ends[1:])]
-                pieces, ends = [p for c in cut for p in c], [0, *accumulate(map(len, cut))]
-                new = {*pieces}.difference(self._number)
-            self._learn(new)
-            number = list(map(self._number.__getitem__, pieces))
-        at = np.array(number, np.int64)
+        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        pieces, ends = parts.flatten(), parts.offsets.to_numpy().astype(np.int64)
+        later = np.ones(len(pieces), bool)
+        later[ends[:-1]] = False
+        coded = pieces.filter(pa.array(later)).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        code = np.empty(len(pieces), np.int64)
+        code[later], code[ends[:-1]] = coded.indices.to_numpy(), len(distinct) + np.arange(len(texts))
+        distinct += [(p,) for p in pieces.take(pa.array(ends[:-1])).to_pylist()]
+        number = np.array([*map(self._number.get, distinct, repeat(-1))], np.int64)
+        unknown, cut = np.flatnonzero(number < 0), {}
+        new = {distinct[i] for i in unknown.tolist()}
+        spaced = {p for p in new if _SPACED.search(p if type(p) is str else p[0]) or not p}
+        if spaced:
+            odd = np.zeros(len(distinct), bool)
+            odd[[i for i in unknown.tolist() if distinct[i] in spaced]] = True
+            rows = np.unique(np.searchsorted(ends, np.flatnonzero(odd[code]), "right") - 1)
+            cut = {i: self._cut(texts[i].as_py()) for i in rows.tolist()}
+            new = (new - spaced).union(*cut.values()).difference(self._number)
+        self._learn(new)
+        number[unknown] = [self._number.get(distinct[i], -1) for i in unknown.tolist()]
+        at = number[code]
+        if cut:
+            runs, done, counts = [], 0, np.diff(ends)
+            for i, own in cut.items():
+                runs += [at[done:ends[i]], np.fromiter(map(self._number.__getitem__, own), np.int64, len(own))]
+                done, counts[i] = ends[i + 1], len(own)
+            at, ends = np.concatenate([*runs, at[done:]]), np.concatenate([[0], np.cumsum(counts)])
         starts, sizes = self._ends[at], self._ends[at + 1] - self._ends[at]
         stops = np.cumsum(sizes)
         ids = self._ids[np.repeat(starts - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)]
@@ -108,16 +125,12 @@ class PieceEncoder:
             self._ends = self._ends[:used]
         return ids, np.concatenate([[0], stops])[ends]
 
-    def encode(self, texts: list[str | None]):
+    def encode(self, texts: pa.Array | list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (position of the first text, ids, offsets) for runs of texts
         of bounded size; null is an empty text."""
-        begin, size = 0, 0
-        texts = [t or "" for t in texts]
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size >= SLICE_CHARS or i == len(texts) - 1:
-                yield begin, *self._slice(texts[begin:i + 1])
-                begin, size = i + 1, 0
+        texts = pc.fill_null(pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts.cast(pa.large_string()), "")
+        for begin, some in slices(texts, SLICE_BYTES):
+            yield begin, *self._slice(some)
 
 
 @lru_cache(1)

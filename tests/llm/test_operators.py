@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotestream.llm import (decontamination, mixing, neighbours, personal_data, pseudo_likelihood, quality, rans, simhash,
-                             token_counts, token_files, toxicity)
+                             token_counts, token_files, tokens, toxicity)
 from quotestream.llm.text import ALPHANUMERIC, word_hashes
 from quotestream.llm.tokens import encoder, tokenizer_file
 
@@ -52,6 +52,16 @@ def test_pieces_encode_like_whole_texts():
             assert ids[a:b].tolist() == encode._tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_forgotten_pieces_are_encoded_once_for_many_texts(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 0)
+    encode, encoded = tokens.PieceEncoder(tokenizer_file()), []
+    learn = encode._learn
+    monkeypatch.setattr(encode, "_learn", lambda new: (encoded.extend(new), learn(new)))
+    texts = ["start " + " ".join(f"w{i}" for i in range(200)) * 1000] * 4
+    sizes = [np.diff(ends).tolist() for _, _, ends in encode.encode(texts)]
+    assert len({n for x in sizes for n in x}) == 1 and len(encoded) == len(set(encoded))
+
+
 @pytest.mark.parametrize("n", [1, 5, 1024, 1025, 300_000])
 def test_coded_ids_decode_from_any_checkpoint(n):
     ids = (np.random.default_rng(n).zipf(1.4, n) % 50_000).astype(np.uint32)
